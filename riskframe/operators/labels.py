@@ -56,6 +56,23 @@ def unmatched_rows(df: DataFrame, labels: DataFrame, on: str = "app_id", via: Da
     return df.join(keys, join_key, "left_anti")
 
 
+def flag_matched(df: DataFrame, labels: DataFrame, on: str = "app_id", via: DataFrame | None = None,
+                 via_key: str | None = None) -> DataFrame:
+    """``df`` with a boolean ``__matched``: whether the row's key reaches a labelled row.
+
+    The distinct keys are joined once, so coverage reports need a single pass.
+    """
+    keys = labels.select(q(on).alias(on)).where(F.col(on).isNotNull()).distinct()
+    if via is not None:
+        keys = (via.select(q(via_key).alias(via_key), q(on).alias(on)).join(keys, on, "inner")
+                .select(via_key).distinct())
+        join_key = via_key
+    else:
+        join_key = on
+    return (df.join(keys.withColumn("__hit", F.lit(True)), join_key, "left")
+            .withColumn("__matched", F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit"))
+
+
 def split_by_label(df: DataFrame, label: str, values=(0, 1)) -> tuple[DataFrame, ...]:
     """One frame per label value; a NULL label belongs to none."""
     return tuple(df.where(q(label) == F.lit(v)) for v in values)
