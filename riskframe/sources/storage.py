@@ -75,14 +75,27 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest committed version of a versioned table, or None."""
+COMMIT_MARKER = "_commit/_SUCCESS"
+
+
+def latest_version(spark: SparkSession, table: str, marker: str = "_SUCCESS") -> str | None:
+    """Path of the newest committed version of a versioned table, or None.
+
+    ``marker`` is the file whose presence commits a version: Spark's ``_SUCCESS`` for a
+    single-table write, ``COMMIT_MARKER`` for a version holding several tables.
+    """
     for name in reversed(list_dirs(spark, table)):
-        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/_SUCCESS"):
+        if name.startswith("v=") and path_exists(spark, f"{table}/{name}/{marker}"):
             return f"{table}/{name}"
     return None
 
 
+def commit(spark: SparkSession, version_path: str) -> None:
+    """Mark a multi-table version complete by writing its commit marker last."""
+    (spark.createDataFrame([(version_path,)], "version string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{version_path}/_commit"))
+
+
 def write_version(df: DataFrame, table: str, fmt: str = "parquet", version: str | None = None,
                   partition_by: list[str] | None = None, **options: str) -> str:
     """Write ``df`` as a new version of ``table`` and return the version's path.
