@@ -49,32 +49,31 @@ def clean_text(c: Column) -> Column:
     return F.when(~F.lower(v).isin(*MISSING_MARKERS), v)
 
 
-def parse_number(c: Column) -> Column:
+def parse_number(c: Column, cleaned: bool = False) -> Column:
     """A double from plain (``135000``), decimal, exponent (``1.350e+05``) or
     comma-thousands (``135,000.00``) text; NULL when it is none of those."""
-    v = clean_text(c)
+    v = c if cleaned else clean_text(c)
     thousands = v.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]+)?$")
     plain = v.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$")
     text = F.when(thousands, F.regexp_replace(v, ",", "")).when(plain, v)
     return text.try_cast("double")
 
 
-def parse_integer(c: Column, non_negative: bool = False) -> Column:
-    """An integer from any accepted number form; NULL when not a whole number in range."""
-    d = parse_number(c)
+def parse_integer(d: Column, non_negative: bool = False) -> Column:
+    """An integer from a parsed number (``parse_number``); NULL unless whole and in range."""
     ok = (d == F.floor(d)) & (F.abs(d) <= F.lit(2147483647.0))
     if non_negative:
         ok = ok & (d >= 0)
     return F.when(ok, d.cast("int"))
 
 
-def parse_time(c: Column) -> Column:
+def parse_time(c: Column, cleaned: bool = False) -> Column:
     """A TIMESTAMP_NTZ from one of ``TIME_FORMATS``; NULL for anything else.
 
     Each form is matched exactly and rebuilt as ISO text before a ``try_cast``, so the
     result does not depend on the session time zone and impossible dates become NULL.
     """
-    v = clean_text(c)
+    v = c if cleaned else clean_text(c)
     iso_t = F.regexp_extract(v, r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})$", 0)
     iso = F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.regexp_replace(iso_t, "T", " "))
     spaced = F.when(v.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), v)
@@ -86,41 +85,58 @@ def parse_time(c: Column) -> Column:
     return F.when(F.date_format(ts, "yyyy-MM-dd HH:mm:ss") == text, ts)
 
 
-def parse_app_id(c: Column) -> Column:
-    v = clean_text(c)
+def parse_app_id(c: Column, cleaned: bool = False) -> Column:
+    v = c if cleaned else clean_text(c)
     n = F.when(v.rlike(r"^[0-9]+$"), v.try_cast("bigint"))
     return F.when(n > 0, n)
 
 
+def standardise(raw: DataFrame) -> DataFrame:
+    """Every feed column trimmed, with missing markers turned into NULL, plus the raw row."""
+    return raw.select(*[F.col(c).alias(f"__raw_{c}") for c in INTAKE_COLUMNS],
+                      *[clean_text(F.col(c)).alias(c) for c in INTAKE_COLUMNS])
+
+
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)``. Quarantined rows keep their raw columns plus ``reason``."""
-    app_id = parse_app_id(F.col("app_id"))
-    received = parse_time(F.col("received_at"))
-    reason = (F.when(app_id.isNull() & received.isNull(), F.lit("bad app_id and received_at"))
-              .when(app_id.isNull(), F.lit("bad app_id"))
-              .when(received.isNull(), F.lit("bad received_at")))
-    tagged = raw.withColumn("reason", reason)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+    """``(valid, quarantine)``. Valid rows are standardised text with the parsed key and
+    time; quarantined rows keep their raw columns plus ``reason``."""
+    clean = standardise(raw)
+    keyed = clean.select("*", parse_app_id(F.col("app_id"), cleaned=True).alias("__app_id"),
+                         parse_time(F.col("received_at"), cleaned=True).alias("__received_at"))
+    bad_id, bad_time = F.col("__app_id").isNull(), F.col("__received_at").isNull()
+    reason = (F.when(bad_id & bad_time, F.lit("bad app_id and received_at"))
+              .when(bad_id, F.lit("bad app_id")).when(bad_time, F.lit("bad received_at")))
+    tagged = keyed.withColumn("reason", reason)
+    quarantine = tagged.where(F.col("reason").isNotNull()).select(
+        *[F.col(f"__raw_{c}").alias(c) for c in INTAKE_COLUMNS], "reason")
+    valid = tagged.where(F.col("reason").isNull()).drop("reason", *[f"__raw_{c}" for c in INTAKE_COLUMNS])
+    return valid, quarantine
 
 
 def type_intake(valid: DataFrame) -> DataFrame:
-    """Typed columns by the fixed schema (rows already validated)."""
+    """Typed columns by the fixed schema, from the output of ``validate``.
+
+    Numbers are parsed once per column and whole-number checks read the parsed value,
+    so no cleaning expression is evaluated twice.
+    """
+    numbers = valid.select(
+        "*", *[parse_number(F.col(c), cleaned=True).alias(f"__num_{c}") for c in DOUBLE_COLUMNS + INT_COLUMNS])
     cols = {
-        "app_id": parse_app_id(F.col("app_id")),
-        "intake_id": clean_text(F.col("intake_id")),
-        "received_at": parse_time(F.col("received_at")),
-        "employer_name": clean_text(F.col("employer_name")),
-        "notes": clean_text(F.col("notes")),
+        "app_id": F.col("__app_id"),
+        "intake_id": F.col("intake_id"),
+        "received_at": F.col("__received_at"),
+        "employer_name": F.col("employer_name"),
+        "notes": F.col("notes"),
     }
     for c in DOUBLE_COLUMNS:
-        cols[c] = parse_number(F.col(c))
+        cols[c] = F.col(f"__num_{c}")
     for c in INT_COLUMNS:
-        cols[c] = parse_integer(F.col(c), non_negative=(c == "children"))
+        cols[c] = parse_integer(F.col(f"__num_{c}"), non_negative=(c == "children"))
     for c in LOWER_COLUMNS:
-        cols[c] = F.lower(clean_text(F.col(c)))
+        cols[c] = F.lower(F.col(c))
     for c in UPPER_COLUMNS:
-        cols[c] = F.upper(clean_text(F.col(c)))
-    return valid.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in TYPED_SCHEMA.fields])
+        cols[c] = F.upper(F.col(c))
+    return numbers.select(*[cols[f.name].cast(f.dataType).alias(f.name) for f in TYPED_SCHEMA.fields])
 
 
 def latest_per_application(typed: DataFrame) -> DataFrame:
