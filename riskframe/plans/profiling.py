@@ -52,6 +52,9 @@ def null_profile_sql(schemas: dict[str, list[tuple[str, str]]]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+NULL_PROFILE_ALL_TABLES_SQL = null_profile_sql({t: tables.schema_columns(t) for t in tables.SOURCE_TABLES})
+
+
 def null_gap_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null percentage of each numeric column in each class and their difference."""
     apps = _apps(spark, data_dir)
