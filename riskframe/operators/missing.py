@@ -159,9 +159,14 @@ def clean_nulls(df: DataFrame, label: str, threshold: float = 50.0, drop: bool =
     action = (F.when(F.col("column_name").isin(*dropped) if dropped else F.lit(False), F.lit("drop"))
               .when(F.col("column_name").isin(*mean_cols) if mean_cols else F.lit(False), F.lit("mean"))
               .otherwise(F.lit("mode")))
-    report = stats.select("column_name", F.col(label).cast("int").alias(label), action.alias("action"),
-                          F.when(action == "drop", F.lit(None).cast("double")).otherwise(F.col("fill_number")).alias("fill_number"),
-                          F.when(action == "drop", F.lit(None).cast("string")).otherwise(F.col("fill_text")).alias("fill_text"))
+    # The action is computed once and then referenced, so the projection over the
+    # unpivot holds no repeated CASE expression.
+    labelled = stats.select("column_name", F.col(label).cast("int").alias(label), action.alias("action"),
+                            "fill_number", "fill_text")
+    dropping = F.col("action") == "drop"
+    report = labelled.select("column_name", label, "action",
+                             F.when(~dropping, F.col("fill_number")).alias("fill_number"),
+                             F.when(~dropping, F.col("fill_text")).alias("fill_text"))
 
     fill_cols = set()
     if fill_numeric:

@@ -6,6 +6,7 @@ literals; the filter itself stays a pushed-down ``between`` on the executors.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,7 +71,14 @@ def filter_outliers(df: DataFrame, cols, label: str | None = None, k: float = 1.
     """
     cols = list(cols)
     reports = []
-    current = df.where(q(label).isNotNull()) if label else df
+    base = df.where(q(label).isNotNull()) if label else df
+    # The fence search re-reads its input a few times per column: keep a narrow,
+    # persisted copy of the label and the fenced columns for it, and apply the final
+    # conditions to the full rows in one pass.
+    keep = ([label] if label else []) + cols
+    narrow = base.select(*[q(c).alias(c) for c in keep]).persist(StorageLevel.MEMORY_AND_DISK)
+    current = narrow
+    conditions = []
     batches = [[c] for c in cols] if sequential else [cols]
     for batch in batches:
         report = fences(current, batch, label, k, method)
@@ -81,14 +89,20 @@ def filter_outliers(df: DataFrame, cols, label: str | None = None, k: float = 1.
             cls = r[label] if label else None
             lo.setdefault(r["column_name"], {})[cls] = r["lower_fence"]
             hi.setdefault(r["column_name"], {})[cls] = r["upper_fence"]
+        for c in batch:
+            conditions.append((c, lo.get(c, {}), hi.get(c, {})))
         cond = F.lit(True)
         for c in batch:
             cond = cond & _inside(current, c, label, lo.get(c, {}), hi.get(c, {}), keep_nulls)
         current = current.where(cond)
+    survivors = base
+    for c, lo_c, hi_c in conditions:
+        survivors = survivors.where(_inside(base, c, label, lo_c, hi_c, keep_nulls))
     report = reports[0]
     for r in reports[1:]:
         report = report.unionByName(r)
-    return current, report
+    narrow.unpersist()
+    return survivors, report
 
 
 def box_summary(df: DataFrame, label: str | None, cols, k: float = 1.5) -> DataFrame:

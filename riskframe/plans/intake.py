@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +30,20 @@ def ingest_job(spark: SparkSession, feed_path: str, out_table: str, fmt: str = "
     a complete fresh version.
     """
     raw = read_feed(spark, feed_path, fmt)
-    valid, quarantine = intake.validate(raw)
+    # Parsing is the costly part; tag every row once and reuse it for both outputs
+    # and the counts. The feed of new applications is small next to the history tables.
+    tagged = intake.tag(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    valid, quarantine = intake.split_tagged(tagged)
     typed = intake.latest_per_application(intake.type_intake(valid))
     path = f"{out_table}/v={storage.new_version()}"
     typed.write.mode("errorifexists").parquet(f"{path}/typed")
     quarantine.write.mode("errorifexists").parquet(f"{path}/quarantine")
-    written = spark.read.parquet(f"{path}/typed")
-    n_read = raw.count()
-    n_valid = valid.count()
-    n_quarantined = spark.read.parquet(f"{path}/quarantine").count()
-    n_out = written.count()
-    counts = spark.createDataFrame([(n_read, n_valid, n_quarantined, n_valid - n_out, n_out)],
+    totals = tagged.agg(F.count("*").alias("read"), F.count_if(F.col("reason").isNull()).alias("valid")).first()
+    n_out = spark.read.parquet(f"{path}/typed").count()
+    n_read, n_valid = int(totals["read"]), int(totals["valid"])
+    counts = spark.createDataFrame([(n_read, n_valid, n_read - n_valid, n_valid - n_out, n_out)],
                                    "read bigint, valid bigint, quarantined bigint, repeated bigint, written bigint")
+    tagged.unpersist()
     counts.coalesce(1).write.mode("errorifexists").parquet(f"{path}/counts")
     storage.commit(spark, path)
     return path

@@ -97,22 +97,35 @@ def standardise(raw: DataFrame) -> DataFrame:
                       *[clean_text(F.col(c)).alias(c) for c in INTAKE_COLUMNS])
 
 
-def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, quarantine)``. Valid rows are standardised text with the parsed key and
-    time; quarantined rows keep their raw columns plus ``reason``."""
+def tag(raw: DataFrame) -> DataFrame:
+    """Standardised text plus the parsed key and time and a ``reason`` (NULL when valid).
+
+    The raw values are kept beside the standardised ones (``__raw_<column>``) so that
+    quarantined rows can be written unchanged.
+    """
     clean = standardise(raw)
     keyed = clean.select("*", parse_app_id(F.col("app_id"), cleaned=True).alias("__app_id"),
                          parse_time(F.col("received_at"), cleaned=True).alias("__received_at"))
     bad_id, bad_time = F.col("__app_id").isNull(), F.col("__received_at").isNull()
     reason = (F.when(bad_id & bad_time, F.lit("bad app_id and received_at"))
               .when(bad_id, F.lit("bad app_id")).when(bad_time, F.lit("bad received_at")))
-    tagged = keyed.withColumn("reason", reason)
+    return keyed.withColumn("reason", reason)
+
+
+def split_tagged(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` from the output of ``tag``."""
     quarantine = tagged.where(F.col("reason").isNotNull()).select(
         *[F.col(f"__raw_{c}").alias(c) for c in INTAKE_COLUMNS], "reason")
     valid = tagged.where(F.col("reason").isNull()).drop("reason", *[f"__raw_{c}" for c in INTAKE_COLUMNS])
     return valid, quarantine
 
 
+def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)``. Valid rows are standardised text with the parsed key and
+    time; quarantined rows keep their raw columns plus ``reason``."""
+    return split_tagged(tag(raw))
+
+
 def type_intake(valid: DataFrame) -> DataFrame:
     """Typed columns by the fixed schema, from the output of ``validate``.
 
