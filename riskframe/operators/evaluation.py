@@ -101,13 +101,14 @@ def default_thresholds() -> list[float]:
     return [round(0.05 * i, 2) for i in range(1, 20)]
 
 
-def threshold_sweep(df: DataFrame, label: str, score: str | Column, thresholds=None) -> DataFrame:
-    """``(threshold, tp, fp, tn, fn, precision, recall, f1)`` at each threshold.
+def threshold_sweep(df: DataFrame, label: str, score: str | Column, thresholds=None, by=()) -> DataFrame:
+    """``(by..., threshold, tp, fp, tn, fn, precision, recall, f1)`` at each threshold.
 
     A row is positive when ``score >= threshold``. All thresholds are counted in one
-    aggregate; each ratio is NULL when its divisor is 0.
+    (grouped) aggregate; each ratio is NULL when its divisor is 0.
     """
     thresholds = list(thresholds) if thresholds is not None else default_thresholds()
+    by = list(by)
     s = q(score) if isinstance(score, str) else score
     src = df.where(q(label).isNotNull() & s.isNotNull())
     pos = q(label) == 1
@@ -115,21 +116,35 @@ def threshold_sweep(df: DataFrame, label: str, score: str | Column, thresholds=N
     for i, t in enumerate(thresholds):
         hit = s >= F.lit(t)
         aggs += [F.count_if(hit & pos).alias(f"__tp{i}"), F.count_if(hit & ~pos).alias(f"__fp{i}")]
-    row = src.agg(*aggs)
+    row = src.groupBy(*[q(b).alias(b) for b in by]).agg(*aggs) if by else src.agg(*aggs)
     structs = F.array(*[F.struct(F.lit(float(t)).alias("threshold"), F.col(f"__tp{i}").alias("tp"),
                                  F.col(f"__fp{i}").alias("fp"),
                                  (F.col("__all") - F.col("__p") - F.col(f"__fp{i}")).alias("tn"),
                                  (F.col("__p") - F.col(f"__tp{i}")).alias("fn"))
                         for i, t in enumerate(thresholds)])
-    out = row.select(F.inline(structs))
+    out = row.select(*by, F.inline(structs))
     precision = F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp"))
     recall = F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn"))
-    out = out.select("threshold", *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")],
+    out = out.select(*by, "threshold", *[F.col(c).cast("bigint").alias(c) for c in ("tp", "fp", "tn", "fn")],
                      precision.alias("precision"), recall.alias("recall"))
     f1 = F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall"))
     return out.withColumn("f1", f1)
 
 
+def compare_models(predictions: DataFrame, label: str, score: str = "probability", model: str = "model",
+                   threshold: float = 0.15) -> DataFrame:
+    """``(model, test_auc, f1, rank)`` from long predictions ``(model, label, score)``.
+
+    AUC and F1 at ``threshold`` come from grouped aggregates over all models at once;
+    ``rank`` is 1 for the highest AUC, ties sharing a rank (a window over one row per
+    model).
+    """
+    aucs = roc_auc(predictions, label, score, by=[model]).select(model, F.col("auc").alias("test_auc"))
+    f1 = threshold_sweep(predictions, label, score, [threshold], by=[model]).select(model, "f1")
+    out = aucs.join(f1, model, "full")
+    return out.withColumn("rank", F.rank().over(Window.orderBy(F.col("test_auc").desc_nulls_last())).cast("int"))
+
+
 def choose_threshold(sweep: DataFrame, metric: str = "f1") -> DataFrame:
     """The row with the best non-null ``metric``; ties go to the lowest threshold."""
     return (sweep.where(F.col(metric).isNotNull())

@@ -104,6 +104,34 @@ def cross_validate(make_pipeline, settings: list[dict], train: DataFrame, cols,
     return results
 
 
+def grid_search(make_pipeline, grid: list[dict], train: DataFrame, cols, label: str, fold: str = "fold",
+                folds: int = 3) -> tuple[PipelineModel, list[dict]]:
+    """Score every setting of ``grid`` by cross-validated AUC and refit the best on all
+    training rows. Returns ``(model, trials)``."""
+    trials = cross_validate(make_pipeline, grid, train, cols, label, fold, folds)
+    model = fit(make_pipeline(**best_setting(trials)), train, cols, label)
+    return model, trials
+
+
+def encoding_pipeline(numeric, categorical, out: str = FEATURES) -> Pipeline:
+    """Index strings by training levels (binary order, unseen and NULL to an extra level),
+    one-hot encode them, fill numbers with training means and assemble one vector."""
+    from pyspark.ml.feature import OneHotEncoder
+
+    numeric, categorical = list(numeric), list(categorical)
+    stages = []
+    if categorical:
+        stages += [StringIndexer(inputCols=categorical, outputCols=[f"__idx_{c}" for c in categorical],
+                                 stringOrderType="alphabetAsc", handleInvalid="keep"),
+                   OneHotEncoder(inputCols=[f"__idx_{c}" for c in categorical],
+                                 outputCols=[f"__hot_{c}" for c in categorical], handleInvalid="keep")]
+    if numeric:
+        stages.append(Imputer(inputCols=numeric, outputCols=[f"__filled_{c}" for c in numeric], strategy="mean"))
+    stages.append(VectorAssembler(inputCols=[f"__filled_{c}" for c in numeric] + [f"__hot_{c}" for c in categorical],
+                                  outputCol=out, handleInvalid="keep"))
+    return Pipeline(stages=stages)
+
+
 def random_settings(space: dict, trials: int, seed: int) -> list[dict]:
     """``trials`` settings drawn from ``space`` ({name: list of choices or (lo, hi)})."""
     rng = random.Random(seed)

@@ -81,6 +81,17 @@ def distinct_counts(df: DataFrame, cols) -> DataFrame:
     return row.select(F.inline(parts))
 
 
+def drop_low_cardinality(df: DataFrame, cols, min_unique: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Keep the listed columns with at least ``min_unique`` distinct non-null values.
+
+    Returns ``(report, kept)``: ``(column_name, n_distinct, kept)`` and ``df`` without
+    the columns that fall short.
+    """
+    report = distinct_counts(df, cols).withColumn("kept", F.col("n_distinct") >= min_unique)
+    low = [r["column_name"] for r in report.where(~F.col("kept")).collect()]
+    return report, df.drop(*low)
+
+
 def _long_text(df: DataFrame, cols, keep=()) -> DataFrame:
     """``(keep..., column_name, value)`` with values as plain text, nulls included."""
     wide = df.select(*[q(k) for k in keep], *[q(c).cast("string").alias(c) for c in cols])

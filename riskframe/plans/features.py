@@ -229,3 +229,83 @@ FROM r JOIN v ON r.prev_id = v.prev_id AND r.instalment_number = v.instalment_nu
              AND r.instalment_version = v.version
 GROUP BY r.prev_id, r.instalment_number, v.version
 """
+
+
+def _final_numeric(table: DataFrame) -> list[str]:
+    from riskframe.functions.columns import numeric_columns
+
+    return numeric_columns(table, exclude=(KEY, LABEL))
+
+
+def feature_target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """|Pearson r| of every numeric column of the final table with the target, ranked.
+
+    Only the (target, feature) pairs are spread, so the cost grows with the number of
+    features, not its square.
+    """
+    from pyspark.sql import Window
+
+    from riskframe.operators.correlation import pearson_matrix
+
+    table = final_feature_table(spark, data_dir)
+    cols = _final_numeric(table)
+    m = pearson_matrix(table, [LABEL] + cols, pairs=[(LABEL, c) for c in cols])
+    # One row per feature: the ranking window is over a table bounded by the column count.
+    rank = F.rank().over(Window.orderBy(F.col("value").desc_nulls_last()))
+    return m.select(F.col("col_b").alias("column_name"), "n", F.col("value").alias("abs_corr"),
+                    rank.cast("int").alias("rank"))
+
+
+def prune_final_features(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Numeric columns of the final table that the pairwise rule drops at ``threshold``."""
+    from riskframe.operators.correlation import pearson_matrix, prune_pairwise
+
+    table = final_feature_table(spark, data_dir)
+    cols = _final_numeric(table)
+    return prune_pairwise(pearson_matrix(table, cols), cols, threshold)
+
+
+# Types of the final table's columns, in order, for the reference SQL below.
+FINAL_TYPES = {
+    "app_id": "bigint", "target": "int", "income": "double", "credit_amount": "double", "annuity": "double",
+    "ext_score_1": "double", "ext_score_2": "double", "ext_score_3": "double", "credit_income_ratio": "double",
+    "annuity_income_ratio": "double", "credit_term": "double", "goods_credit_ratio": "double",
+    "age_years": "double", "employed_years": "double", "bureau_credits": "bigint", "bureau_active": "bigint",
+    "bureau_debt_sum": "double", "bureau_credit_sum": "double", "bureau_overdue_max": "double",
+    "bureau_last_days_credit": "int", "bureau_months": "bigint", "bureau_late_months": "bigint",
+    "bureau_worst_status": "int", "prior_count": "bigint", "prior_approved": "bigint", "prior_refused": "bigint",
+    "prior_credit_mean": "double", "prior_last_decision": "int", "pos_months": "bigint", "pos_loans": "bigint",
+    "pos_dpd_max": "int", "pos_late_months": "bigint", "card_months": "bigint", "card_balance_mean": "double",
+    "card_utilisation_max": "double", "card_dpd_max": "int", "inst_records": "bigint",
+    "inst_late_records": "bigint", "inst_unpaid_records": "bigint", "inst_paid_sum": "double",
+    "inst_days_late_max": "double",
+}
+_FINAL_FEATURES = [c for c in FINAL_TYPES if c not in (KEY, LABEL)]
+
+
+def _feature_target_sql() -> str:
+    parts = []
+    for c in _FINAL_FEATURES:
+        x = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if FINAL_TYPES[c] == "double" else f"CAST({c} AS DOUBLE)"
+        parts.append(
+            f"SELECT '{c}' AS column_name, regr_count(x, y) AS n, CASE WHEN regr_count(x, y) >= 2 AND "
+            f"regr_sxx(x, y) > 0 AND regr_syy(x, y) > 0 THEN least(abs(regr_sxy(x, y) / sqrt(regr_sxx(x, y) * "
+            f"regr_syy(x, y))), 1.0) END AS abs_corr FROM (SELECT CAST(target AS DOUBLE) AS y, {x} AS x FROM final)")
+    return ("WITH final AS (" + BUILD_FINAL_FEATURE_TABLE_SQL + "), m AS (" + "\nUNION ALL\n".join(parts) + ")\n"
+            "SELECT column_name, n, abs_corr, CAST(rank() OVER (ORDER BY abs_corr DESC NULLS LAST) AS INTEGER) AS rank "
+            "FROM m")
+
+
+FEATURE_TARGET_CORRELATION_SQL = _feature_target_sql()
+
+
+def _prune_final_sql() -> str:
+    from riskframe.plans.correlation import prune_sql
+    from riskframe.plans.history import pearson_pairs_sql
+
+    matrix = ("WITH final AS (" + BUILD_FINAL_FEATURE_TABLE_SQL + ")\n"
+              + pearson_pairs_sql("final", _FINAL_FEATURES, FINAL_TYPES, source="final"))
+    return prune_sql(matrix, _FINAL_FEATURES, exclude=())
+
+
+PRUNE_FINAL_FEATURES_SQL = _prune_final_sql()

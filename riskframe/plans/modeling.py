@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -230,15 +230,11 @@ def _test_predictions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC and F1 at 0.15 of each model on the same held-out rows, ranked by AUC."""
     preds = _test_predictions(spark, data_dir)
-    rows = []
+    long = None
     for name in MODEL_NAMES:
-        p = preds[name]
-        auc = evaluation.roc_auc(p, LABEL, "probability").first()
-        f1 = evaluation.threshold_sweep(p, LABEL, "probability", [DECISION_THRESHOLD]).first()
-        rows.append((name, auc["auc"] if auc else None, f1["f1"] if f1 else None))
-    # Five rows, one per model: the ranking window is over a table of fixed size.
-    out = spark.createDataFrame(rows, "model string, test_auc double, f1 double")
-    return out.withColumn("rank", F.rank().over(Window.orderBy(F.col("test_auc").desc_nulls_last())).cast("int"))
+        part = preds[name].select(F.lit(name).alias("model"), LABEL, "probability")
+        long = part if long is None else long.unionByName(part)
+    return evaluation.compare_models(long, LABEL, "probability", "model", DECISION_THRESHOLD)
 
 
 def evaluate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.sources.storage import write_version
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Spark writes times to the millisecond by default; keep every microsecond.
+WRITE_OPTIONS = dict(CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                     timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
 def read_csv(spark: SparkSession, path: str, header: bool = True, schema=None) -> DataFrame:
@@ -28,10 +31,10 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema=None) -
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Write ``df`` to a new folder as CSV with a header line."""
-    df.write.options(**CSV_OPTIONS).option("header", str(bool(header)).lower()).mode("errorifexists").csv(path)
+    df.write.options(**WRITE_OPTIONS).option("header", str(bool(header)).lower()).mode("errorifexists").csv(path)
 
 
 def write_table(df: DataFrame, table: str, fmt: str = "parquet", header: bool = True) -> str:
     """Write a new committed version of ``table`` (see ``riskframe.sources.storage``)."""
-    options = dict(CSV_OPTIONS, header=str(bool(header)).lower()) if fmt == "csv" else {}
+    options = dict(WRITE_OPTIONS, header=str(bool(header)).lower()) if fmt == "csv" else {}
     return write_version(df, table, fmt=fmt, **options)
