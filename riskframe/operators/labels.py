@@ -1,10 +1,9 @@
 """Carrying the label onto history tables, and splitting by class.
 
 The label side is always reduced to ``(key, label)`` before the join, so the wide
-table is never shuffled twice. With adaptive execution Spark broadcasts that side
-when its measured size is under the broadcast threshold and otherwise sort-merge
-joins, splitting the partitions of a hot key (one client owning a large share of the
-history) into several tasks.
+table is never shuffled twice. Keys that own a large share of the history (one very
+active client) are salted over several tasks, and adaptive execution still broadcasts
+the label side when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import q
+from riskframe.operators.joins import salted_join
 
 
 def join_tables(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
@@ -21,14 +21,16 @@ def join_tables(left: DataFrame, right: DataFrame, on, how: str = "left") -> Dat
 
 
 def attach_label(df: DataFrame, labels: DataFrame, on: str = "app_id", label: str = "target",
-                 via: DataFrame | None = None, via_key: str | None = None, unmatched: str = "drop") -> DataFrame:
+                 via: DataFrame | None = None, via_key: str | None = None, unmatched: str = "drop",
+                 skew_safe: bool = True) -> DataFrame:
     """Add ``label`` to every row of ``df`` whose key has a labelled row.
 
     ``via`` is a bridge table for a table two hops away (for example monthly rows that
     reach the application through their credit): it must hold ``via_key`` and ``on``,
     and ``on`` is added to the output. ``unmatched`` is ``drop`` (inner join), ``keep``
     (left join, NULL label) or ``only`` (the rows without a label, as an anti join).
-    Repeated input rows stay repeated.
+    Repeated input rows stay repeated. With ``skew_safe`` the keys holding a large share
+    of ``df`` are spread over several tasks (``riskframe.operators.joins``).
     """
     keys = labels.select(q(on).alias(on), q(label).alias(label)).where(F.col(on).isNotNull())
     if via is not None:
@@ -38,8 +40,8 @@ def attach_label(df: DataFrame, labels: DataFrame, on: str = "app_id", label: st
     else:
         join_key = on
     how = {"drop": "inner", "keep": "left", "only": "left_anti"}[unmatched]
-    if unmatched == "only":
-        return df.join(keys, df[join_key].eqNullSafe(keys[join_key]) & df[join_key].isNotNull(), "left_anti")
+    if skew_safe:
+        return salted_join(df, keys, join_key, how)
     return df.join(keys, join_key, how)
 
 
@@ -69,7 +71,7 @@ def flag_matched(df: DataFrame, labels: DataFrame, on: str = "app_id", via: Data
         join_key = via_key
     else:
         join_key = on
-    return (df.join(keys.withColumn("__hit", F.lit(True)), join_key, "left")
+    return (salted_join(df, keys.withColumn("__hit", F.lit(True)), join_key, "left")
             .withColumn("__matched", F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit"))
 
 
