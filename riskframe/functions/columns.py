@@ -84,3 +84,13 @@ def pct(part: Column, whole: Column) -> Column:
 def to_text(df: DataFrame, name: str) -> Column:
     """A value in plain text: integers as decimal digits, strings unchanged."""
     return q(name).cast("string")
+
+
+def money_sum(c: Column | str) -> Column:
+    """An exact, order-independent sum of amounts: decimals with 10 places, then double.
+
+    A double sum depends on the order rows are added, so an incremental merge would not
+    reproduce a one-shot one; decimal addition does.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    return F.sum(col.cast("decimal(38,10)")).cast("double")

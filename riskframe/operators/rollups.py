@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import money_sum
+
 
 def rollup_history(parent: DataFrame, child: DataFrame, on: str, aggs: list[Column],
                    zero_fill=()) -> DataFrame:
@@ -101,7 +103,7 @@ def merge_instalments(inst: DataFrame) -> DataFrame:
     current = rows.join(latest, key).where(F.col("instalment_version") == F.col("version"))
     return current.groupBy(*key).agg(
         F.max("app_id").alias("app_id"), F.first("version").alias("version"),
-        F.max("amt_due").alias("amt_due"), F.coalesce(F.sum("amt_paid"), F.lit(0.0)).alias("paid_total"),
+        F.max("amt_due").alias("amt_due"), F.coalesce(money_sum("amt_paid"), F.lit(0.0)).alias("paid_total"),
         F.max("paid_at").alias("last_paid_at"), F.sum(weight).cast("bigint").alias("records"))
 
 

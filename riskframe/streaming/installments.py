@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import money_sum
 from riskframe.sources import storage
 from riskframe.sources.tables import TABLE_SCHEMAS
 from riskframe.streaming.common import BatchLog, distinct_records, run_to_end, table_stream
@@ -53,7 +54,7 @@ def daily_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
         if log.committed(batch_id):
             return
         paid = batch.where(F.col("paid_at").isNotNull()).withColumn("day", F.to_date("paid_at")).persist()
-        increments = paid.groupBy("day").agg(F.count("*").alias("records"), F.sum("amt_paid").alias("paid_sum"))
+        increments = paid.groupBy("day").agg(F.count("*").alias("records"), money_sum("amt_paid").alias("paid_sum"))
         pairs = paid.where(F.col("app_id").isNotNull()).select("day", "app_id").distinct()
         days = [r["day"] for r in increments.select("day").collect()]
         seen = log.read("pairs", DAY_PAIRS)
@@ -69,7 +70,7 @@ def daily_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
 
 def daily_totals(log: BatchLog) -> DataFrame:
     inc = log.read("increments", DAILY_INCREMENTS).groupBy("day").agg(
-        F.sum("records").alias("records"), F.sum("paid_sum").alias("paid_sum"))
+        F.sum("records").alias("records"), money_sum("paid_sum").alias("paid_sum"))
     apps = log.read("pairs", DAY_PAIRS).groupBy("day").agg(F.count("app_id").alias("apps"))
     return inc.join(apps, "day", "left").select(
         "day", F.col("records").cast("bigint").alias("records"),
@@ -131,7 +132,7 @@ def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str) -> Ba
     def handle(batch: DataFrame, batch_id: int) -> None:
         inc = batch.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
             F.count("*").alias("records"), F.count_if(F.col("days_paid") > F.col("days_due")).alias("late_records"),
-            F.sum("amt_paid").alias("paid_sum"), F.max("recorded_at").alias("last_recorded_at"))
+            money_sum("amt_paid").alias("paid_sum"), F.max("recorded_at").alias("last_recorded_at"))
         log.write(batch_id, {"increments": inc})
 
     run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", handler=handle)
@@ -141,7 +142,7 @@ def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str) -> Ba
 def client_state(log: BatchLog) -> DataFrame:
     return log.read("increments", CLIENT_INCREMENTS).groupBy("app_id").agg(
         F.sum("records").cast("bigint").alias("records"), F.sum("late_records").cast("bigint").alias("late_records"),
-        F.coalesce(F.sum("paid_sum"), F.lit(0.0)).alias("paid_sum"), F.max("last_recorded_at").alias("last_recorded_at"))
+        F.coalesce(money_sum("paid_sum"), F.lit(0.0)).alias("paid_sum"), F.max("last_recorded_at").alias("last_recorded_at"))
 
 
 def stream_client_repayment_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
