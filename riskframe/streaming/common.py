@@ -62,25 +62,38 @@ def distinct_records(stream: DataFrame, arrival: str, delay: str = "7 days") ->
 class BatchLog:
     """Append-only, idempotent log of per-batch outputs under ``path``.
 
-    Layout: ``<path>/batch=<id>/attempt=<uuid>/<part>/`` plus ``_commit`` when complete.
+    Layout: ``<path>/batch=<id>/attempt=<uuid>/<part>/`` plus ``_commit`` when complete,
+    and ``<path>/snapshot/v=<version>-upto=<id>/<part>/`` for compacted batches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _committed_attempts(self) -> list[str]:
+    def _snapshot(self) -> tuple[str | None, int]:
+        """The newest committed snapshot and the last batch id it holds (-1 if none)."""
+        snap = storage.latest_version(self.spark, f"{self.path}/snapshot", marker=storage.COMMIT_MARKER)
+        if snap is None:
+            return None, -1
+        return snap, int(snap.rsplit("upto=", 1)[1])
+
+    def _committed_attempts(self, after: int = -1) -> list[tuple[int, str]]:
         out = []
         for batch in storage.list_dirs(self.spark, self.path):
             if not batch.startswith("batch="):
                 continue
+            batch_id = int(batch.split("=", 1)[1])
+            if batch_id <= after:
+                continue
             for attempt in storage.list_dirs(self.spark, f"{self.path}/{batch}"):
                 if storage.path_exists(self.spark, f"{self.path}/{batch}/{attempt}/{storage.COMMIT_MARKER}"):
-                    out.append(f"{self.path}/{batch}/{attempt}")
+                    out.append((batch_id, f"{self.path}/{batch}/{attempt}"))
                     break
         return out
 
     def committed(self, batch_id: int) -> bool:
+        if batch_id <= self._snapshot()[1]:
+            return True
         batch = f"{self.path}/batch={batch_id:012d}"
         return any(storage.path_exists(self.spark, f"{batch}/{a}/{storage.COMMIT_MARKER}")
                    for a in storage.list_dirs(self.spark, batch))
@@ -94,11 +107,33 @@ class BatchLog:
         storage.commit(self.spark, attempt)
 
     def read(self, part: str, schema: T.StructType | str) -> DataFrame:
-        paths = [f"{a}/{part}" for a in self._committed_attempts()]
+        snap, upto = self._snapshot()
+        paths = ([f"{snap}/{part}"] if snap else []) + [f"{a}/{part}" for _, a in self._committed_attempts(upto)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def compact(self, merges: dict[str, tuple], every: int = 50) -> bool:
+        """Fold the batches since the last snapshot into a new snapshot.
+
+        ``merges`` maps a part to ``(schema, merge)`` where ``merge`` turns the rows read
+        so far into equivalent, fewer rows (the same algebraic merge the readers apply).
+        Runs only when at least ``every`` batches have accumulated; the snapshot becomes
+        visible when its commit marker is written, so readers always see one consistent
+        view. Batch folders are left in place.
+        """
+        snap, upto = self._snapshot()
+        pending = self._committed_attempts(upto)
+        if len(pending) < every:
+            return False
+        last = max(b for b, _ in pending)
+        target = f"{self.path}/snapshot/v={storage.new_version()}-upto={last:012d}"
+        for part, (schema, merge) in merges.items():
+            paths = ([f"{snap}/{part}"] if snap else []) + [f"{a}/{part}" for b, a in pending if b <= last]
+            merge(self.spark.read.schema(schema).parquet(*paths)).write.mode("errorifexists").parquet(f"{target}/{part}")
+        storage.commit(self.spark, target)
+        return True
+
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
                output_mode: str = "append") -> StreamingQuery:

@@ -46,7 +46,7 @@ DAILY_INCREMENTS = "day date, records bigint, paid_sum double"
 DAY_PAIRS = "day date, app_id bigint"
 
 
-def daily_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
+def daily_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
     """Running daily totals by payment day; each batch adds its counts and new (day, client) pairs."""
     log = BatchLog(spark, f"{out_dir}/log")
 
@@ -65,9 +65,15 @@ def daily_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
         paid.unpersist()
 
     run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", handler=handle)
+    log.compact({"increments": (DAILY_INCREMENTS, _merge_daily), "pairs": (DAY_PAIRS, lambda df: df.distinct())},
+                every=compact_every)
     return log
 
 
+def _merge_daily(df: DataFrame) -> DataFrame:
+    return df.groupBy("day").agg(F.sum("records").alias("records"), money_sum("paid_sum").alias("paid_sum"))
+
+
 def daily_totals(log: BatchLog) -> DataFrame:
     inc = log.read("increments", DAILY_INCREMENTS).groupBy("day").agg(
         F.sum("records").alias("records"), money_sum("paid_sum").alias("paid_sum"))
@@ -125,7 +131,7 @@ GROUP BY 1
 CLIENT_INCREMENTS = "app_id bigint, records bigint, late_records bigint, paid_sum double, last_recorded_at timestamp_ntz"
 
 
-def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
+def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
     """Per-client counts and sums, added batch by batch."""
     log = BatchLog(spark, f"{out_dir}/log")
 
@@ -136,9 +142,16 @@ def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str) -> Ba
         log.write(batch_id, {"increments": inc})
 
     run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", handler=handle)
+    log.compact({"increments": (CLIENT_INCREMENTS, _merge_clients)}, every=compact_every)
     return log
 
 
+def _merge_clients(df: DataFrame) -> DataFrame:
+    return df.groupBy("app_id").agg(
+        F.sum("records").cast("bigint").alias("records"), F.sum("late_records").cast("bigint").alias("late_records"),
+        money_sum("paid_sum").alias("paid_sum"), F.max("last_recorded_at").alias("last_recorded_at"))
+
+
 def client_state(log: BatchLog) -> DataFrame:
     return log.read("increments", CLIENT_INCREMENTS).groupBy("app_id").agg(
         F.sum("records").cast("bigint").alias("records"), F.sum("late_records").cast("bigint").alias("late_records"),

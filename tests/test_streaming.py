@@ -61,15 +61,17 @@ def test_dedup_resumes_without_loss_or_doubles(spark, sf001, feeds):
 def test_daily_totals_over_batches(spark, sf001, feeds):
     src = os.path.join(feeds, "installments")
     out = tempfile.mkdtemp(prefix="daily-out-")
-    log = installments.daily_job(spark, _stream(spark, src, "installments"), out)
-    log = installments.daily_job(spark, _stream(spark, src, "installments"), out)
+    log = installments.daily_job(spark, _stream(spark, src, "installments"), out, compact_every=3)
+    log = installments.daily_job(spark, _stream(spark, src, "installments"), out, compact_every=3)
+    # Four batches were folded into one snapshot, and reading it gives the same totals.
+    assert os.listdir(os.path.join(out, "log", "snapshot"))
     assert_matches(installments.daily_totals(log), sf001, installments.STREAM_DAILY_REPAYMENTS_SQL)
 
 
 def test_client_state_over_batches(spark, sf001, feeds):
     src = os.path.join(feeds, "installments")
     out = tempfile.mkdtemp(prefix="client-out-")
-    log = installments.client_state_job(spark, _stream(spark, src, "installments"), out)
+    log = installments.client_state_job(spark, _stream(spark, src, "installments"), out, compact_every=2)
     assert_matches(installments.client_state(log), sf001, installments.STREAM_CLIENT_REPAYMENT_STATE_SQL)
 
 
@@ -82,6 +84,10 @@ def test_replayed_batch_is_skipped(spark, tmp_path):
     log.write(0, {"part": rows})
     log.write(1, {"part": rows})
     assert log.read("part", "k int, v double").count() == 2
+    assert log.compact({"part": ("k int, v double", lambda df: df.groupBy("k").agg(F.sum("v").alias("v")))}, every=2)
+    log.write(1, {"part": rows})
+    log.write(2, {"part": rows})
+    assert sorted(r["v"] for r in log.read("part", "k int, v double").collect()) == [2.0, 4.0]
 
 
 def test_card_alerts_once_per_card(spark, sf001, tmp_path):
