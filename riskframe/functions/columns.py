@@ -81,11 +81,6 @@ def pct(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
 
 
-def to_text(df: DataFrame, name: str) -> Column:
-    """A value in plain text: integers as decimal digits, strings unchanged."""
-    return q(name).cast("string")
-
-
 def money_sum(c: Column | str) -> Column:
     """An exact, order-independent sum of amounts: decimals with 10 places, then double.
 

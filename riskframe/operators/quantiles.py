@@ -37,7 +37,7 @@ def _group_schema(df: DataFrame, by) -> list[T.StructField]:
 
 
 def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 1024,
-                    direct_limit: int = 4096) -> DataFrame:
+                    direct_limit: int = 1024) -> DataFrame:
     """Exact linearly interpolated quantiles.
 
     Returns ``(by..., column_name, n, p, value)``: one row per group and column with at

@@ -12,7 +12,6 @@ writes a fresh version. Old versions are kept; they are never deleted by this li
 from __future__ import annotations
 
 import datetime as _dt
-import os
 import tempfile
 import uuid
 
@@ -123,17 +122,3 @@ def read_latest(spark: SparkSession, table: str, fmt: str = "parquet", schema=No
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(path)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme, for the rare helper that needs the local file system."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
