@@ -265,7 +265,7 @@ def prune_final_features(spark: SparkSession, data_dir: str, threshold: float =
     return prune_pairwise(pearson_matrix(table, cols), cols, threshold)
 
 
-# Types of the final table's columns, in order, for the reference SQL below.
+# Types of the final table's columns, in order, for the DuckDB SQL below.
 FINAL_TYPES = {
     "app_id": "bigint", "target": "int", "income": "double", "credit_amount": "double", "annuity": "double",
     "ext_score_1": "double", "ext_score_2": "double", "ext_score_3": "double", "credit_income_ratio": "double",

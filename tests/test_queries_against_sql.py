@@ -1,4 +1,4 @@
-"""Every job with reference SQL agrees with DuckDB over the same Parquet tables."""
+"""Every job with DuckDB SQL agrees with DuckDB over the same Parquet tables."""
 
 import os
 
