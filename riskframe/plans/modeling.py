@@ -309,3 +309,18 @@ def score_new_applications(spark: SparkSession, data_dir: str, out_table: str |
     out = out_table or storage.fresh_dir(spark, "intake_scores")
     return spark.read.parquet(score_new_applications_job(spark, data_dir, typed, out))
 
+
+
+def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of receipt: scored new applications, the share declined at 0.15 and the
+    mean probability, to watch the scored intake over time."""
+    from riskframe.plans.intake import ingest_job
+
+    run = ingest_job(spark, table_path(data_dir, INTAKE), storage.fresh_dir(spark, "intake_typed"))
+    typed = spark.read.parquet(f"{run}/typed")
+    scored = spark.read.parquet(score_new_applications_job(spark, data_dir, typed,
+                                                           storage.fresh_dir(spark, "intake_scores")))
+    daily = typed.select(KEY, F.to_date("received_at").alias("day")).join(scored, KEY)
+    return daily.groupBy("day").agg(
+        F.count("*").alias("applications"), F.avg(F.col("decision").cast("double")).alias("declined_share"),
+        F.avg("probability").alias("mean_probability"))

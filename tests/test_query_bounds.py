@@ -105,3 +105,11 @@ def test_evaluation_report_is_consistent(spark, sf001):
         assert r["tp"] + r["fn"] == positives
     recalls = [r["recall"] for r in sweep if r["recall"] is not None]
     assert all(a >= b for a, b in zip(recalls, recalls[1:]))
+
+
+def test_score_drift_covers_every_scored_application(spark, sf001):
+    drift = modeling.score_drift_by_day(spark, sf001).collect()
+    scored = modeling.score_new_applications(spark, sf001)
+    assert sum(r["applications"] for r in drift) == scored.count()
+    assert all(0.0 <= r["declined_share"] <= 1.0 and 0.0 <= r["mean_probability"] <= 1.0 for r in drift)
+    assert scored.where("probability < 0 OR probability > 1 OR decision <> CAST(probability >= 0.15 AS INT)").count() == 0
