@@ -60,14 +60,21 @@ def histogram(df: DataFrame, label: str | None, cols, bins: int | str = "auto",
     span = F.col("vmax") - F.col("vmin")
     # The parameter table has one row per class and column: safe to broadcast.
     values = long_values(src, cols, by).join(F.broadcast(params), keys)
-    bin_no = F.when(span == 0, F.lit(1)).otherwise(
-        F.least(F.floor((F.col("v") - F.col("vmin")) * F.col("bins") / span) + 1, F.col("bins"))).cast("int")
+    # A first guess from the scaled value, then one step either way so that a value on
+    # an edge goes where the edges min + b * R / bins put it.
+    guess = F.least(F.greatest(F.floor((F.col("v") - F.col("vmin")) * F.col("bins") / span) + 1, F.lit(1)),
+                    F.col("bins"))
+    def lo_of(b):
+        return F.col("vmin") + (b - 1) * span / F.col("bins")
+
+    fixed = (F.when((guess < F.col("bins")) & (F.col("v") >= lo_of(guess + 1)), guess + 1)
+             .when((guess > 1) & (F.col("v") < lo_of(guess)), guess - 1).otherwise(guess))
+    bin_no = F.when(span == 0, F.lit(1)).otherwise(fixed).cast("int")
     counts = values.groupBy(*keys, bin_no.alias("bin")).agg(F.count("*").alias("n"))
     grid = params.select(*keys, "vmin", "vmax", "bins", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
-    width = (F.col("vmax") - F.col("vmin")) / F.col("bins")
     return (grid.join(counts, keys + ["bin"], "left")
-            .select(*keys, "bin", (F.col("vmin") + (F.col("bin") - 1) * width).alias("lo"),
-                    (F.col("vmin") + F.col("bin") * width).alias("hi"),
+            .select(*keys, "bin", (F.col("vmin") + (F.col("bin") - 1) * span / F.col("bins")).alias("lo"),
+                    (F.col("vmin") + F.col("bin") * span / F.col("bins")).alias("hi"),
                     F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")))
 
 

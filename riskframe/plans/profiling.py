@@ -220,11 +220,17 @@ b AS (SELECT *, CASE WHEN vmax = vmin THEN 1
                           CASE WHEN q3 - q1 = 0 THEN sturges ELSE least(sturges, fd) END), 1), 1000) AS INTEGER)
                 END AS bins FROM w),
 g AS (SELECT target, column_name, vmin, vmax, bins, unnest(range(1, bins + 1)) AS bin FROM b),
-c AS (SELECT long.target, long.column_name,
+e AS (SELECT long.target, long.column_name, v, vmin, vmax, bins,
              CASE WHEN vmax = vmin THEN 1
-                  ELSE CAST(least(floor((v - vmin) * bins / (vmax - vmin)) + 1, bins) AS INTEGER) END AS bin,
+                  ELSE CAST(least(floor((v - vmin) * bins / (vmax - vmin)) + 1, bins) AS INTEGER) END AS guess
+      FROM long JOIN b USING (target, column_name)),
+c AS (SELECT target, column_name,
+             CASE WHEN vmax = vmin THEN 1
+                  WHEN guess < bins AND v >= vmin + guess * (vmax - vmin) / bins THEN guess + 1
+                  WHEN guess > 1 AND v < vmin + (guess - 1) * (vmax - vmin) / bins THEN guess - 1
+                  ELSE guess END AS bin,
              count(*) AS n
-      FROM long JOIN b USING (target, column_name) GROUP BY ALL)
+      FROM e GROUP BY ALL)
 SELECT g.target, g.column_name, CAST(g.bin AS INTEGER) AS bin,
        vmin + (g.bin - 1) * (vmax - vmin) / bins AS lo, vmin + g.bin * (vmax - vmin) / bins AS hi,
        coalesce(c.n, 0) AS n
