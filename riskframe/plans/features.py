@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.operators import features, rollups
 from riskframe.sources import csv, storage
@@ -180,44 +181,84 @@ MERGE_KEY = ("prev_id", "instalment_number")
 COMMIT_MARKER = storage.COMMIT_MARKER
 
 
+MERGE_BUCKETS = 64
+MERGED_SCHEMA = T.StructType([
+    T.StructField("prev_id", T.LongType()), T.StructField("instalment_number", T.IntegerType()),
+    T.StructField("app_id", T.LongType()), T.StructField("version", T.DoubleType()),
+    T.StructField("amt_due", T.DoubleType()), T.StructField("paid_total", T.DoubleType()),
+    T.StructField("last_paid_at", T.TimestampNTZType()), T.StructField("records", T.LongType()),
+    T.StructField("__bucket", T.IntegerType()),
+])
+
+
+def _bucket(col: str = "prev_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(MERGE_BUCKETS)).cast("int")
+
+
+def _committed_runs(spark: SparkSession, table: str) -> list[str]:
+    return [f"{table}/{name}" for name in storage.list_dirs(spark, table)
+            if name.startswith("run=") and storage.path_exists(spark, f"{table}/{name}/{COMMIT_MARKER}")]
+
+
+def _read_runs(spark: SparkSession, runs: list[str], part: str, schema) -> DataFrame:
+    """One part of every committed run, each read under its own base path (a run that
+    added nothing holds an empty folder)."""
+    out = spark.createDataFrame([], schema)
+    for run in runs:
+        out = out.unionByName(spark.read.schema(schema).option("basePath", f"{run}/{part}").parquet(f"{run}/{part}"))
+    return out
+
+
 def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: str) -> str:
     """Merge new repayment records into the merged-instalment table at ``table``.
 
-    The table keeps two parts per version: ``records`` (every distinct record seen) and
-    ``merged`` (one row per instalment). New records not seen before are added, only the
-    instalments they touch are merged again, and the result is committed as a new
-    version. Re-running with the same records, or with records already merged, gives
-    the same table.
+    The table is append-only: each run commits ``run=<version>/records`` (the distinct
+    records it saw for the first time) and ``run=<version>/merged`` (the re-merged rows
+    of the instalments those records touch), both bucketed by ``prev_id`` so a run only
+    reads the buckets it touches. ``read_merged_instalments`` takes the newest merged row
+    per instalment. A rerun with records already merged adds nothing new, so the table
+    it reads back is unchanged; records arriving later re-merge only their instalments.
     """
-    prev = storage.latest_version(spark, table, marker=COMMIT_MARKER)
-    incoming = records.distinct()
-    if prev is None:
-        seen = incoming
-        merged = rollups.merge_instalments(seen)
-    else:
-        old_records = spark.read.parquet(f"{prev}/records")
-        old_merged = spark.read.parquet(f"{prev}/merged")
-        cols = old_records.columns
+    runs = _committed_runs(spark, table)
+    incoming = records.distinct().withColumn("__bucket", _bucket())
+    cols = list(records.columns)
+    if runs:
+        touched_buckets = [r["__bucket"] for r in incoming.select("__bucket").distinct().collect()]
+        record_schema = T.StructType(records.schema.fields + [T.StructField("__bucket", T.IntegerType())])
+        seen = _read_runs(spark, runs, "records", record_schema).where(F.col("__bucket").isin(*touched_buckets))
         # Set difference is null-safe on every column: records seen before are not added again.
-        fresh = incoming.select(*cols).subtract(old_records.select(*cols))
-        seen = old_records.unionByName(fresh)
+        fresh = incoming.select(*cols, "__bucket").subtract(seen.select(*cols, "__bucket"))
+        fresh = fresh.persist()
         touched = fresh.select(*MERGE_KEY).distinct()
-        remerged = rollups.merge_instalments(seen.join(touched, list(MERGE_KEY), "left_semi"))
-        merged = old_merged.join(touched, list(MERGE_KEY), "left_anti").unionByName(remerged)
-    version = storage.new_version()
-    path = f"{table}/v={version}"
-    seen.write.mode("errorifexists").parquet(f"{path}/records")
-    merged.write.mode("errorifexists").parquet(f"{path}/merged")
+        group = seen.select(*cols, "__bucket").unionByName(fresh).join(touched, list(MERGE_KEY), "left_semi")
+    else:
+        fresh = incoming.persist()
+        group = fresh
+    merged = rollups.merge_instalments(group.drop("__bucket")).withColumn("__bucket", _bucket())
+    path = f"{table}/run={storage.new_version()}"
+    fresh.write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
+    merged.write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
     storage.commit(spark, path)
+    fresh.unpersist()
     return path
 
 
+def read_merged_instalments(spark: SparkSession, table: str) -> DataFrame:
+    """The current merged table: per instalment, the row of the newest run that merged it."""
+    parts = None
+    for run in _committed_runs(spark, table):
+        part = _read_runs(spark, [run], "merged", MERGED_SCHEMA).withColumn("__run", F.lit(run.rsplit("=", 1)[1]))
+        parts = part if parts is None else parts.unionByName(part)
+    value_cols = ["app_id", "version", "amt_due", "paid_total", "last_paid_at", "records"]
+    latest = parts.groupBy(*MERGE_KEY).agg(F.max(F.struct("__run", *value_cols)).alias("r"))
+    return latest.select(*MERGE_KEY, *[F.col(f"r.{c}").alias(c) for c in value_cols])
+
+
 def installment_schedule_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One current row per instalment: latest version, summed payments, via the upsert."""
     out = table or storage.fresh_dir(spark, "merged_instalments")
-    path = upsert_merged_instalments(spark, load(spark, data_dir, "installments"), out)
-    return spark.read.parquet(f"{path}/merged").select(
-        "prev_id", "instalment_number", "app_id", "version", "amt_due", "paid_total", "last_paid_at", "records")
+    upsert_merged_instalments(spark, load(spark, data_dir, "installments"), out)
+    return read_merged_instalments(spark, out)
 
 
 INSTALLMENT_SCHEDULE_MERGE_SQL = """

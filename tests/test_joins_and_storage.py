@@ -54,15 +54,15 @@ def test_multi_table_versions_need_the_commit_marker(spark, tmp_path):
 
 
 def test_instalment_upsert_is_idempotent_and_incremental(spark, sf001, tmp_path):
-    from riskframe.plans.features import upsert_merged_instalments
+    from riskframe.plans.features import read_merged_instalments, upsert_merged_instalments
 
     records = spark.read.parquet(f"{sf001}/installments.parquet")
-    once = upsert_merged_instalments(spark, records, str(tmp_path / "once"))
+    upsert_merged_instalments(spark, records, str(tmp_path / "once"))
     first_half = records.where(F.col("recorded_at") < F.lit("2023-06-01").cast("timestamp_ntz"))
     upsert_merged_instalments(spark, first_half, str(tmp_path / "steps"))
     upsert_merged_instalments(spark, records, str(tmp_path / "steps"))
-    stepped = upsert_merged_instalments(spark, records, str(tmp_path / "steps"))
-    a = spark.read.parquet(f"{once}/merged")
-    b = spark.read.parquet(f"{stepped}/merged").select(*a.columns)
+    upsert_merged_instalments(spark, records, str(tmp_path / "steps"))
+    a = read_merged_instalments(spark, str(tmp_path / "once"))
+    b = read_merged_instalments(spark, str(tmp_path / "steps")).select(*a.columns)
     assert first_half.count() not in (0, records.count())
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
