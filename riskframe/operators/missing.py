@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import columns_by_role, numeric_columns, present, q
+from riskframe.functions.frames import union_all
 from riskframe.operators.profile import null_gap_by_class
 
 _ALL = "__all__"
@@ -78,10 +79,7 @@ def fit_modes(df: DataFrame, label: str | None, cols) -> DataFrame:
         else:
             parts.append(best.select(key, "column_name", F.lit(None).cast("double").alias("fill_number"),
                                      F.col("best.value").alias("fill_text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _stats_lookup(stats: DataFrame, label: str | None) -> dict[str, dict]:

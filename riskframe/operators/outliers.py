@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import present_double, q
+from riskframe.functions.frames import union_all
 from riskframe.operators.quantiles import quantile_table
 
 
@@ -98,9 +99,7 @@ def filter_outliers(df: DataFrame, cols, label: str | None = None, k: float = 1.
     survivors = base
     for c, lo_c, hi_c in conditions:
         survivors = survivors.where(_inside(base, c, label, lo_c, hi_c, keep_nulls))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
+    report = union_all(reports)
     narrow.unpersist()
     return survivors, report
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import columns_by_role, is_missing, numeric_columns, pct, q
+from riskframe.functions.frames import union_all
 
 
 def class_balance(df: DataFrame, label: str) -> DataFrame:
@@ -139,10 +140,7 @@ def most_frequent(df: DataFrame, cols, by=(), count_nulls: bool = True) -> DataF
                                     F.col("value").alias("value"))).alias("best")))
         results.append(best.select(*by, "column_name", F.col("best.value").cast("string").alias("value"),
                                    (-F.col("best.neg_n")).alias("n")))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    return union_all(results)
 
 
 def preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.frames import union_all
 from riskframe.operators import correlation, labels, profile, quantiles
 from riskframe.sources import storage
 from riskframe.sources.tables import APPLICATIONS, HISTORY_TABLES, ID_COLUMNS, KEY, LABEL, load, schema_columns
@@ -87,10 +88,7 @@ def unmatched_history_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(flagged.agg(F.count("*").alias("rows"), F.count_if(lost).alias("unmatched_rows"),
                                  F.count_distinct(F.when(lost, F.col(id_col))).alias("unmatched_ids"))
                      .select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _unmatched_sql() -> str:
@@ -115,10 +113,7 @@ def class_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per class in each labelled history table."""
     parts = [profile.class_balance(labelled(spark, data_dir, name), LABEL)
              .select(F.lit(name).alias("table_name"), LABEL, "n", "share") for name in HISTORY_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 CLASS_BALANCE_HISTORY_SQL = "\nUNION ALL\n".join(
@@ -139,10 +134,7 @@ def null_gap_by_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         gaps = profile.null_gap_by_class(labelled(spark, data_dir, name), LABEL, cols)
         parts.append(gaps.select(F.lit(name).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _null_gap_history_sql() -> str:
@@ -173,10 +165,7 @@ def value_counts_history_by_class(spark: SparkSession, data_dir: str) -> DataFra
         if cols:
             counts = profile.value_counts(labelled(spark, data_dir, name), LABEL, cols)
             parts.append(counts.select(F.lit(name).alias("table_name"), LABEL, "column_name", "value", "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 VALUE_COUNTS_HISTORY_BY_CLASS_SQL = "\nUNION ALL\n".join(
@@ -194,10 +183,7 @@ def pearson_matrix_history(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         m = correlation.pearson_matrix(load(spark, data_dir, name), cols)
         parts.append(m.select(F.lit(name).alias("table_name"), "col_a", "col_b", "n", "value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def pearson_pairs_sql(table: str, cols, types: dict, source: str | None = None) -> str:
@@ -286,8 +272,5 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
         structs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("n_distinct_approx"))
                             for c in ids])
         parts.append(row.select(F.lit(name).alias("table_name"), F.inline(structs)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import numeric_columns
+from riskframe.functions.frames import union_all
 from riskframe.operators import distributions, labels, outliers, profile, sampling
 from riskframe.operators.missing import drop_sparse_columns as _drop_sparse, dropped_columns
 from riskframe.plans.columns import (APPLICATION_COUNTED, APPLICATION_DOUBLES, APPLICATION_NUMERIC,
@@ -33,10 +34,7 @@ def null_profile_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null count and percentage of every column of every source table."""
     parts = [profile.null_profile(tables.load(spark, data_dir, t)).select(F.lit(t).alias("table_name"), "*")
              for t in tables.SOURCE_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def null_profile_sql(schemas: dict[str, list[tuple[str, str]]]) -> str:
