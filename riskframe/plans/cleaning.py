@@ -218,10 +218,10 @@ def prepare_model_table(spark: SparkSession, data_dir: str, threshold: float = 0
     apps = _apps(spark, data_dir)
     survivors, _ = outliers.filter_outliers(apps, OUTLIER_COLUMNS, LABEL, 1.5, sequential=True)
     # Cut the lineage of the stacked fence filters before the next stages re-read it.
-    survivors = survivors.checkpoint(eager=True)
+    survivors = storage.checkpoint(survivors)
     _, cleaned = missing.clean_nulls(survivors, LABEL, numeric_cols=APPLICATION_NUMERIC,
                                      text_cols=APPLICATION_STRINGS)
-    cleaned = cleaned.checkpoint(eager=True)
+    cleaned = storage.checkpoint(cleaned)
     numeric = [LABEL] + columns_by_role(cleaned, ("integral", "fractional"), exclude=(KEY, LABEL))
     pearson = correlation.pearson_matrix(cleaned, numeric)
     categorical = [LABEL] + [c for c in APPLICATION_STRINGS if c in cleaned.columns]

@@ -41,11 +41,10 @@ def modelling_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
     times do not recompute the six roll-ups, and a lost executor does not send them back
     to the raw tables.
     """
-    storage.work_dir(spark)
     table = final_feature_table(spark, data_dir)
     table = table.withColumns({"split": _split_col(),
                                "fold": F.floor(uniform(f"fold-{SEED}", F.col(KEY)) * 3).cast("int")})
-    table = table.checkpoint(eager=True)
+    table = storage.checkpoint(table)
     cols = numeric_columns(table, exclude=(KEY, LABEL, "fold"))
     cols = modeling.usable_features(table.where(F.col("split") == "train"), cols)
     return table, cols

@@ -50,6 +50,19 @@ def work_dir(spark: SparkSession) -> str:
     return _LOCAL_WORK_DIRS[app]
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back with its lineage cut.
+
+    The context's checkpoint folder is set from the work folder when the session was
+    started without one, so the call works wherever the work folder does.
+    """
+    spark = df.sparkSession
+    folder = work_dir(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder, for one run of one job."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
