@@ -181,7 +181,9 @@ MERGE_KEY = ("prev_id", "instalment_number")
 COMMIT_MARKER = storage.COMMIT_MARKER
 
 
-MERGE_BUCKETS = 64
+# Buckets of the merged-instalment table: size them so one bucket of one run holds a few
+# hundred MB (more buckets for larger tables); a run reads only the buckets it touches.
+MERGE_BUCKETS = 16
 MERGED_SCHEMA = T.StructType([
     T.StructField("prev_id", T.LongType()), T.StructField("instalment_number", T.IntegerType()),
     T.StructField("app_id", T.LongType()), T.StructField("version", T.DoubleType()),
@@ -191,8 +193,8 @@ MERGED_SCHEMA = T.StructType([
 ])
 
 
-def _bucket(col: str = "prev_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(MERGE_BUCKETS)).cast("int")
+def _bucket(buckets: int = MERGE_BUCKETS, col: str = "prev_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _committed_runs(spark: SparkSession, table: str) -> list[str]:
@@ -209,7 +211,8 @@ def _read_runs(spark: SparkSession, runs: list[str], part: str, schema) -> DataF
     return out
 
 
-def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: str) -> str:
+def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: str,
+                              buckets: int = MERGE_BUCKETS) -> str:
     """Merge new repayment records into the merged-instalment table at ``table``.
 
     The table is append-only: each run commits ``run=<version>/records`` (the distinct
@@ -220,7 +223,7 @@ def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: st
     it reads back is unchanged; records arriving later re-merge only their instalments.
     """
     runs = _committed_runs(spark, table)
-    incoming = records.distinct().withColumn("__bucket", _bucket())
+    incoming = records.distinct().withColumn("__bucket", _bucket(buckets))
     cols = list(records.columns)
     if runs:
         touched_buckets = [r["__bucket"] for r in incoming.select("__bucket").distinct().collect()]
@@ -234,10 +237,11 @@ def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: st
     else:
         fresh = incoming.persist()
         group = fresh
-    merged = rollups.merge_instalments(group.drop("__bucket")).withColumn("__bucket", _bucket())
+    merged = rollups.merge_instalments(group.drop("__bucket")).withColumn("__bucket", _bucket(buckets))
     path = f"{table}/run={storage.new_version()}"
-    fresh.write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
-    merged.write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
+    # Rows sorted by bucket within each task: one open file per task at a time.
+    fresh.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
+    merged.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
     storage.commit(spark, path)
     fresh.unpersist()
     return path
