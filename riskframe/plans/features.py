@@ -193,13 +193,19 @@ MERGED_SCHEMA = T.StructType([
 ])
 
 
+SNAPSHOT_SUFFIX = "-snapshot"
+
+
 def _bucket(buckets: int = MERGE_BUCKETS, col: str = "prev_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
 def _committed_runs(spark: SparkSession, table: str) -> list[str]:
-    return [f"{table}/{name}" for name in storage.list_dirs(spark, table)
+    """Committed runs from the newest snapshot on (a snapshot holds everything before it)."""
+    runs = [f"{table}/{name}" for name in storage.list_dirs(spark, table)
             if name.startswith("run=") and storage.path_exists(spark, f"{table}/{name}/{COMMIT_MARKER}")]
+    snapshots = [i for i, r in enumerate(runs) if r.endswith(SNAPSHOT_SUFFIX)]
+    return runs[snapshots[-1]:] if snapshots else runs
 
 
 def _read_runs(spark: SparkSession, runs: list[str], part: str, schema) -> DataFrame:
@@ -258,6 +264,23 @@ def read_merged_instalments(spark: SparkSession, table: str) -> DataFrame:
     return latest.select(*MERGE_KEY, *[F.col(f"r.{c}").alias(c) for c in value_cols])
 
 
+def compact_merged_instalments(spark: SparkSession, table: str, buckets: int = MERGE_BUCKETS) -> str:
+    """Fold every run into one snapshot run holding all distinct records and the current
+    merged rows; later reads and upserts start from it. Earlier runs stay in place."""
+    from riskframe.sources.tables import TABLE_SCHEMAS
+
+    runs = _committed_runs(spark, table)
+    record_schema = T.StructType(spark.createDataFrame([], TABLE_SCHEMAS["installments"]).schema.fields
+                                 + [T.StructField("__bucket", T.IntegerType())])
+    records = _read_runs(spark, runs, "records", record_schema)
+    merged = read_merged_instalments(spark, table).withColumn("__bucket", _bucket(buckets))
+    path = f"{table}/run={storage.new_version()}{SNAPSHOT_SUFFIX}"
+    records.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
+    merged.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
+    storage.commit(spark, path)
+    return path
+
+
 def installment_schedule_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """One current row per instalment: latest version, summed payments, via the upsert."""
     out = table or storage.fresh_dir(spark, "merged_instalments")
