@@ -289,9 +289,17 @@ def intake_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def score_new_applications_job(spark: SparkSession, data_dir: str, typed_intake: DataFrame, out_table: str,
-                               threshold: float = DECISION_THRESHOLD) -> str:
-    """Scheduled job: score ingested applications and write the decisions as a new version."""
-    model = intake_model(spark, data_dir)
+                               threshold: float = DECISION_THRESHOLD, model_path: str | None = None) -> str:
+    """Scheduled job: score ingested applications and write the decisions as a new version.
+
+    With ``model_path`` the saved intake model is loaded; otherwise one is trained on the
+    applications of ``data_dir`` (and saved under the work folder).
+    """
+    if model_path:
+        model = PipelineModel.load(model_path)
+    else:
+        model = intake_model(spark, data_dir)
+        _save(model, spark, "intake_model")
     feats = _normalise_categories(typed_intake).withColumns({c: F.col(c).cast("double") for c in INTAKE_FEATURES_NUMERIC})
     scored = model.transform(feats).select(
         KEY, evaluation.probability_of_positive("probability").alias("probability"))

@@ -3,7 +3,7 @@
     python -m riskframe.plans.run ingest   --feed DIR/application_intake.parquet --out DIR/intake
     python -m riskframe.plans.run features --data DIR --out DIR/final_features
     python -m riskframe.plans.run tune     --data DIR --out DIR/boosted_tuned
-    python -m riskframe.plans.run score    --data DIR --intake DIR/intake --out DIR/scores
+    python -m riskframe.plans.run score    --data DIR --intake DIR/intake --out DIR/scores [--model PATH]
 
 Every job writes a new committed version under ``--out`` and prints its path; a rerun
 after a stop writes a fresh complete version and leaves earlier ones untouched. The
@@ -25,6 +25,7 @@ def main(argv=None) -> str:
     parser.add_argument("--feed", help="intake feed files (Parquet or CSV)")
     parser.add_argument("--feed-format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--intake", help="output folder of a previous ingest run")
+    parser.add_argument("--model", help="saved intake model to score with (trained from --data if absent)")
     parser.add_argument("--out", required=True, help="output table folder")
     parser.add_argument("--local", action="store_true", help="run on local[*] instead of the launcher's master")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
@@ -49,7 +50,7 @@ def main(argv=None) -> str:
 
         run = storage.latest_version(spark, args.intake, marker=storage.COMMIT_MARKER)
         typed = spark.read.parquet(f"{run}/typed")
-        path = score_new_applications_job(spark, args.data, typed, args.out)
+        path = score_new_applications_job(spark, args.data, typed, args.out, model_path=args.model)
     print(path)
     return path
 
