@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -331,3 +331,45 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.groupBy("day").agg(
         F.count("*").alias("applications"), F.avg(F.col("decision").cast("double")).alias("declined_share"),
         F.avg("probability").alias("mean_probability"))
+
+
+PSI_FLOOR = 1e-4  # smallest share used in the index, so an empty bin does not divide by zero
+
+
+def intake_psi_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population stability of each column the intake feed shares with applications.
+
+    Numbers are cut at the exact deciles of the applications; categories compare in
+    lower case. Per column: ``psi = sum((a - e) * ln(a / e))`` over buckets, with ``e``
+    the applications' share and ``a`` the ingested intake's share (both floored at
+    1e-4); missing values form their own bucket.
+    """
+    from riskframe.operators.quantiles import quantile_table
+    from riskframe.plans.intake import ingest_job
+
+    apps = _normalise_categories(load(spark, data_dir, APPLICATIONS))
+    run = ingest_job(spark, table_path(data_dir, INTAKE), storage.fresh_dir(spark, "intake_typed"))
+    intake = _normalise_categories(spark.read.parquet(f"{run}/typed"))
+    deciles = [i / 10 for i in range(1, 10)]
+    edges = quantile_table(apps, INTAKE_FEATURES_NUMERIC, deciles)
+    parts = []
+    for side, df in (("expected", apps), ("actual", intake)):
+        buckets = []
+        for c in INTAKE_FEATURES_NUMERIC:
+            cuts = sorted({edges[(c,)][round(p, 10)] for p in deciles}) if (c,) in edges else []
+            v = F.col(c).cast("double")
+            bucket = F.when(v.isNull() | F.isnan(v), F.lit("missing")).otherwise(
+                F.size(F.filter(F.array(*[F.lit(x) for x in cuts]), lambda x: x < v)).cast("string"))
+            buckets.append(F.struct(F.lit(c).alias("column_name"), bucket.alias("bucket")))
+        for c in INTAKE_FEATURES_TEXT:
+            buckets.append(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bucket")))
+        long = df.select(F.inline(F.array(*buckets)))
+        counts = long.groupBy("column_name", "bucket").agg(F.count("*").alias("n"))
+        share = F.col("n") / F.sum("n").over(Window.partitionBy("column_name"))
+        # One row per column and bucket: the share window is over a small table.
+        parts.append(counts.select("column_name", "bucket", share.alias(side)))
+    joined = parts[0].join(parts[1], ["column_name", "bucket"], "full")
+    e = F.greatest(F.coalesce(F.col("expected"), F.lit(0.0)), F.lit(PSI_FLOOR))
+    a = F.greatest(F.coalesce(F.col("actual"), F.lit(0.0)), F.lit(PSI_FLOOR))
+    return joined.groupBy("column_name").agg(F.sum((a - e) * F.log(a / e)).alias("psi"),
+                                             F.count("*").alias("buckets"))

@@ -2,6 +2,8 @@
 
 import math
 
+import pandas as pd
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +115,36 @@ def test_score_drift_covers_every_scored_application(spark, sf001):
     assert sum(r["applications"] for r in drift) == scored.count()
     assert all(0.0 <= r["declined_share"] <= 1.0 and 0.0 <= r["mean_probability"] <= 1.0 for r in drift)
     assert scored.where("probability < 0 OR probability > 1 OR decision <> CAST(probability >= 0.15 AS INT)").count() == 0
+
+
+def test_intake_psi_matches_a_direct_computation(spark, sf001):
+    import numpy as np
+
+    from riskframe.plans.intake import ingest_application_intake
+
+    got = {r["column_name"]: r["psi"] for r in modeling.intake_psi_by_column(spark, sf001).collect()}
+    apps = spark.read.parquet(f"{sf001}/applications.parquet").toPandas()
+    intake = ingest_application_intake(spark, sf001).toPandas()
+
+    def psi(expected, actual):
+        keys = set(expected) | set(actual)
+        e = expected.value_counts(normalize=True)
+        a = actual.value_counts(normalize=True)
+        total = 0.0
+        for k in keys:
+            ek, ak = max(e.get(k, 0.0), 1e-4), max(a.get(k, 0.0), 1e-4)
+            total += (ak - ek) * np.log(ak / ek)
+        return total
+
+    cuts = sorted(set(apps["income"].dropna().quantile([i / 10 for i in range(1, 10)]).tolist()))
+
+    def bucket(s):
+        return s.map(lambda v: "missing" if pd.isna(v) else str(sum(c < v for c in cuts)))
+
+    assert got["income"] == pytest.approx(psi(bucket(apps["income"]), bucket(intake["income"])), rel=1e-9)
+
+    def category(s):
+        return s.map(lambda v: "__missing__" if v is None or pd.isna(v) else str(v).strip().lower())
+
+    assert got["gender"] == pytest.approx(psi(category(apps["gender"]), category(intake["gender"])), rel=1e-9)
+    assert all(v >= 0 for v in got.values())
