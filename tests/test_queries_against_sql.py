@@ -44,6 +44,7 @@ CASES = [
     (history.pearson_matrix_history, history.PEARSON_MATRIX_HISTORY_SQL),
     (history.late_payment_rate_by_class, history.LATE_PAYMENT_RATE_BY_CLASS_SQL),
     (history.history_depth_by_class, history.HISTORY_DEPTH_BY_CLASS_SQL),
+    (history.prior_refusal_trend_by_class, history.PRIOR_REFUSAL_TREND_BY_CLASS_SQL),
     (features.rollup_bureau_credits, features.ROLLUP_BUREAU_CREDITS_SQL),
     (features.rollup_bureau_months, features.ROLLUP_BUREAU_MONTHS_SQL),
     (features.rollup_prior_applications, features.ROLLUP_PRIOR_APPLICATIONS_SQL),
@@ -86,7 +87,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     cleaning.clean_nulls_by_class, cleaning.impute_mode_by_class, cleaning.filter_outliers_by_class,
     history.unmatched_history_ids, history.attach_target_bureau_months, features.build_final_feature_table,
     features.installment_schedule_merge, correlation.pearson_matrix, correlation.contingency_stats,
-    evaluation.roc_auc_by_segment, intake.ingest_application_intake, installments.stream_daily_repayments,
+    evaluation.roc_auc_by_segment, intake.ingest_application_intake, history.prior_refusal_trend_by_class, installments.stream_daily_repayments,
     installments.stream_client_repayment_state, cards.stream_card_delinquency_alerts)]
 
 
