@@ -43,7 +43,7 @@ class WordIds(dict):
         else:
             letters, marks = found[1].lower(), found[2]
             if marks:
-                out = self[letters.encode()] + self._exact(marks)
+                out = self[letters.encode()] + self[marks.encode()]
             elif letters != text:
                 out = self[letters.encode()]
             else:
