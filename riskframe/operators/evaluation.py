@@ -63,7 +63,10 @@ def running_totals(counts: DataFrame, order: str, values, by=(), descending: boo
     oorder = F.col(order).desc() if descending else F.col(order).asc()
     inside = Window.partitionBy(*by, "__b").orderBy(oorder).rowsBetween(Window.unboundedPreceding, 0)
     local = withb.select("*", *[F.sum(v).over(inside).alias(f"__loc_{v}") for v in values])
-    joined = local.join(offsets, by + ["__b"])
+    # NULL is a group of its own, so the keys are compared null-safely.
+    keys = [*by, "__b"]
+    offsets = offsets.withColumnsRenamed({k: f"__key_{k}" for k in keys})
+    joined = local.join(offsets, [q(k).eqNullSafe(q(f"__key_{k}")) for k in keys])
     return joined.select(*[c for c in counts.columns],
                          *[(F.col(f"__loc_{v}") + F.col(f"__off_{v}")).alias(f"cum_{v}") for v in values],
                          *[F.col(f"total_{v}") for v in values])

@@ -145,14 +145,14 @@ def clean_nulls(df: DataFrame, label: str, threshold: float = 50.0, drop: bool =
     if text_cols is None:
         text_cols = columns_by_role(df, "text", exclude=(label, *exclude))
     numeric_cols, text_cols = list(numeric_cols), list(text_cols)
-    decisions = drop_sparse_columns(df, label, numeric_cols)
+    decisions = drop_sparse_columns(df, label, numeric_cols, threshold)
     dropped = set(dropped_columns(decisions)) if drop else set()
     fractional = set(columns_by_role(df.select(*[q(c) for c in numeric_cols]), "fractional"))
     mean_cols = [c for c in numeric_cols if c in fractional]
     mode_cols = [c for c in numeric_cols if c not in fractional] + text_cols
 
     means = fit_means(df, label, mean_cols).withColumn("fill_text", F.lit(None).cast("string"))
-    modes = fit_modes(df, label, mode_cols)
+    modes = fit_modes(df, label, mode_cols) if mode_cols else means.limit(0)
     stats = means.unionByName(modes)
     action = (F.when(F.col("column_name").isin(*dropped) if dropped else F.lit(False), F.lit("drop"))
               .when(F.col("column_name").isin(*mean_cols) if mean_cols else F.lit(False), F.lit("mean"))
@@ -176,13 +176,3 @@ def clean_nulls(df: DataFrame, label: str, threshold: float = 50.0, drop: bool =
     usable = stats.where(F.col("column_name").isin(*fill_cols)) if fill_cols else stats.limit(0)
     cleaned = apply_fills(df.select(*[q(c) for c in kept]), usable, label)
     return report, cleaned
-
-
-def as_fill_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("column_name", T.StringType()),
-        T.StructField("target", T.IntegerType()),
-        T.StructField("action", T.StringType()),
-        T.StructField("fill_number", T.DoubleType()),
-        T.StructField("fill_text", T.StringType()),
-    ])

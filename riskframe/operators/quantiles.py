@@ -48,8 +48,10 @@ def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 1024,
     spark = df.sparkSession
     long = long_values(df, cols, by)
     keys = by + ["column_name"]
-    stats = long.groupBy(*keys).agg(F.count("*").alias("n"), F.min("v").alias("lo"),
-                                    F.max("v").alias("hi")).collect()
+    finite = F.when(F.abs("v") < float("inf"), F.col("v"))
+    stats = long.groupBy(*keys).agg(F.count("*").alias("n"), F.min(finite).alias("lo"), F.max(finite).alias("hi"),
+                                    F.count_if(F.col("v") == float("-inf")).alias("lowest"),
+                                    F.count_if(F.col("v") == float("inf")).alias("highest")).collect()
 
     # A search window: (group key, lo, hi, values below lo, values inside) -> ranks it must resolve.
     found: dict[tuple, float] = {}
@@ -62,10 +64,15 @@ def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 1024,
         for p in probs:
             pos = (n - 1) * p
             for rank in {math.floor(pos), min(math.floor(pos) + 1, n - 1)}:
-                if row["lo"] == row["hi"]:
+                if rank < row["lowest"]:
+                    found[(gkey, rank)] = float("-inf")
+                elif rank >= n - row["highest"]:
+                    found[(gkey, rank)] = float("inf")
+                elif row["lo"] == row["hi"]:
                     found[(gkey, rank)] = float(row["lo"])
                 else:
-                    windows[(gkey, float(row["lo"]), float(row["hi"]), 0, n)].add(rank)
+                    inside = n - row["lowest"] - row["highest"]
+                    windows[(gkey, float(row["lo"]), float(row["hi"]), row["lowest"], inside)].add(rank)
 
     while windows:
         items = list(windows.items())
@@ -103,6 +110,8 @@ def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 1024,
                     if rank < seen + cnt:
                         if cmin == cmax:
                             found[(gkey, rank)] = float(cmin)
+                        elif (cmin, cmax, cnt) == (lo, hi, count):
+                            raise ArithmeticError(f"no progress between {lo} and {hi}")
                         else:
                             windows[(gkey, float(cmin), float(cmax), seen, cnt)].add(rank)
                         break
@@ -116,7 +125,7 @@ def exact_quantiles(df: DataFrame, cols, probs, by=(), buckets: int = 1024,
             hi_rank = min(lo_rank + 1, n - 1)
             v_lo, v_hi = found[(gkey, lo_rank)], found[(gkey, hi_rank)]
             frac = pos - lo_rank
-            value = v_lo + (v_hi - v_lo) * frac if frac else v_lo
+            value = v_lo + (v_hi - v_lo) * frac if frac and v_lo != v_hi else v_lo
             out.append((*gkey, n, float(p), value))
     schema = T.StructType(_group_schema(df, by) + [
         T.StructField("column_name", T.StringType(), False),

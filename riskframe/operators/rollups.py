@@ -93,18 +93,20 @@ def merge_instalments(inst: DataFrame) -> DataFrame:
     ``version`` is the largest ``instalment_version``; ``app_id`` and ``amt_due`` the
     largest among that version's records, ``paid_total`` the sum of their payments,
     ``last_paid_at`` the latest payment time and ``records`` their distinct count.
-    Running it on its own output changes nothing. Both steps are grouped aggregates on
-    the instalment key; the version is found first and joined back on the key.
+    Running it on its own output changes nothing. Records are summed per version, then the
+    row of the latest version is kept: two grouped aggregates that share one shuffle key.
     """
-    rows = inst.distinct().where(F.col("prev_id").isNotNull() & F.col("instalment_number").isNotNull())
+    rows = inst.distinct().where(F.col("prev_id").isNotNull() & F.col("instalment_number").isNotNull()
+                                 & F.col("instalment_version").isNotNull())
     weight = F.col("records") if "records" in inst.columns else F.lit(1)
     key = ["prev_id", "instalment_number"]
-    latest = rows.groupBy(*key).agg(F.max("instalment_version").alias("version"))
-    current = rows.join(latest, key).where(F.col("instalment_version") == F.col("version"))
-    return current.groupBy(*key).agg(
-        F.max("app_id").alias("app_id"), F.first("version").alias("version"),
-        F.max("amt_due").alias("amt_due"), F.coalesce(money_sum("amt_paid"), F.lit(0.0)).alias("paid_total"),
+    versions = rows.groupBy(*key, F.col("instalment_version").alias("version")).agg(
+        F.max("app_id").alias("app_id"), F.max("amt_due").alias("amt_due"),
+        F.coalesce(money_sum("amt_paid"), F.lit(0.0)).alias("paid_total"),
         F.max("paid_at").alias("last_paid_at"), F.sum(weight).cast("bigint").alias("records"))
+    fields = ["version", "app_id", "amt_due", "paid_total", "last_paid_at", "records"]
+    current = versions.groupBy(*key).agg(F.max(F.struct(*fields)).alias("r"))
+    return current.select(*key, *[F.col(f"r.{c}").alias(c) for c in ("app_id", "version", *fields[2:])])
 
 
 def merged_as_records(merged: DataFrame) -> DataFrame:

@@ -200,6 +200,11 @@ def _bucket(buckets: int = MERGE_BUCKETS, col: str = "prev_id") -> F.Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def _table_buckets(spark: SparkSession, runs: list[str], wanted: int) -> int:
+    """The bucket count the table was started with; ``wanted`` only counts for a new table."""
+    return spark.read.parquet(f"{runs[0]}/layout").first()["buckets"] if runs else wanted
+
+
 def _committed_runs(spark: SparkSession, table: str) -> list[str]:
     """Committed runs from the newest snapshot on (a snapshot holds everything before it)."""
     runs = [f"{table}/{name}" for name in storage.list_dirs(spark, table)
@@ -218,7 +223,7 @@ def _read_runs(spark: SparkSession, runs: list[str], part: str, schema) -> DataF
 
 
 def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: str,
-                              buckets: int = MERGE_BUCKETS) -> str:
+                              buckets: int = MERGE_BUCKETS, compact_every: int = 20) -> str:
     """Merge new repayment records into the merged-instalment table at ``table``.
 
     The table is append-only: each run commits ``run=<version>/records`` (the distinct
@@ -227,8 +232,11 @@ def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: st
     reads the buckets it touches. ``read_merged_instalments`` takes the newest merged row
     per instalment. A rerun with records already merged adds nothing new, so the table
     it reads back is unchanged; records arriving later re-merge only their instalments.
+    ``buckets`` is fixed by the table's first run. Every ``compact_every`` runs are folded
+    into one.
     """
     runs = _committed_runs(spark, table)
+    buckets = _table_buckets(spark, runs, buckets)
     incoming = records.distinct().withColumn("__bucket", _bucket(buckets))
     cols = list(records.columns)
     if runs:
@@ -248,8 +256,11 @@ def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: st
     # Rows sorted by bucket within each task: one open file per task at a time.
     fresh.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
     merged.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}/layout")
     storage.commit(spark, path)
     fresh.unpersist()
+    if len(runs) + 1 >= compact_every:
+        return compact_merged_instalments(spark, table)
     return path
 
 
@@ -264,12 +275,13 @@ def read_merged_instalments(spark: SparkSession, table: str) -> DataFrame:
     return latest.select(*MERGE_KEY, *[F.col(f"r.{c}").alias(c) for c in value_cols])
 
 
-def compact_merged_instalments(spark: SparkSession, table: str, buckets: int = MERGE_BUCKETS) -> str:
+def compact_merged_instalments(spark: SparkSession, table: str) -> str:
     """Fold every run into one snapshot run holding all distinct records and the current
     merged rows; later reads and upserts start from it. Earlier runs stay in place."""
     from riskframe.sources.tables import TABLE_SCHEMAS
 
     runs = _committed_runs(spark, table)
+    buckets = _table_buckets(spark, runs, MERGE_BUCKETS)
     record_schema = T.StructType(spark.createDataFrame([], TABLE_SCHEMAS["installments"]).schema.fields
                                  + [T.StructField("__bucket", T.IntegerType())])
     records = _read_runs(spark, runs, "records", record_schema)
@@ -277,6 +289,7 @@ def compact_merged_instalments(spark: SparkSession, table: str, buckets: int = M
     path = f"{table}/run={storage.new_version()}{SNAPSHOT_SUFFIX}"
     records.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
     merged.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
+    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}/layout")
     storage.commit(spark, path)
     return path
 

@@ -279,18 +279,18 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str, rsd: float = 0.01
 def prior_refusal_trend_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of refused prior applications per month of decision and target class.
 
-    Months count back from the reporting date (``floor(days_decision / 30)``, 0 the
+    Months count back from the reporting date (``floor(-days_decision / 30)``, 0 the
     latest); prior applications without an application to label them are left out.
     """
     prior = labelled(spark, data_dir, "prior_applications")
-    month = F.floor(F.col("days_decision") / 30).cast("int")
+    month = F.floor(-F.col("days_decision") / 30).cast("int")
     agg = prior.groupBy(LABEL, month.alias("decision_month")).agg(
         F.count("*").alias("applications"), F.count_if(F.col("contract_status") == "Refused").alias("refused"))
     return agg.withColumn("refused_share", F.col("refused") / F.col("applications"))
 
 
 PRIOR_REFUSAL_TREND_BY_CLASS_SQL = f"""
-SELECT target, CAST(floor(days_decision / 30) AS INTEGER) AS decision_month, count(*) AS applications,
+SELECT target, CAST(floor(-days_decision / 30) AS INTEGER) AS decision_month, count(*) AS applications,
        count_if(contract_status = 'Refused') AS refused,
        count_if(contract_status = 'Refused') / count(*) AS refused_share
 FROM ({labelled_sql("prior_applications")}) GROUP BY 1, 2

@@ -1,7 +1,8 @@
 """Comma-separated files: read as all-text tables, write prepared tables.
 
 Quotes inside values are doubled (RFC 4180), so values with commas, quotes or line
-breaks survive a round trip; an empty field is NULL.
+breaks survive a round trip, as does white space around them. An empty field is NULL and a
+quoted empty field is an empty text.
 """
 
 from __future__ import annotations
@@ -11,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.sources.storage import write_version
 
 CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+# Without a marker that no text equals, Spark reads quoted empty texts as NULL.
+READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0001")
 # Spark writes times to the millisecond by default; keep every microsecond.
-WRITE_OPTIONS = dict(CSV_OPTIONS, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+WRITE_OPTIONS = dict(CSV_OPTIONS, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                      timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
@@ -23,7 +26,7 @@ def read_csv(spark: SparkSession, path: str, header: bool = True, schema=None) -
     ``riskframe.operators.schema.cast_types``. Pass a declared all-string ``schema`` to
     skip even the header probe.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("header", str(bool(header)).lower())
+    reader = spark.read.options(**READ_OPTIONS).option("header", str(bool(header)).lower())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -22,11 +22,12 @@ def earliest_delinquency(months: DataFrame, limit: int = DPD_LIMIT) -> DataFrame
             .select("prev_id", "app_id", "months_balance", "dpd"))
 
 
-def alerts_job(spark: SparkSession, source: DataFrame, out_dir: str, limit: int = DPD_LIMIT) -> BatchLog:
+def alerts_job(spark: SparkSession, source: DataFrame, out_dir: str, limit: int = DPD_LIMIT, compact_every: int = 50) -> BatchLog:
     """Append one alert per card, the first time a month over the limit appears.
 
     A batch's candidates are anti-joined with the cards already alerted, so repeated
-    rows and later months of an alerted card raise nothing.
+    rows and later months of an alerted card raise nothing. Each batch's earliest months are
+    logged beside the alerts, so an earlier month that arrives later still counts.
     """
     log = BatchLog(spark, f"{out_dir}/alerts")
 
@@ -35,16 +36,23 @@ def alerts_job(spark: SparkSession, source: DataFrame, out_dir: str, limit: int
             return
         candidates = earliest_delinquency(batch, limit)
         known = log.read("new", ALERT_SCHEMA).select("prev_id")
-        log.write(batch_id, {"new": candidates.join(known, "prev_id", "left_anti")})
+        log.write(batch_id, {"new": candidates.join(known, "prev_id", "left_anti"), "earliest": candidates})
 
     run_to_end(source, f"{out_dir}/_checkpoint", handler=handle)
+    log.compact({"new": (ALERT_SCHEMA, lambda df: df),
+                 "earliest": (ALERT_SCHEMA, lambda df: earliest_delinquency(df, limit))}, every=compact_every)
     return log
 
 
+def alerts(log: BatchLog, limit: int = DPD_LIMIT) -> DataFrame:
+    """One row per alerted card, with the earliest month over the limit that has arrived so far."""
+    return earliest_delinquency(log.read("earliest", ALERT_SCHEMA), limit)
+
+
 def stream_card_delinquency_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alert table after all card months have arrived."""
     out = out_dir or storage.fresh_dir(spark, "card_alerts")
-    return alerts_job(spark, table_stream(spark, data_dir, "card_months"), out).read("new", ALERT_SCHEMA)
+    return alerts(alerts_job(spark, table_stream(spark, data_dir, "card_months"), out))
 
 
 STREAM_CARD_DELINQUENCY_ALERTS_SQL = """

@@ -1,8 +1,6 @@
 """Shared pieces of the streaming jobs: file sources, an idempotent batch log, runners.
 
-Each streaming job reads a folder of files with Structured Streaming, keeps only the
-state Spark needs (deduplication keyed by record with a watermark on arrival time),
-and hands every micro-batch to a ``foreachBatch`` function. That function appends the
+Each streaming job reads a folder of files with Structured Streaming and hands every micro-batch to a ``foreachBatch`` function. That function appends the
 batch's contribution (counts, sums, new keys) to a ``BatchLog``: one folder per batch
 id, committed by a marker written last. A batch replayed after a failure finds its id
 already committed and is skipped, so the source checkpoint plus the log give
@@ -22,7 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.sources import storage
 from riskframe.sources.tables import TABLE_SCHEMAS
 
-EVENT_TIME = "__event_time"
+ARRIVAL_DAY = "arrival_day"
+RECORDS = "records"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -42,21 +41,24 @@ def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The ``<name>.parquet`` table of a data folder, read as a stream."""
-    return file_stream(spark, data_dir, TABLE_SCHEMAS[name], file_glob=f"{name}.parquet",
+    # As a pattern, the path may be one file or a folder of part files.
+    return file_stream(spark, f"{data_dir}/{name}.parque[t]", TABLE_SCHEMAS[name],
                        max_files_per_trigger=max_files_per_trigger)
 
 
-def distinct_records(stream: DataFrame, arrival: str, delay: str = "7 days") -> DataFrame:
-    """Drop exact re-sent copies: rows equal in every column appear once.
+def new_records(log: BatchLog, batch: DataFrame, arrival: str) -> DataFrame:
+    """The records of a batch that no committed batch holds, each once, with their arrival day.
 
-    The deduplication state is keyed by the whole record and expires once the arrival
-    watermark has passed ``delay`` beyond the record's arrival time. Copies of a record
-    share its arrival time, so they always meet inside the state; records describing
-    long-past events are not affected, because lateness is measured on arrival time.
+    A re-sent copy equals its original in every column, so it shares its arrival day and
+    only the logged records of the batch's days are compared (null-safe, on all columns).
+    No record is dropped for being late, however late it is. The caller writes the result
+    to the log's ``RECORDS`` part together with what it derives from it.
     """
-    cols = stream.columns
-    timed = stream.withColumn(EVENT_TIME, F.col(arrival).cast("timestamp"))
-    return timed.withWatermark(EVENT_TIME, delay).dropDuplicates(cols + [EVENT_TIME]).select(*cols)
+    daily = batch.withColumn(ARRIVAL_DAY, F.to_date(arrival))
+    days = [r[0] for r in daily.select(ARRIVAL_DAY).distinct().collect()]
+    seen = log.read(RECORDS, daily.schema)
+    seen = seen.where(F.col(ARRIVAL_DAY).isin(*[d for d in days if d]) | F.col(ARRIVAL_DAY).isNull())
+    return daily.subtract(seen)
 
 
 class BatchLog:

@@ -1,9 +1,8 @@
 """Streaming jobs over the repayment records (installments), in arrival order.
 
 Records arrive in ``recorded_at`` order; about 1 % are re-sent copies and some arrive
-months after the payment they describe. Every job first drops exact copies
-(``distinct_records``), then either appends the records to a deduplicated table or
-adds each micro-batch's contribution to a batch log. Late records are never dropped:
+months after the payment they describe. Every job logs each distinct record once
+(``new_records``) and adds what its micro-batch contributes to the result. Late records are never dropped:
 they update the day (or client) they belong to when their batch is merged.
 """
 
@@ -11,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.functions.columns import money_sum
 from riskframe.sources import storage
 from riskframe.sources.tables import TABLE_SCHEMAS
-from riskframe.streaming.common import BatchLog, distinct_records, run_to_end, table_stream
+from riskframe.streaming.common import ARRIVAL_DAY, RECORDS, BatchLog, new_records, run_to_end, table_stream
 
 ARRIVAL = "recorded_at"
 RECORD_SCHEMA = TABLE_SCHEMAS["installments"]
@@ -28,16 +28,32 @@ def _delay_micros(start: str, end: str) -> F.Column:
     return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
 
 
-def dedup_job(spark: SparkSession, source: DataFrame, out_dir: str) -> str:
-    """Append each distinct record once to ``<out_dir>/records`` (a Parquet file sink)."""
-    run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", sink_path=f"{out_dir}/records")
-    return f"{out_dir}/records"
+def _log_new_records(spark: SparkSession, source: DataFrame, out_dir: str, derive, merges: dict, compact_every: int) -> BatchLog:
+    """Log the new records of each batch with the parts that ``derive(log, records)`` makes of them."""
+    log = BatchLog(spark, f"{out_dir}/log")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if log.committed(batch_id):
+            return
+        records = new_records(log, batch, ARRIVAL).persist()
+        log.write(batch_id, {RECORDS: records.sortWithinPartitions(ARRIVAL_DAY), **derive(log, records)})
+        records.unpersist()
+
+    run_to_end(source, f"{out_dir}/_checkpoint", handler=handle)
+    logged = T.StructType([*source.schema.fields, T.StructField(ARRIVAL_DAY, T.DateType())])
+    log.compact({RECORDS: (logged, lambda df: df), **merges}, every=compact_every)
+    return log
+
+
+def dedup_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
+    """Append each distinct record once to the log's records."""
+    return _log_new_records(spark, source, out_dir, lambda log, records: {}, {}, compact_every)
 
 
 def stream_installment_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The deduplicated record table after the whole feed has arrived."""
     out = out_dir or storage.fresh_dir(spark, "installments_dedup")
-    return spark.read.parquet(dedup_job(spark, table_stream(spark, data_dir, "installments"), out))
+    return dedup_job(spark, table_stream(spark, data_dir, "installments"), out).read(RECORDS, RECORD_SCHEMA)
 
 
 STREAM_INSTALLMENT_DEDUP_SQL = "SELECT DISTINCT * FROM installments"
@@ -48,12 +64,8 @@ DAY_PAIRS = "day date, app_id bigint"
 
 def daily_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
     """Running daily totals by payment day; each batch adds its counts and new (day, client) pairs."""
-    log = BatchLog(spark, f"{out_dir}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        paid = batch.where(F.col("paid_at").isNotNull()).withColumn("day", F.to_date("paid_at")).persist()
+    def derive(log: BatchLog, records: DataFrame) -> dict[str, DataFrame]:
+        paid = records.where(F.col("paid_at").isNotNull()).withColumn("day", F.to_date("paid_at"))
         increments = paid.groupBy("day").agg(F.count("*").alias("records"), money_sum("amt_paid").alias("paid_sum"))
         pairs = paid.where(F.col("app_id").isNotNull()).select("day", "app_id").distinct()
         days = [r["day"] for r in increments.select("day").collect()]
@@ -61,13 +73,10 @@ def daily_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_ever
         if days:
             seen = seen.where(F.col("day").isin(*days))
         fresh = pairs.join(seen, ["day", "app_id"], "left_anti")
-        log.write(batch_id, {"increments": increments, "pairs": fresh})
-        paid.unpersist()
+        return {"increments": increments, "pairs": fresh.sortWithinPartitions("day")}
 
-    run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", handler=handle)
-    log.compact({"increments": (DAILY_INCREMENTS, _merge_daily), "pairs": (DAY_PAIRS, lambda df: df.distinct())},
-                every=compact_every)
-    return log
+    merges = {"increments": (DAILY_INCREMENTS, _merge_daily), "pairs": (DAY_PAIRS, lambda df: df.distinct())}
+    return _log_new_records(spark, source, out_dir, derive, merges, compact_every)
 
 
 def _merge_daily(df: DataFrame) -> DataFrame:
@@ -97,27 +106,27 @@ FROM (SELECT DISTINCT * FROM installments) WHERE paid_at IS NOT NULL GROUP BY 1
 LATE_INCREMENTS = "day date, late_arrivals bigint, max_delay_days double"
 
 
-def late_arrivals_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
+def late_arrivals_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
     """Per arrival day, records that arrive more than a week after their payment."""
-    log = BatchLog(spark, f"{out_dir}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def derive(log: BatchLog, records: DataFrame) -> dict[str, DataFrame]:
         delay = _delay_micros("paid_at", "recorded_at")
-        late = batch.where(F.col("paid_at").isNotNull() & (delay > F.lit(WEEK_MICROS)))
-        inc = late.groupBy(F.to_date("recorded_at").alias("day")).agg(
-            F.count("*").alias("late_arrivals"), F.max(delay / F.lit(float(DAY_MICROS))).alias("max_delay_days"))
-        log.write(batch_id, {"increments": inc})
+        late = records.where(F.col("paid_at").isNotNull() & (delay > F.lit(WEEK_MICROS)))
+        return {"increments": late.groupBy(F.to_date("recorded_at").alias("day")).agg(
+            F.count("*").alias("late_arrivals"), F.max(delay / F.lit(float(DAY_MICROS))).alias("max_delay_days"))}
 
-    run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", handler=handle)
-    return log
+    return _log_new_records(spark, source, out_dir, derive, {"increments": (LATE_INCREMENTS, _merge_late)}, compact_every)
+
+
+def _merge_late(df: DataFrame) -> DataFrame:
+    return df.groupBy("day").agg(F.sum("late_arrivals").cast("bigint").alias("late_arrivals"),
+                                 F.max("max_delay_days").alias("max_delay_days"))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Late arrivals per day of arrival, with the longest delay in days."""
     out = out_dir or storage.fresh_dir(spark, "late_arrivals")
     log = late_arrivals_job(spark, table_stream(spark, data_dir, "installments"), out)
-    return log.read("increments", LATE_INCREMENTS).groupBy("day").agg(
-        F.sum("late_arrivals").cast("bigint").alias("late_arrivals"), F.max("max_delay_days").alias("max_delay_days"))
+    return _merge_late(log.read("increments", LATE_INCREMENTS))
 
 
 STREAM_LATE_ARRIVALS_SQL = """
@@ -133,17 +142,12 @@ CLIENT_INCREMENTS = "app_id bigint, records bigint, late_records bigint, paid_su
 
 def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
     """Per-client counts and sums, added batch by batch."""
-    log = BatchLog(spark, f"{out_dir}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        inc = batch.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
+    def derive(log: BatchLog, records: DataFrame) -> dict[str, DataFrame]:
+        return {"increments": records.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
             F.count("*").alias("records"), F.count_if(F.col("days_paid") > F.col("days_due")).alias("late_records"),
-            money_sum("amt_paid").alias("paid_sum"), F.max("recorded_at").alias("last_recorded_at"))
-        log.write(batch_id, {"increments": inc})
+            money_sum("amt_paid").alias("paid_sum"), F.max("recorded_at").alias("last_recorded_at"))}
 
-    run_to_end(distinct_records(source, ARRIVAL), f"{out_dir}/_checkpoint", handler=handle)
-    log.compact({"increments": (CLIENT_INCREMENTS, _merge_clients)}, every=compact_every)
-    return log
+    return _log_new_records(spark, source, out_dir, derive, {"increments": (CLIENT_INCREMENTS, _merge_clients)}, compact_every)
 
 
 def _merge_clients(df: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from riskframe.sources import intake, storage
 from riskframe.streaming.common import BatchLog, run_to_end, table_stream
 
-QUARANTINE_SCHEMA = intake.INTAKE_SCHEMA.add("reason", "string")
+QUARANTINE_SCHEMA = T.StructType([*intake.INTAKE_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
 
 def validation_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:

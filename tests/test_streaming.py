@@ -10,7 +10,7 @@ from oracle import assert_matches
 from riskframe.plans.intake import INGEST_APPLICATION_INTAKE_SQL
 from riskframe.sources.tables import TABLE_SCHEMAS
 from riskframe.streaming import cards, installments, intake_stream
-from riskframe.streaming.common import file_stream
+from riskframe.streaming.common import RECORDS, file_stream
 
 
 def _feed(spark, table_path, order_col, parts, folder):
@@ -54,8 +54,8 @@ def test_dedup_resumes_without_loss_or_doubles(spark, sf001, feeds):
     for f in files[2:]:
         os.link(f, os.path.join(live, os.path.basename(f)))
     installments.dedup_job(spark, _stream(spark, live, "installments"), out)
-    path = installments.dedup_job(spark, _stream(spark, live, "installments"), out)
-    assert_matches(spark.read.parquet(path), sf001, installments.STREAM_INSTALLMENT_DEDUP_SQL)
+    log = installments.dedup_job(spark, _stream(spark, live, "installments"), out)
+    assert_matches(log.read(RECORDS, TABLE_SCHEMAS["installments"]), sf001, installments.STREAM_INSTALLMENT_DEDUP_SQL)
 
 
 def test_daily_totals_over_batches(spark, sf001, feeds):
@@ -95,7 +95,8 @@ def test_card_alerts_once_per_card(spark, sf001, tmp_path):
     folder.mkdir()
     _feed(spark, os.path.join(sf001, "card_months.parquet"), "months_balance", 3, str(folder))
     log = cards.alerts_job(spark, _stream(spark, str(folder), "card_months"), str(tmp_path / "out"))
-    alerts = log.read("new", cards.ALERT_SCHEMA)
+    alerts = cards.alerts(log)
+    assert log.read("new", cards.ALERT_SCHEMA).count() == alerts.count()
     assert alerts.count() == alerts.select("prev_id").distinct().count()
     assert_matches(alerts, sf001, cards.STREAM_CARD_DELINQUENCY_ALERTS_SQL)
 
@@ -106,3 +107,43 @@ def test_intake_stream_equals_batch_ingest(spark, sf001, tmp_path):
     _feed(spark, os.path.join(sf001, "application_intake.parquet"), "intake_id", 3, str(folder))
     log = intake_stream.validation_job(spark, _stream(spark, str(folder), "application_intake"), str(tmp_path / "out"))
     assert_matches(intake_stream.typed_table(log), sf001, INGEST_APPLICATION_INTAKE_SQL)
+
+
+def test_alert_moves_to_an_earlier_month_that_arrives_later(spark, sf001, tmp_path):
+    folder = tmp_path / "cards"
+    folder.mkdir()
+    _feed(spark, os.path.join(sf001, "card_months.parquet"), F.desc("months_balance"), 3, str(folder))
+    log = cards.alerts_job(spark, _stream(spark, str(folder), "card_months"), str(tmp_path / "out"))
+    assert_matches(cards.alerts(log), sf001, cards.STREAM_CARD_DELINQUENCY_ALERTS_SQL)
+
+
+def test_records_far_behind_the_newest_are_kept(spark, sf001, tmp_path):
+    folder = tmp_path / "installments"
+    folder.mkdir()
+    _feed(spark, os.path.join(sf001, "installments.parquet"), F.desc("recorded_at"), 4, str(folder))
+    log = installments.dedup_job(spark, _stream(spark, str(folder), "installments"), str(tmp_path / "out"))
+    assert_matches(log.read(RECORDS, TABLE_SCHEMAS["installments"]), sf001, installments.STREAM_INSTALLMENT_DEDUP_SQL)
+
+
+STREAMS = [
+    (installments.stream_installment_dedup, installments.STREAM_INSTALLMENT_DEDUP_SQL),
+    (installments.stream_daily_repayments, installments.STREAM_DAILY_REPAYMENTS_SQL),
+    (installments.stream_late_arrivals, installments.STREAM_LATE_ARRIVALS_SQL),
+    (installments.stream_client_repayment_state, installments.STREAM_CLIENT_REPAYMENT_STATE_SQL),
+    (cards.stream_card_delinquency_alerts, cards.STREAM_CARD_DELINQUENCY_ALERTS_SQL),
+    (intake_stream.stream_intake_validation, INGEST_APPLICATION_INTAKE_SQL),
+]
+
+
+@pytest.fixture(scope="module")
+def foldered(spark, sf0001, tmp_path_factory):
+    """The streamed tables as folders of part files."""
+    root = tmp_path_factory.mktemp("foldered")
+    for name in ("installments", "card_months", "application_intake"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(str(root / f"{name}.parquet"))
+    return str(root)
+
+
+@pytest.mark.parametrize("job, sql", STREAMS, ids=lambda x: getattr(x, "__name__", ""))
+def test_streams_read_tables_stored_as_folders(spark, sf0001, foldered, job, sql):
+    assert_matches(job(spark, foldered), sf0001, sql)
