@@ -13,7 +13,7 @@ over the tries, weighted by their share of the training documents.
 Texts are read as lower-cased words, each closed by a space, and an end mark. Contexts
 reach back to the start of the word, so a word always has the same code length. Each
 distinct word of the corpus is therefore scored once; a document adds up its words.
-The few hundred thousand most frequent words travel to all tasks as a table of bounded
+The hundred thousand most frequent words travel to all tasks as a table of bounded
 size and cover most of a text; the other words are joined.
 """
 
@@ -33,8 +33,8 @@ from riskframe.sources.storage import fresh_dir
 ORDER = 5
 END = b"\n"  # cannot occur in a word
 GROUPS = 8  # tries at most; smaller groups share the last one
-TRIE_ENTRIES = 1 << 21
-FREQUENT_WORDS = 1 << 18
+TRIE_ENTRIES = 1 << 19
+FREQUENT_WORDS = 1 << 17
 
 
 def _positions(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,6 +182,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
         if len(mine) or (i == n - 1 and not tries):
             tries.append(Trie(mine["code"].to_numpy().astype(np.uint64), mine["n"].to_numpy()))
             shares.append(float(np.log10(max(ends[i], 1) / max(sum(ends), 1))))
+    del kept
     each = [f"s{i}" for i in range(len(tries))]
 
     def add_scores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,6 +198,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     top = scored.where(F.col("n") >= frequent).toPandas()
     place = {bytes(w): i for i, w in enumerate(top["word"])}
     values = top[["base", *each]].to_numpy()
+    del top
 
     def sum_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """A row of sums for each document, and a row for each of its words that is not frequent."""
