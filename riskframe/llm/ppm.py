@@ -108,7 +108,7 @@ def _scores(tries: list[Trie], words: list[bytes]) -> np.ndarray:
 def _at_least(df: DataFrame, count: str, most: int) -> int:
     """The smallest power of two such that at most ``most`` rows have that count or more."""
     sizes = df.where(f"{count} > 0").groupBy(F.floor(F.log2(count)).alias("p")).agg(F.count("*").alias("n")).orderBy(F.desc("p")).collect()
-    floor, rows = 64, 0
+    floor, rows = 62, 0
     for r in sizes:
         rows += r["n"]
         if rows > most:
