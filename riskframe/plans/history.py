@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.frames import union_all
@@ -295,3 +295,42 @@ SELECT target, CAST(floor(-days_decision / 30) AS INTEGER) AS decision_month, co
        count_if(contract_status = 'Refused') / count(*) AS refused_share
 FROM ({labelled_sql("prior_applications")}) GROUP BY 1, 2
 """
+
+OVERDUE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p90": 0.9, "p99": 0.99, "p999": 0.999, "largest": 1.0}
+
+
+def bureau_overdue_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quantiles of the overdue amounts of active bureau credits, zeros included, per target class."""
+    active = labelled(spark, data_dir, "bureau_credits").where(F.col("credit_active") == "Active")
+    found = quantiles.exact_quantiles(active, ["overdue_sum"], list(OVERDUE_QUANTILES.values()), by=[LABEL])
+    columns = [F.max(F.when(F.col("p") == p, F.col("value"))).alias(name) for name, p in OVERDUE_QUANTILES.items()]
+    return found.groupBy(LABEL).agg(F.first("n").alias("credits"), *columns)
+
+
+BUREAU_OVERDUE_BY_CLASS_SQL = f"""
+SELECT target, count(*) AS credits, {", ".join(f"quantile_cont(overdue_sum, {p}) AS {name}" for name, p in OVERDUE_QUANTILES.items())}
+FROM ({labelled_sql("bureau_credits")})
+WHERE credit_active = 'Active' AND overdue_sum IS NOT NULL AND NOT isnan(overdue_sum) GROUP BY target
+"""
+
+
+def delinquency_transitions_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often bureau credits move from one payment status to another in the next month, per target class.
+
+    Repeated rows count once; a missing month breaks the sequence. If a month has several
+    statuses, each of them is paired with each of the next month's.
+    """
+    months = labelled(spark, data_dir, "bureau_months").select(LABEL, "bureau_id", "months_balance", "status").distinct()
+    after = months.select("bureau_id", (F.col("months_balance") - 1).alias("months_balance"), F.col("status").alias("to_status"))
+    pairs = months.withColumnRenamed("status", "from_status").join(after, ["bureau_id", "months_balance"])
+    counts = pairs.groupBy(LABEL, "from_status", "to_status").agg(F.count("*").alias("transitions"))
+    every = F.sum("transitions").over(Window.partitionBy(LABEL, "from_status"))
+    return counts.withColumn("share", F.col("transitions") / every)
+
+
+DELINQUENCY_TRANSITIONS_BY_CLASS_SQL = f"""
+WITH m AS (SELECT DISTINCT target, bureau_id, months_balance, status FROM ({labelled_sql("bureau_months")})),
+t AS (SELECT a.target, a.status AS from_status, b.status AS to_status, count(*) AS transitions
+      FROM m a JOIN m b ON a.bureau_id = b.bureau_id AND b.months_balance = a.months_balance + 1 GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY target, from_status) AS share FROM t
+"""

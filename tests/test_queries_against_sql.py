@@ -45,6 +45,8 @@ CASES = [
     (history.late_payment_rate_by_class, history.LATE_PAYMENT_RATE_BY_CLASS_SQL),
     (history.history_depth_by_class, history.HISTORY_DEPTH_BY_CLASS_SQL),
     (history.prior_refusal_trend_by_class, history.PRIOR_REFUSAL_TREND_BY_CLASS_SQL),
+    (history.bureau_overdue_by_class, history.BUREAU_OVERDUE_BY_CLASS_SQL),
+    (history.delinquency_transitions_by_class, history.DELINQUENCY_TRANSITIONS_BY_CLASS_SQL),
     (features.rollup_bureau_credits, features.ROLLUP_BUREAU_CREDITS_SQL),
     (features.rollup_bureau_months, features.ROLLUP_BUREAU_MONTHS_SQL),
     (features.rollup_prior_applications, features.ROLLUP_PRIOR_APPLICATIONS_SQL),
