@@ -42,6 +42,8 @@ def fit_means(df: DataFrame, label: str | None, cols) -> DataFrame:
     """``(label, column_name, fill_number)``: mean of present (non-null, non-NaN) values."""
     keys = [q(label).alias(label)] if label else [F.lit(_ALL).alias("__group")]
     src = df.where(q(label).isNotNull()) if label else df
+    if not cols:
+        return src.select(*keys, F.lit("").alias("column_name"), F.lit(0.0).alias("fill_number")).limit(0)
     agg = src.groupBy(*keys).agg(*[F.avg(present(df, c)).alias(c) for c in cols])
     key = label or "__group"
     return agg.unpivot([key], list(cols), "column_name", "fill_number")

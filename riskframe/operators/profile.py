@@ -21,8 +21,9 @@ def class_balance(df: DataFrame, label: str) -> DataFrame:
     return counts.select(label, "n", (F.col("n") / total).alias("share"))
 
 
-def null_profile(df: DataFrame, cols=None) -> DataFrame:
-    """``(column_name, rows, nulls, null_pct)`` for every listed column (all by default).
+def null_profile(df: DataFrame, cols=None, only_missing: bool = False) -> DataFrame:
+    """``(column_name, rows, nulls, null_pct)`` for every listed column (all by default),
+    or with ``only_missing`` for those that have nulls.
 
     NaN counts as null; an empty string does not. ``null_pct`` is unrounded and NULL
     on an empty table.
@@ -33,8 +34,9 @@ def null_profile(df: DataFrame, cols=None) -> DataFrame:
     row = df.agg(*aggs)
     parts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls"))
                       for i, c in enumerate(cols)])
-    return (row.select(F.col("__rows").alias("rows"), F.inline(parts))
-            .select("column_name", "rows", "nulls", pct(F.col("nulls"), F.col("rows")).alias("null_pct")))
+    out = (row.select(F.col("__rows").alias("rows"), F.inline(parts))
+           .select("column_name", "rows", "nulls", pct(F.col("nulls"), F.col("rows")).alias("null_pct")))
+    return out.where("nulls > 0") if only_missing else out
 
 
 def null_gap_by_class(df: DataFrame, label: str, cols=None, classes=(0, 1), digits: int = 5,

@@ -16,6 +16,8 @@ from riskframe.functions.columns import columns_by_role, q
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The same, or the way Spark writes a double that is no number or infinite.
+DOUBLE_PATTERN = DECIMAL_PATTERN + r"|^(NaN|[+-]?Infinity)$"
 
 
 def strip(c: Column) -> Column:
@@ -23,12 +25,12 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def infer_types(df: DataFrame, cols=None) -> DataFrame:
+def infer_types(df: DataFrame, cols=None, decimal: str = DECIMAL_PATTERN) -> DataFrame:
     """``(column_name, inferred_type)`` from all values of string columns.
 
     Surrounding white space is ignored and an empty value is text. ``bigint`` if every
     present value is an optional sign and digits within 64 bits, else ``double`` if
-    every present value is a decimal number (sign, fraction, exponent allowed), else
+    every present value matches ``decimal`` (sign, fraction, exponent allowed), else
     ``string``. A column without values is ``string``; a column that already has a
     non-string type keeps it.
     """
@@ -41,7 +43,7 @@ def infer_types(df: DataFrame, cols=None) -> DataFrame:
         v = strip(q(c))
         aggs += [F.count(q(c)).alias(f"__n{i}"),
                  F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()).alias(f"__i{i}"),
-                 F.count_if(v.rlike(DECIMAL_PATTERN)).alias(f"__d{i}")]
+                 F.count_if(v.rlike(decimal)).alias(f"__d{i}")]
     types = {}
     if text:
         row = df.agg(*aggs).first()

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.operators import features, rollups
+from riskframe.operators.joins import hot_keys, salted_join
 from riskframe.sources import csv, storage
 from riskframe.sources.tables import APPLICATIONS, DAYS_SENTINEL, KEY, LABEL, load
 
+REPORTING_DATE = "2025-01-01"  # the day that day columns count from
+
 
 def rollup_bureau_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bureau credits reduced to one row per application id (orphans included)."""
@@ -390,3 +393,57 @@ def _prune_final_sql() -> str:
 
 
 PRUNE_FINAL_FEATURES_SQL = _prune_final_sql()
+
+
+def features_known_at_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and sums over the history that was on record before each application was made.
+
+    Later history changes nothing, so a model trained on these features has seen no more
+    than it will see in use. Repeated repayment records count once.
+    """
+    apps = load(spark, data_dir, APPLICATIONS).select(KEY, LABEL, "applied_at")
+    day = F.date_diff(F.col("applied_at").cast("date"), F.lit(REPORTING_DATE).cast("date"))
+    made = apps.select(KEY, "applied_at", day.alias("day"))
+    credits = load(spark, data_dir, "bureau_credits").select(KEY, "days_credit")
+    prior = load(spark, data_dir, "prior_applications").select(KEY, "days_decision", "contract_status")
+    raw = load(spark, data_dir, "installments")
+    paid = salted_join(raw.distinct(), made, KEY, hot=hot_keys(raw, KEY)).where(F.col("recorded_at") < F.col("applied_at"))
+    late = F.col("days_paid") > F.col("days_due")
+    recent = F.col("recorded_at") >= F.col("applied_at") - F.expr("INTERVAL '365' DAY")
+    parts = [
+        credits.join(made, KEY).where("days_credit < day").groupBy(KEY).agg(F.count("*").alias("bureau_count")),
+        prior.join(made, KEY).where("days_decision < day").groupBy(KEY).agg(
+            F.count("*").alias("prior_count"), F.count_if(F.col("contract_status") == "Refused").alias("prior_refused")),
+        paid.groupBy(KEY).agg(
+            F.count("*").alias("inst_records"), F.count_if(late).alias("inst_late"),
+            F.count_if(late & recent).alias("inst_late_year"), F.sum("amt_paid").alias("inst_paid_sum"),
+            F.max(F.col("days_paid") - F.col("days_due")).alias("inst_days_late_max")),
+    ]
+    out = apps.drop("applied_at")
+    for part in parts:
+        out = out.join(part, KEY, "left")
+    counts = ["bureau_count", "prior_count", "prior_refused", "inst_records", "inst_late", "inst_late_year"]
+    return out.fillna(0, counts)
+
+
+def build_features_known_at_application(spark: SparkSession, data_dir: str, out_table: str | None = None) -> DataFrame:
+    """Write the features known at application time as a new version and read them back."""
+    out = out_table or storage.fresh_dir(spark, "features_known_at_application")
+    storage.write_version(features_known_at_application(spark, data_dir), out)
+    return storage.read_latest(spark, out)
+
+
+BUILD_FEATURES_KNOWN_AT_APPLICATION_SQL = f"""
+WITH a AS (SELECT app_id, target, applied_at, date_diff('day', DATE '{REPORTING_DATE}', CAST(applied_at AS DATE)) AS day FROM applications),
+b AS (SELECT app_id, count(*) AS n FROM bureau_credits JOIN a USING (app_id) WHERE days_credit < day GROUP BY app_id),
+p AS (SELECT app_id, count(*) AS n, count_if(contract_status = 'Refused') AS refused
+      FROM prior_applications JOIN a USING (app_id) WHERE days_decision < day GROUP BY app_id),
+i AS (SELECT app_id, count(*) AS n, count_if(days_paid > days_due) AS late,
+             count_if(days_paid > days_due AND applied_at - recorded_at <= INTERVAL 365 DAY) AS late_year,
+             sum(amt_paid) AS paid, max(days_paid - days_due) AS worst
+      FROM (SELECT DISTINCT * FROM installments) JOIN a USING (app_id) WHERE recorded_at < applied_at GROUP BY app_id)
+SELECT a.app_id, a.target, coalesce(b.n, 0) AS bureau_count, coalesce(p.n, 0) AS prior_count,
+       coalesce(p.refused, 0) AS prior_refused, coalesce(i.n, 0) AS inst_records, coalesce(i.late, 0) AS inst_late,
+       coalesce(i.late_year, 0) AS inst_late_year, i.paid AS inst_paid_sum, i.worst AS inst_days_late_max
+FROM a LEFT JOIN b USING (app_id) LEFT JOIN p USING (app_id) LEFT JOIN i USING (app_id)
+"""

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.frames import union_all
-from riskframe.operators import correlation, labels, profile, quantiles
+from riskframe.functions.columns import numeric_columns
+from riskframe.operators import correlation, labels, missing, profile, quantiles
 from riskframe.sources import storage
 from riskframe.sources.tables import APPLICATIONS, HISTORY_TABLES, ID_COLUMNS, KEY, LABEL, load, schema_columns
 
@@ -334,3 +335,35 @@ t AS (SELECT a.target, a.status AS from_status, b.status AS to_status, count(*)
       FROM m a JOIN m b ON a.bureau_id = b.bureau_id AND b.months_balance = a.months_balance + 1 GROUP BY ALL)
 SELECT *, transitions / sum(transitions) OVER (PARTITION BY target, from_status) AS share FROM t
 """
+
+
+def prepare_history_tables(spark: SparkSession, data_dir: str, threshold: float = 0.5, out_dir: str | None = None) -> DataFrame:
+    """Each labelled history table without sparse columns, gaps and redundant columns.
+
+    Returns what was done to every column per class: ``sparse`` and ``redundant`` columns
+    are dropped, the others filled with the class's ``mean`` or ``mode``. Writes the
+    prepared tables, and per class the columns that had nulls.
+    """
+    out = out_dir or storage.fresh_dir(spark, "prepared_history")
+    reports, gaps = [], []
+    for name in HISTORY_TABLES:
+        table = storage.checkpoint(labelled(spark, data_dir, name).where(F.col(LABEL).isNotNull()))
+        for k in (0, 1):
+            found = profile.null_profile(table.where(F.col(LABEL) == k), only_missing=True)
+            gaps.append(found.select(F.lit(name).alias("table_name"), F.lit(k).alias(LABEL), "*"))
+        done, filled = missing.clean_nulls(table, LABEL, exclude=ID_COLUMNS)
+        filled = storage.checkpoint(filled)
+        numeric = numeric_columns(filled, exclude=(LABEL, *ID_COLUMNS))
+        redundant = []
+        if len(numeric) > 1:
+            matrix = correlation.pearson_matrix(filled, numeric)
+            redundant = [r["column_name"] for r in correlation.prune_pairwise(matrix, numeric, threshold).collect()]
+        storage.write_version(filled.drop(*redundant), f"{out}/{name}")
+        action = F.when(F.col("action") == "drop", "sparse").when(F.col("column_name").isin(redundant), "redundant").otherwise(F.col("action"))
+        done = storage.checkpoint(done.withColumn("action", action))
+        kept = F.col("action").isin("mean", "mode")
+        reports.append(done.select(F.lit(name).alias("table_name"), "column_name", LABEL, "action",
+                                   F.when(kept, F.col("fill_number")).alias("fill_number"),
+                                   F.when(kept, F.col("fill_text")).alias("fill_text")))
+    storage.write_version(union_all(gaps), f"{out}/nulls")
+    return union_all(reports)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import numeric_columns, uniform
-from riskframe.operators import evaluation, modeling, sampling
+from riskframe.operators import evaluation, missing, modeling, sampling
 from riskframe.plans.columns import AMOUNT_COLUMNS, APPLICATION_STRINGS
 from riskframe.plans.features import final_feature_table
 from riskframe.sources import storage
-from riskframe.sources.tables import APPLICATIONS, INTAKE, KEY, LABEL, load, table_path
+from riskframe.sources.tables import APPLICATIONS, INTAKE, KEY, LABEL, OUTCOMES, load, table_path
 
 SEED = 7
 DECISION_THRESHOLD = 0.15
@@ -266,14 +266,17 @@ def _normalise_categories(df: DataFrame) -> DataFrame:
                            for c in INTAKE_FEATURES_TEXT})
 
 
-def intake_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+def _intake_features(df: DataFrame) -> DataFrame:
+    return _normalise_categories(df).withColumns({c: F.col(c).cast("double") for c in INTAKE_FEATURES_NUMERIC})
+
+
+def intake_model(applications: DataFrame) -> PipelineModel:
     """Logistic regression on the columns the intake feed shares with applications."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
-    apps = _normalise_categories(load(spark, data_dir, APPLICATIONS)).withColumns(
-        {c: F.col(c).cast("double") for c in INTAKE_FEATURES_NUMERIC}).withColumn(LABEL, F.col(LABEL).cast("double"))
+    apps = _intake_features(applications).withColumn(LABEL, F.col(LABEL).cast("double"))
     text = list(INTAKE_FEATURES_TEXT)
     num = list(INTAKE_FEATURES_NUMERIC)
     stages = [StringIndexer(inputCols=text, outputCols=[f"__i_{c}" for c in text], handleInvalid="keep",
@@ -298,10 +301,9 @@ def score_new_applications_job(spark: SparkSession, data_dir: str, typed_intake:
     if model_path:
         model = PipelineModel.load(model_path)
     else:
-        model = intake_model(spark, data_dir)
+        model = intake_model(load(spark, data_dir, APPLICATIONS))
         _save(model, spark, "intake_model")
-    feats = _normalise_categories(typed_intake).withColumns({c: F.col(c).cast("double") for c in INTAKE_FEATURES_NUMERIC})
-    scored = model.transform(feats).select(
+    scored = model.transform(_intake_features(typed_intake)).select(
         KEY, evaluation.probability_of_positive("probability").alias("probability"))
     decided = scored.withColumn("decision", (F.col("probability") >= F.lit(threshold)).cast("int"))
     return storage.write_version(decided, out_table)
@@ -373,3 +375,82 @@ def intake_psi_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     a = F.greatest(F.coalesce(F.col("actual"), F.lit(0.0)), F.lit(PSI_FLOOR))
     return joined.groupBy("column_name").agg(F.sum((a - e) * F.log(a / e)).alias("psi"),
                                              F.count("*").alias("buckets"))
+
+
+def evaluate_scored_intake(spark: SparkSession, data_dir: str, threshold: float = DECISION_THRESHOLD,
+                           out_dir: str | None = None) -> DataFrame:
+    """How the scores and decisions of new applications held up against their later outcomes.
+
+    One row with the AUC and the four outcomes of the decision over labelled applications.
+    Also writes the ROC points and a sweep over other thresholds.
+    """
+    scored = score_new_applications(spark, data_dir)
+    outcomes = load(spark, data_dir, OUTCOMES).select(KEY, LABEL)
+    known = storage.checkpoint(scored.join(outcomes, KEY).select(LABEL, "probability"))
+    out = out_dir or storage.fresh_dir(spark, "intake_evaluation")
+    storage.write_version(evaluation.roc_curve(known, LABEL, "probability"), f"{out}/roc")
+    storage.write_version(evaluation.threshold_sweep(known, LABEL, "probability"), f"{out}/thresholds")
+    auc = evaluation.roc_auc(known, LABEL, "probability").first()["auc"]
+    at = evaluation.threshold_sweep(known, LABEL, "probability", [threshold])
+    return at.select(F.lit(scored.count()).cast("bigint").alias("scored"), (F.expr("tp + fp + tn + fn")).alias("labelled"),
+                     F.expr("tp + fn").alias("positives"), F.lit(auc).cast("double").alias("auc"),
+                     "tp", "fp", "tn", "fn", "precision", "recall", "f1")
+
+
+def refresh_intake_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain the intake model with known outcomes; save whichever model ranks held-out intake better.
+
+    The current model learns from applications alone, the refreshed one also from labelled
+    intake. A fifth of that intake, by key, is kept from both and compares them.
+    """
+    from riskframe.plans.intake import ingest_job
+
+    run = ingest_job(spark, table_path(data_dir, INTAKE), storage.fresh_dir(spark, "intake_typed"))
+    columns = [LABEL, *INTAKE_FEATURES_NUMERIC, *INTAKE_FEATURES_TEXT]
+    apps = _intake_features(load(spark, data_dir, APPLICATIONS)).select(KEY, *columns)
+    intake = _intake_features(spark.read.parquet(f"{run}/typed")).join(load(spark, data_dir, OUTCOMES).select(KEY, LABEL), KEY)
+    intake = storage.checkpoint(intake.select(KEY, *columns))
+    test = intake.where(_split_col() == "test")
+    training = {"current": apps, "refreshed": apps.unionByName(intake.where(_split_col() == "train"))}
+    models, rows = {}, []
+    for name, train in training.items():
+        models[name] = intake_model(train)
+        tested = models[name].transform(test).select(LABEL, evaluation.probability_of_positive("probability").alias("p"))
+        rows.append((name, train.count(), test.count(), test.where(F.col(LABEL) == 1).count(),
+                     evaluation.roc_auc(tested, LABEL, "p").first()["auc"]))
+    current, refreshed = (r[-1] for r in rows)
+    best = "refreshed" if refreshed is not None and refreshed > current else "current"
+    models[best].write().save(out_dir or storage.fresh_dir(spark, "models/intake_promoted"))
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows], "model string, train_rows bigint, test_rows bigint, "
+                                 "test_positives bigint, auc double, promoted boolean")
+
+
+def build_model_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The complete model input: feature table without gaps, then one 0/1 entry per category.
+
+    Fills and categories come from training rows only; a value unseen there gives zeros.
+    Also writes the column and value behind each position of ``features``.
+    """
+    table = storage.checkpoint(final_feature_table(spark, data_dir))
+    train = table.where(_split_col() == "train")
+    numeric = [c for c in table.columns if c not in (KEY, LABEL)]
+    doubles = [c for c in numeric if table.schema[c].dataType == T.DoubleType()]
+    whole = [c for c in numeric if c not in doubles]
+    fills = missing.fit_means(train, None, doubles).unionByName(missing.fit_modes(train, None, whole).drop("fill_text"))
+    filled = missing.apply_fills(table, fills, None)
+
+    apps = load(spark, data_dir, APPLICATIONS).select(KEY, *APPLICATION_STRINGS)
+    seen = apps.where(_split_col() == "train").unpivot([KEY], list(APPLICATION_STRINGS), "column_name", "value")
+    # One entry per category of ten columns: as many as a model has inputs.
+    pairs = {tuple(r) for r in seen.where("value IS NOT NULL").select("column_name", "value").distinct().collect()}
+    categories = [(c, v) for c in APPLICATION_STRINGS for v in sorted((v for n, v in pairs if n == c), key=str.encode)]
+    positions = [(i, c, v) for i, (c, v) in enumerate([(c, None) for c in numeric] + categories)]
+    out = out_dir or storage.fresh_dir(spark, "model_matrix")
+    storage.write_version(spark.createDataFrame(positions, "position int, column_name string, value string"), f"{out}/positions")
+
+    hot = [F.array(*[F.coalesce(F.col(c) == v, F.lit(False)).cast("double") for n, v in categories if n == c]).cast("array<double>")
+           for c in APPLICATION_STRINGS]
+    numbers = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in numeric])
+    matrix = filled.join(apps, KEY).select(KEY, LABEL, _split_col().alias("split"), F.concat(numbers, *hot).alias("features"))
+    storage.write_version(matrix, f"{out}/matrix")
+    return storage.read_latest(spark, f"{out}/matrix")

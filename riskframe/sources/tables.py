@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 APPLICATIONS = "applications"
 INTAKE = "application_intake"
+OUTCOMES = "intake_outcomes"  # what became of the new applications
 
 # The six history tables around the labelled applications, in the order reports list them.
 HISTORY_TABLES = (

@@ -57,6 +57,7 @@ CASES = [
     (features.derive_application_features, features.DERIVE_APPLICATION_FEATURES_SQL),
     (features.join_applications_prior, features.JOIN_APPLICATIONS_PRIOR_SQL),
     (features.build_final_feature_table, features.BUILD_FINAL_FEATURE_TABLE_SQL),
+    (features.build_features_known_at_application, features.BUILD_FEATURES_KNOWN_AT_APPLICATION_SQL),
     (features.feature_target_correlation, features.FEATURE_TARGET_CORRELATION_SQL),
     (features.prune_final_features, features.PRUNE_FINAL_FEATURES_SQL),
     (correlation.pearson_matrix, correlation.PEARSON_MATRIX_SQL),

@@ -4,8 +4,11 @@ import os
 
 import pytest
 
-from riskframe.plans import cleaning, correlation, modeling
-from riskframe.sources.tables import load
+from riskframe.operators import correlation as operators
+from riskframe.plans import cleaning, correlation, history, intake, modeling
+from riskframe.plans.columns import APPLICATION_NUMERIC, APPLICATION_STRINGS
+from riskframe.sources import csv, storage
+from riskframe.sources.tables import HISTORY_TABLES, load
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +46,64 @@ def test_prepared_table_has_no_gaps(spark, sf001):
 def test_trained_models_rank_held_out_applications(spark, sf01, job):
     rows = {r["split"]: r for r in job(spark, sf01).collect()}
     assert set(rows) == {"train", "test"} and rows["test"]["positives"] >= 50 and rows["test"]["auc"] >= 0.65
+
+
+def test_correlations_per_class_equal_those_of_the_class_alone(spark, sf001):
+    report = correlation.correlation_report_by_class(spark, sf001).collect()
+    for k in (0, 1):
+        alone = load(spark, sf001, "applications").where(f"target = {k}")
+        expected = {("pearson", r["col_a"], r["col_b"]): r["value"] for r in operators.pearson_matrix(alone, APPLICATION_NUMERIC).collect()}
+        expected |= {("phik", r["col_a"], r["col_b"]): r["phik"] for r in operators.phik_matrix(alone, APPLICATION_STRINGS).collect()}
+        found = {(r["method"], r["col_a"], r["col_b"]): r["value"] for r in report if r["target"] == k}
+        assert found.keys() == expected.keys() and found == pytest.approx(expected, abs=1e-9)
+
+
+def test_model_matrix_has_no_gaps_and_one_entry_per_training_category(spark, sf001, tmp_path):
+    matrix = {r["app_id"]: r for r in modeling.build_model_matrix(spark, sf001, out_dir=str(tmp_path / "m")).collect()}
+    positions = storage.read_latest(spark, str(tmp_path / "m/positions")).orderBy("position").collect()
+    apps = load(spark, sf001, "applications").collect()
+    assert len(matrix) == len(apps)
+    training = [a for a in apps if a["app_id"] % 5]
+    entries = [(c, v) for c in APPLICATION_STRINGS for v in sorted({a[c] for a in training if a[c] is not None}, key=str.encode)]
+    assert [(p["column_name"], p["value"]) for p in positions if p["value"] is not None] == entries
+    incomes = [a["income"] for a in training if a["income"] is not None]
+    for a in apps:
+        got = matrix[a["app_id"]]["features"]
+        assert len(got) == len(positions) and None not in got
+        assert got[-len(entries):] == [float(a[c] == v) for c, v in entries]
+        assert got[0] == pytest.approx(a["income"] if a["income"] is not None else sum(incomes) / len(incomes))
+
+
+def test_scored_intake_is_compared_with_its_outcomes(spark, sf01):
+    r = modeling.evaluate_scored_intake(spark, sf01).first()
+    assert r["scored"] >= r["labelled"] == r["tp"] + r["fp"] + r["tn"] + r["fn"]
+    assert r["positives"] == r["tp"] + r["fn"] >= 50 and r["auc"] >= 0.6
+
+
+def test_refresh_promotes_the_better_model(spark, sf01):
+    rows = {r["model"]: r for r in modeling.refresh_intake_model(spark, sf01).collect()}
+    better = "refreshed" if rows["refreshed"]["auc"] > rows["current"]["auc"] else "current"
+    assert [m for m, r in rows.items() if r["promoted"]] == [better]
+    assert rows["refreshed"]["train_rows"] > rows["current"]["train_rows"]
+
+
+def test_prepared_history_keeps_rows_and_has_no_gaps(spark, sf001, tmp_path):
+    out = str(tmp_path / "prepared")
+    report = history.prepare_history_tables(spark, sf001, out_dir=out).collect()
+    for name in HISTORY_TABLES:
+        table = storage.read_latest(spark, f"{out}/{name}")
+        actions = {r["column_name"]: r["action"] for r in report if r["table_name"] == name}
+        assert table.count() == history.labelled(spark, sf001, name).count()
+        assert actions and all((c in table.columns) == (a in ("mean", "mode")) for c, a in actions.items())
+        filled = [c for c in actions if c in table.columns]
+        assert table.dropna(subset=filled).count() == table.count()
+
+
+def test_csv_tables_come_back_typed(spark, tmp_path):
+    rows = [(1, 0.5, " text, \"quoted\"", "7"), (2, float("nan"), "", None), (-3, float("inf"), None, "x")]
+    df = spark.createDataFrame(rows, "a bigint, b double, c string, d string")
+    csv.write_csv(df, str(tmp_path / "csv"))
+    report = intake.load_csv_tables(spark, {"t": str(tmp_path / "csv")}, out_dir=str(tmp_path / "out")).collect()
+    found = {r["column_name"]: (r["inferred_type"], r["rows"], r["nulls"]) for r in report}
+    assert found == {"a": ("bigint", 3, 0), "b": ("double", 3, 0), "c": ("string", 3, 1), "d": ("string", 3, 1)}
+    assert sorted(map(str, storage.read_latest(spark, str(tmp_path / "out/t")).collect())) == sorted(map(str, df.collect()))
