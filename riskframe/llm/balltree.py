@@ -73,7 +73,7 @@ class BallTree:
         return ids, scores
 
 
-def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows: int = 16_384, block_rows: int = 1_024) -> DataFrame:
+def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows: int = 16_384, block_rows: int = 8_192) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products, ties to the smaller id.
 
     Both tables are ``(vec_id, v)`` with whole-numbered components below 2^53 in sum of
