@@ -10,8 +10,8 @@ Training documents are split by group (their language), and each group has a tri
 one a text belongs to is not looked up but summed over: the text's probability is the mean
 over the tries, weighted by their share of the training documents.
 
-Texts are read as lower-cased bytes with an end mark, and contexts reach
-back to the space before a word. A context of ``ORDER`` bytes and the next byte are one number,
+Texts are read as lower-cased bytes with an end mark, and contexts run across spaces, so
+the order of words counts. A context of ``ORDER`` bytes and the next byte are one number,
 and a document's score is the sum over its numbers. Each distinct one is scored once, in a
 table dealt out by the last ``SHARED + 1`` bytes of the context: all longer contexts that an
 escape can pass on its way lie in the same task. Only the counts of still shorter contexts,
@@ -47,17 +47,13 @@ HELD = 1 << 21  # counts that a task gathers before it passes them on
 
 def _positions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For every byte of the texts and their end marks: its context and itself as one number
-    of ``ORDER + 1`` bytes (zeros before the word), and the text it belongs to."""
+    of ``ORDER + 1`` bytes (zeros before the text), and the text it belongs to."""
     before = bytes(ORDER)
     data = np.frombuffer(b"".join(before + t + TEXT_END for t in texts), np.uint8).astype(np.uint64)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     codes = data.copy()
     for back in range(1, ORDER + 1):
         codes[back:] |= data[:-back] << np.uint64(8 * back)
-    place = np.arange(len(data))
-    last = np.maximum.accumulate(np.where((data == 32) | (data >= 9) & (data <= 13), place, 0))
-    back = np.minimum(place - np.concatenate([[0], last[:-1]]), ORDER).astype(np.uint64)
-    codes &= (np.uint64(1) << np.uint64(8) * (back + np.uint64(1))) - np.uint64(1)
     owner = np.repeat(np.arange(len(texts)), sizes)
     return codes[np.arange(len(owner)) + ORDER * (owner + 1)], owner
 

@@ -190,22 +190,17 @@ def test_scores_rest_on_every_context(spark, monkeypatch):
     rows += [(50, "river stone light", "large"), (51, "light stone river", "large"), (52, "zeki kizz", None), (53, None, None)]
     texts = {i: bytes(5) + (t or "").encode().lower() + b"\xff" for i, t, _ in rows}
     seen = {"large": {}, "small": {}}
-
-    def context(text, at):
-        start = max((i for i in range(at) if text[i:i + 1].isspace()), default=0)
-        return (bytes(5) + text[start:at])[-5:]
-
     for i, _, group in rows[:43]:
         for at in range(5, len(texts[i])):
             for size in range(6):
-                seen[group].setdefault(context(texts[i], at)[5 - size:], Counter())[texts[i][at]] += 1
+                seen[group].setdefault(texts[i][at - size:at], Counter())[texts[i][at]] += 1
 
     def slow(contexts, text):
         score = 0
         for at in range(5, len(text)):
             out = set()
             for size in range(5, -1, -1):
-                after = contexts.get(context(text, at)[5 - size:], {})
+                after = contexts.get(text[at - size:at], {})
                 left = {b: n for b, n in after.items() if b not in out}
                 if left:
                     score += np.log10(left.get(text[at], len(left)) / (sum(left.values()) + len(left)))
@@ -221,6 +216,7 @@ def test_scores_rest_on_every_context(spark, monkeypatch):
     for i, text in texts.items():
         parts = [slow(seen[g], text) + np.log10(n / 43) for g, n in (("large", 40), ("small", 3))]
         assert np.isclose(got[i], max(parts) + np.log10(sum(10 ** (p - max(parts)) for p in parts)))
+    assert not np.isclose(got[50], got[51])
 
 
 @pytest.fixture(scope="module")
