@@ -4,8 +4,9 @@ Long strings with digits are candidates: access tokens and keys, but also card n
 checksums, paths and identifiers. A random forest tells them apart by length, changes
 of character class, how much of the candidate is made of dictionary words, whether it
 is part of a path, and the words next to it. It is trained on labelled findings; where
-a table has no labels, findings assigned to a credential's name (``token = "..."``) count
-as confirmed and all others as false alarms.
+a table has no labels, findings assigned to a credential's name (``token = "..."`` or
+``API_KEY=...``) or in a well-known key format count as confirmed and all others as false
+alarms. Those confirmed this way are secrets whatever the forest makes of them.
 
 Everything here is DataFrame functions and ``pyspark.ml``; no Python runs on the rows.
 """
@@ -25,6 +26,11 @@ _CHARS = "A-Za-z0-9_+/=-"
 CANDIDATE = rf"(?<![{_CHARS}])(?=[A-Za-z_+/=-]*[0-9])[{_CHARS}]{{16,}}"
 CREDENTIAL = r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer)s?"
 ASSIGNED = rf"(?i){CREDENTIAL}[\"']?\s*[=:]+\s*[\"']?$"
+#: A name that an unspaced assignment puts in front of the value.
+NAMED = r"^((?:-*[A-Za-z_][A-Za-z0-9_-]*=+)+)([^=].{7,})$"
+#: Keys that services mark by a prefix and a fixed form.
+KNOWN_FORMAT = (r"^(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
+                r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{36})$")
 LOOKALIKE = r"(?i)\b(?:sha\d*|md5|commit|checksum|digest|uuid|hash|card|phone|order|invoice|version|id)\b"
 #: Words that names and paths are made of and random strings are not.
 DICTIONARY = ("access", "account", "admin", "application", "archive", "backup", "build", "cache", "client", "cluster",
@@ -41,12 +47,16 @@ MASK = "[SECRET]"
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(key, nth, value, before, after)`` per candidate, with up to 48 characters on each side."""
+    """``(key, nth, value, before, after)`` per candidate, with up to 48 characters on each side.
+
+    In ``name=value`` the name belongs to ``before``.
+    """
     col = F.col(f"`{text}`")
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.regexp_extract_all(col, F.lit(CANDIDATE), F.lit(0)).alias("values"),
                        F.split(col, CANDIDATE).alias("between"))
     found = F.transform("values", lambda v, i: F.struct(
-        i.alias("nth"), v.alias("value"), F.right(F.get("between", i), F.lit(48)).alias("before"),
+        i.alias("nth"), F.regexp_replace(v, NAMED, "$2").alias("value"),
+        F.right(F.concat(F.get("between", i), F.regexp_extract(v, NAMED, 1)), F.lit(48)).alias("before"),
         F.left(F.get("between", i + 1), F.lit(48)).alias("after")))
     return rows.select("key", F.explode(found).alias("f")).select("key", "f.*")
 
@@ -81,7 +91,7 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", confi
     features). The forest is fitted on about ``sample`` of them. If all labels agree, there
     is nothing to learn and the label itself decides. Null and empty texts have no candidates.
     """
-    label = F.col("before").rlike(ASSIGNED) if confirmed is None else confirmed
+    label = F.col("before").rlike(ASSIGNED) | F.col("value").rlike(KNOWN_FORMAT) if confirmed is None else confirmed
     found = checkpoint(with_features(candidates(docs, key, text)).withColumn("label", F.coalesce(label, F.lit(False)).cast("double")))
     n, positive = found.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < positive < n:
@@ -92,6 +102,8 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", confi
         probability = vector_to_array("probability")[1] if model.numClasses > 1 else F.col("label")
     else:
         scored, probability = found, F.col("label")
+    if confirmed is None:
+        probability = F.greatest(probability, "label")
     scored = scored.select(F.col("key").alias(key), "nth", "value", probability.alias("probability"))
     return scored.withColumn("secret", F.col("probability") >= threshold)
 

@@ -151,6 +151,19 @@ def test_secrets_are_told_from_lookalikes(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_secrets_without_spaces_or_names(spark):
+    """All keys here are made up."""
+    keys = [f"{RNG.integers(1 << 60):015x}{i:09x}" for i in range(30)]
+    rows = [(i, f"set API_KEY={k} for card 4485{i:012d} now") for i, k in enumerate(keys)]
+    alone = ["AKIA" + "Z7Q2" * 4, "ghp_" + "a1B2c3" * 6]
+    rows += [(100 + i, f"please use {k} there") for i, k in enumerate(alone)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).collect()
+    assert {r["value"] for r in found if r["secret"]} == {*keys, *alone}
+    texts = {r["doc_id"]: r["text"] for r in secret_scan.mask_secrets(docs).collect()}
+    assert texts[3] == "set API_KEY=[SECRET] for card 4485000000000003 now" and texts[100] == "please use [SECRET] there"
+
+
 def test_language_of_held_out_and_mixed_texts(spark, docs, empty):
     texts = {"one": ["babo", "bibu", "obab"], "two": ["zeki", "kizz", "ekez"]}
     rows = [(i, " ".join(RNG.choice(texts[k], 30)), k) for i, k in enumerate(["one", "two"] * 30)]
