@@ -14,7 +14,7 @@ from riskframe.sources.storage import fresh_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without any word whose language could be told."""
+    """Drops documents without letters and those in which no language accounts for half of the words."""
     return language.keep_identified(docs, language.train(docs))
 
 

@@ -242,6 +242,13 @@ def label_words(text: Column, model: bytes) -> Column:
     return run(text)
 
 
-def keep_identified(docs: DataFrame, model: bytes | None) -> DataFrame:
-    """Documents whose language could be told, with their own columns only."""
-    return docs.where(identify(F.col("text"), model)["lang"] != UNDETERMINED) if model else docs.limit(0)
+def keep_identified(docs: DataFrame, model: bytes | None, least: float = 0.5) -> DataFrame:
+    """Documents that have letters and whose language is told with a score of ``least`` or more.
+
+    At the default, one language has to account for half of a text's words. Without a model
+    there is no score, and all documents with letters stay.
+    """
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(F.col("text"), model)
+    return docs.where((found["lang"] != UNDETERMINED) & (found["score"] >= least))

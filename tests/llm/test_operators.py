@@ -174,6 +174,15 @@ def test_language_of_held_out_and_mixed_texts(spark, docs, empty):
     assert language.train(empty) is None and docs.select(language.identify(F.col("text"), None)["lang"]).distinct().count() == 1
 
 
+def test_only_texts_with_a_main_language_stay(spark):
+    texts = {"one": ["babo", "bibu", "obab"], "two": ["zeki", "kizz", "ekez"], "three": ["mulu", "lumm", "ulmu"]}
+    rows = [(i, " ".join(RNG.choice(texts[k], 30)), k) for i, k in enumerate(list(texts) * 30)]
+    mixed = " ".join(" ".join(words * 5) for words in texts.values())
+    docs = spark.createDataFrame([*rows, (100, mixed, None), (101, "12 ?!", None), (102, None, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in language.keep_identified(docs, language.train(docs)).collect()} == set(range(90))
+    assert {r["doc_id"] for r in language.keep_identified(docs, None).collect()} == {*range(90), 100}
+
+
 def test_predictions_of_a_context_sum_to_one():
     words = [b"the", b"then", b"that", b"a", ppm.END]
     codes, word = ppm._positions(words)
