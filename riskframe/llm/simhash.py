@@ -118,6 +118,19 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     return cells.mapInPandas(_match, "a long, b long")
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle: int) -> DataFrame:
+    """``(key, text_hash, fp, component, component_id)`` per document; component is a fingerprint that its group shares."""
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("text_hash"), fingerprint(F.col(f"`{text}`"), shingle).alias("fp"))
+    rows = checkpoint(rows)
+    nodes = rows.groupBy("fp").agg(F.min("key").alias("first"))
+    groups = connected_components(fingerprint_links(nodes))
+    joined = nodes.join(groups, nodes["fp"] == groups["node"], "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component"))
+    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = checkpoint(joined.join(smallest, "component").select("fp", "component", "component_id"))
+    return rows.join(named, "fp")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
     """``(key, fp, component_id)`` per document; component_id is the smallest key of its group.
 
@@ -125,22 +138,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     a single document. Rows with a null key take part and never name a component unless
     the whole group has none. An empty table gives no rows.
     """
-    rows = docs.select(F.col(f"`{key}`").alias("key"), fingerprint(F.col(f"`{text}`"), shingle).alias("fp"))
-    rows = checkpoint(rows)
-    nodes = rows.groupBy("fp").agg(F.min("key").alias("first"))
-    groups = connected_components(fingerprint_links(nodes))
-    joined = nodes.join(groups, nodes["fp"] == groups["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
-    smallest = joined.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = checkpoint(joined.join(smallest, "component").select("fp", "component_id"))
-    return rows.join(named, "fp").select(F.col("key").alias(key), "fp", "component_id")
+    return _grouped(docs, key, text, shingle).select(F.col("key").alias(key), "fp", "component_id")
 
 
 def keep_first_of_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest ``doc_id``.
 
-    Rows that repeat that ``doc_id`` are copies too; one of them stays.
+    A document is told by its ``doc_id`` and text together, so different texts under one
+    ``doc_id``, or under none, each stay if their groups differ.
     """
-    kept = near_duplicates(docs, shingle=shingle).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").dropDuplicates(["doc_id"])
+    found = _grouped(docs, "doc_id", "text", shingle)
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "text_hash")).alias("first"))
+    kept = first.select(F.col("first.key").alias("__kept"), F.col("first.text_hash").alias("__kept_hash"))
+    rows = docs.withColumn("__hash", F.xxhash64("text"))
+    rows = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")) & (F.col("__hash") == F.col("__kept_hash")), "left_semi")
+    return rows.dropDuplicates(["doc_id", "__hash"]).drop("__hash")

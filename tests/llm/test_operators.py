@@ -57,6 +57,13 @@ def test_fingerprints_and_groups_match_all_pairs(docs, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    texts = ["river stone light garden", "winter paper cloud metal", "seven quiet lamps burn"]
+    rows = [(i, t) for i in (None, 7) for t in ([f"{t} {i}" for t in texts] + [f"{texts[0]} {i}"])]
+    kept = simhash.keep_first_of_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] for r in kept) == sorted({t for _, t in rows})
+
+
 def test_close_fingerprints_always_link(spark):
     """Random fingerprints and copies with one or two flipped bits, against union by brute force."""
     base = RNG.integers(0, 1 << 63, 40).tolist()
