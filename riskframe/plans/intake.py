@@ -160,10 +160,22 @@ SELECT a.target,
        count(*) AS applications,
        avg(a.credit_amount) AS mean_credit,
        sum(coalesce(b.n, 0)) AS bureau_credits,
-       sum(coalesce(p.n, 0)) AS prior_applications
+       sum(coalesce(m.n, 0)) AS bureau_months,
+       sum(coalesce(p.n, 0)) AS prior_applications,
+       sum(coalesce(s.n, 0)) AS pos_cash_months,
+       sum(coalesce(c.n, 0)) AS card_months,
+       sum(coalesce(r.n, 0)) AS installments,
+       sum(coalesce(i.n, 0)) AS application_intake
 FROM {applications} a
 LEFT JOIN (SELECT app_id, count(*) AS n FROM {bureau_credits} GROUP BY app_id) b ON a.app_id = b.app_id
 LEFT JOIN (SELECT app_id, count(*) AS n FROM {prior_applications} GROUP BY app_id) p ON a.app_id = p.app_id
+LEFT JOIN (SELECT k.app_id, count(*) AS n FROM {bureau_months} h JOIN {bureau_credits} k ON h.bureau_id = k.bureau_id
+           GROUP BY k.app_id) m ON a.app_id = m.app_id
+LEFT JOIN (SELECT app_id, count(*) AS n FROM {pos_cash_months} GROUP BY app_id) s ON a.app_id = s.app_id
+LEFT JOIN (SELECT app_id, count(*) AS n FROM {card_months} GROUP BY app_id) c ON a.app_id = c.app_id
+LEFT JOIN (SELECT app_id, count(*) AS n FROM {installments} GROUP BY app_id) r ON a.app_id = r.app_id
+LEFT JOIN (SELECT trim(app_id) AS app_id, count(*) AS n FROM {application_intake} GROUP BY trim(app_id)) i
+       ON CAST(a.app_id AS STRING) = i.app_id
 GROUP BY a.target
 """
 
@@ -178,8 +190,7 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = DEFAULT_TABLE
     return query_tables(spark, sql, tables.load_many(spark, data_dir))
 
 
-SQL_OVER_TABLES_SQL = DEFAULT_TABLE_SQL.format(applications="applications", bureau_credits="bureau_credits",
-                                               prior_applications="prior_applications")
+SQL_OVER_TABLES_SQL = DEFAULT_TABLE_SQL.replace("{", "").replace("}", "")
 
 
 def load_csv_tables(spark: SparkSession, folders: dict[str, str], out_dir: str | None = None) -> DataFrame:
