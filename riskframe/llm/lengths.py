@@ -15,6 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from riskframe.llm.tokens import WordIds
+from riskframe.sources.storage import checkpoint
 
 
 def token_count(text: Column, tokenizer_file: str) -> Column:
@@ -37,10 +38,10 @@ def length_histogram(lengths: DataFrame, length: str = "length", block: int = 10
     documents no longer than it. For a limit between two rows, the suffix sums of the next
     longer row hold. Null lengths are left out; an empty table gives no rows.
     """
-    counts = lengths.where(F.col(f"`{length}`").isNotNull()).groupBy(F.col(f"`{length}`").alias("length")).agg(
-        F.count("*").alias("documents"))
-    counts = counts.select("*", (F.col("length") * F.col("documents")).alias("tokens"),
-                           F.floor(F.col("length") / block).alias("block"))
+    # The table of counts is used twice below; checkpointed, it is computed once, and so are the lengths.
+    counts = checkpoint(lengths.groupBy(F.col(f"`{length}`").alias("length")).agg(F.count("*").alias("documents")))
+    counts = counts.where("length is not null").select("*", (F.col("length") * F.col("documents")).alias("tokens"),
+                                                       F.floor(F.col("length") / block).alias("block"))
     # Two levels, so that no task sees more than one block of lengths or one row per block.
     blocks = counts.groupBy("block").agg(F.sum("documents").alias("d"), F.sum("tokens").alias("t"))
     longer = W.partitionBy(F.lit(0)).orderBy(F.desc("block")).rowsBetween(W.unboundedPreceding, -1)
