@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import balltree, language, lattice, lengths, mixing, packing, ppm, secret_scan, simhash, toxicity
+from riskframe.llm import (balltree, language, lattice, lengths, licenses, mixing, negatives, packing, ppm, secret_scan, simhash,
+                           toxicity, whitening)
 from riskframe.llm.words import unit_hash
 
 
@@ -87,3 +88,37 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate for a secret in the documents, its probability and the verdict; values are hashed."""
     found = secret_scan.find_secrets(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "nth", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability", "secret")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the first eight whitened principal components, one row per component."""
+    vectors = _table(spark, data_dir, "embeddings").where(lattice.usable("embedding"))
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows, model = whitening.whiten(vectors.select("vec_id", grid.alias("x")))
+    shares = [float(v / model.trace) for v in model.values] if model else [0.0]
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count if model else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, shares)), "place").alias("explained"), F.lit(model.identity_error if model else 0.0).alias("identity_error"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, and where the plainest names stand."""
+    found = licenses.find_licenses(_table(spark, data_dir, "documents"))
+    starts, base, own = F.col("places")["start"], F.col("places")["label"], F.col("findings")["label"]
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.size("places").cast("long").alias("n_base"),
+        F.array_min(starts).cast("long").alias("first_word"), F.array_max(starts).cast("long").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct(base)), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union(base, own)), ",").alias("labels"),
+        F.coalesce(F.array_max(F.col("findings")["confidence"]), F.lit(0.0)).alias("score"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, on a grid of 1/256.
+
+    Every seventh vector first moves on to the next of the ten labels, so that near vectors differ in label.
+    """
+    vectors = _table(spark, data_dir, "embeddings").where(lattice.usable("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("double"))
+    return negatives.hard_negatives(vectors.select("vec_id", label.alias("label"), grid.alias("x")), F.col("vec_id") % 100 == 0)
