@@ -87,26 +87,25 @@ def installments_rollup(inst: DataFrame) -> DataFrame:
         F.max(F.col("days_paid") - F.col("days_due")).alias("inst_days_late_max")))
 
 
-def merge_instalments(inst: DataFrame) -> DataFrame:
-    """One current row per (prev_id, instalment_number): the latest version's records.
-
-    ``version`` is the largest ``instalment_version``; ``app_id`` and ``amt_due`` the
-    largest among that version's records, ``paid_total`` the sum of their payments,
-    ``last_paid_at`` the latest payment time and ``records`` their distinct count.
-    Running it on its own output changes nothing. Records are summed per version, then the
-    row of the latest version is kept: two grouped aggregates that share one shuffle key.
-    """
-    rows = inst.distinct().where(F.col("prev_id").isNotNull() & F.col("instalment_number").isNotNull()
-                                 & F.col("instalment_version").isNotNull())
-    weight = F.col("records") if "records" in inst.columns else F.lit(1)
-    key = ["prev_id", "instalment_number"]
-    versions = rows.groupBy(*key, F.col("instalment_version").alias("version")).agg(
+MERGED_VALUES = ("app_id", "version", "amt_due", "paid_total", "last_paid_at", "records")
+
+
+def instalment_versions(records: DataFrame) -> DataFrame:
+    """Per version of each instalment: largest ``app_id`` and ``amt_due``, sum of payments, latest
+    payment time and number of records. ``records`` holds each record once."""
+    weight = F.col("records") if "records" in records.columns else F.lit(1)
+    known = records.where(F.col("prev_id").isNotNull() & F.col("instalment_number").isNotNull())
+    return known.groupBy("prev_id", "instalment_number", F.col("instalment_version").alias("version")).agg(
         F.max("app_id").alias("app_id"), F.max("amt_due").alias("amt_due"),
         F.coalesce(money_sum("amt_paid"), F.lit(0.0)).alias("paid_total"),
         F.max("paid_at").alias("last_paid_at"), F.sum(weight).cast("bigint").alias("records"))
-    fields = ["version", "app_id", "amt_due", "paid_total", "last_paid_at", "records"]
-    current = versions.groupBy(*key).agg(F.max(F.struct(*fields)).alias("r"))
-    return current.select(*key, *[F.col(f"r.{c}").alias(c) for c in ("app_id", "version", *fields[2:])])
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The row of each instalment's largest version; no version counts as the smallest."""
+    rest = [c for c in MERGED_VALUES if c != "version"]
+    latest = versions.groupBy("prev_id", "instalment_number").agg(F.max(F.struct("version", *rest)).alias("r"))
+    return latest.select("prev_id", "instalment_number", *[F.col(f"r.{c}").alias(c) for c in MERGED_VALUES])
 
 
 def merged_as_records(merged: DataFrame) -> DataFrame:

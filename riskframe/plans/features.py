@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.operators import features, rollups
 from riskframe.operators.joins import hot_keys, salted_join
@@ -180,140 +179,6 @@ LEFT JOIN ({ROLLUP_INSTALLMENTS_SQL}) USING (app_id)
 
 BUILD_FINAL_FEATURE_TABLE_SQL = _final_sql()
 
-MERGE_KEY = ("prev_id", "instalment_number")
-COMMIT_MARKER = storage.COMMIT_MARKER
-
-
-# Buckets of the merged-instalment table: size them so one bucket of one run holds a few
-# hundred MB (more buckets for larger tables); a run reads only the buckets it touches.
-MERGE_BUCKETS = 16
-MERGED_SCHEMA = T.StructType([
-    T.StructField("prev_id", T.LongType()), T.StructField("instalment_number", T.IntegerType()),
-    T.StructField("app_id", T.LongType()), T.StructField("version", T.DoubleType()),
-    T.StructField("amt_due", T.DoubleType()), T.StructField("paid_total", T.DoubleType()),
-    T.StructField("last_paid_at", T.TimestampNTZType()), T.StructField("records", T.LongType()),
-    T.StructField("__bucket", T.IntegerType()),
-])
-
-
-SNAPSHOT_SUFFIX = "-snapshot"
-
-
-def _bucket(buckets: int = MERGE_BUCKETS, col: str = "prev_id") -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _table_buckets(spark: SparkSession, runs: list[str], wanted: int) -> int:
-    """The bucket count the table was started with; ``wanted`` only counts for a new table."""
-    return spark.read.parquet(f"{runs[0]}/layout").first()["buckets"] if runs else wanted
-
-
-def _committed_runs(spark: SparkSession, table: str) -> list[str]:
-    """Committed runs from the newest snapshot on (a snapshot holds everything before it)."""
-    runs = [f"{table}/{name}" for name in storage.list_dirs(spark, table)
-            if name.startswith("run=") and storage.path_exists(spark, f"{table}/{name}/{COMMIT_MARKER}")]
-    snapshots = [i for i, r in enumerate(runs) if r.endswith(SNAPSHOT_SUFFIX)]
-    return runs[snapshots[-1]:] if snapshots else runs
-
-
-def _read_runs(spark: SparkSession, runs: list[str], part: str, schema) -> DataFrame:
-    """One part of every committed run, each read under its own base path (a run that
-    added nothing holds an empty folder)."""
-    out = spark.createDataFrame([], schema)
-    for run in runs:
-        out = out.unionByName(spark.read.schema(schema).option("basePath", f"{run}/{part}").parquet(f"{run}/{part}"))
-    return out
-
-
-def upsert_merged_instalments(spark: SparkSession, records: DataFrame, table: str,
-                              buckets: int = MERGE_BUCKETS, compact_every: int = 20) -> str:
-    """Merge new repayment records into the merged-instalment table at ``table``.
-
-    The table is append-only: each run commits ``run=<version>/records`` (the distinct
-    records it saw for the first time) and ``run=<version>/merged`` (the re-merged rows
-    of the instalments those records touch), both bucketed by ``prev_id`` so a run only
-    reads the buckets it touches. ``read_merged_instalments`` takes the newest merged row
-    per instalment. A rerun with records already merged adds nothing new, so the table
-    it reads back is unchanged; records arriving later re-merge only their instalments.
-    ``buckets`` is fixed by the table's first run. Every ``compact_every`` runs are folded
-    into one.
-    """
-    runs = _committed_runs(spark, table)
-    buckets = _table_buckets(spark, runs, buckets)
-    incoming = records.distinct().withColumn("__bucket", _bucket(buckets))
-    cols = list(records.columns)
-    if runs:
-        touched_buckets = [r["__bucket"] for r in incoming.select("__bucket").distinct().collect()]
-        record_schema = T.StructType(records.schema.fields + [T.StructField("__bucket", T.IntegerType())])
-        seen = _read_runs(spark, runs, "records", record_schema).where(F.col("__bucket").isin(*touched_buckets))
-        # Set difference is null-safe on every column: records seen before are not added again.
-        fresh = incoming.select(*cols, "__bucket").subtract(seen.select(*cols, "__bucket"))
-        fresh = fresh.persist()
-        touched = fresh.select(*MERGE_KEY).distinct()
-        group = seen.select(*cols, "__bucket").unionByName(fresh).join(touched, list(MERGE_KEY), "left_semi")
-    else:
-        fresh = incoming.persist()
-        group = fresh
-    merged = rollups.merge_instalments(group.drop("__bucket")).withColumn("__bucket", _bucket(buckets))
-    path = f"{table}/run={storage.new_version()}"
-    # Rows sorted by bucket within each task: one open file per task at a time.
-    fresh.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
-    merged.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
-    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}/layout")
-    storage.commit(spark, path)
-    fresh.unpersist()
-    if len(runs) + 1 >= compact_every:
-        return compact_merged_instalments(spark, table)
-    return path
-
-
-def read_merged_instalments(spark: SparkSession, table: str) -> DataFrame:
-    """The current merged table: per instalment, the row of the newest run that merged it."""
-    parts = None
-    for run in _committed_runs(spark, table):
-        part = _read_runs(spark, [run], "merged", MERGED_SCHEMA).withColumn("__run", F.lit(run.rsplit("=", 1)[1]))
-        parts = part if parts is None else parts.unionByName(part)
-    value_cols = ["app_id", "version", "amt_due", "paid_total", "last_paid_at", "records"]
-    latest = parts.groupBy(*MERGE_KEY).agg(F.max(F.struct("__run", *value_cols)).alias("r"))
-    return latest.select(*MERGE_KEY, *[F.col(f"r.{c}").alias(c) for c in value_cols])
-
-
-def compact_merged_instalments(spark: SparkSession, table: str) -> str:
-    """Fold every run into one snapshot run holding all distinct records and the current
-    merged rows; later reads and upserts start from it. Earlier runs stay in place."""
-    from riskframe.sources.tables import TABLE_SCHEMAS
-
-    runs = _committed_runs(spark, table)
-    buckets = _table_buckets(spark, runs, MERGE_BUCKETS)
-    record_schema = T.StructType(spark.createDataFrame([], TABLE_SCHEMAS["installments"]).schema.fields
-                                 + [T.StructField("__bucket", T.IntegerType())])
-    records = _read_runs(spark, runs, "records", record_schema)
-    merged = read_merged_instalments(spark, table).withColumn("__bucket", _bucket(buckets))
-    path = f"{table}/run={storage.new_version()}{SNAPSHOT_SUFFIX}"
-    records.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/records")
-    merged.sortWithinPartitions("__bucket").write.partitionBy("__bucket").mode("errorifexists").parquet(f"{path}/merged")
-    spark.range(1).select(F.lit(buckets).alias("buckets")).write.parquet(f"{path}/layout")
-    storage.commit(spark, path)
-    return path
-
-
-def installment_schedule_merge(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """One current row per instalment: latest version, summed payments, via the upsert."""
-    out = table or storage.fresh_dir(spark, "merged_instalments")
-    upsert_merged_instalments(spark, load(spark, data_dir, "installments"), out)
-    return read_merged_instalments(spark, out)
-
-
-INSTALLMENT_SCHEDULE_MERGE_SQL = """
-WITH r AS (SELECT DISTINCT * FROM installments WHERE prev_id IS NOT NULL AND instalment_number IS NOT NULL),
-v AS (SELECT prev_id, instalment_number, max(instalment_version) AS version FROM r GROUP BY ALL)
-SELECT r.prev_id, r.instalment_number, max(r.app_id) AS app_id, v.version, max(r.amt_due) AS amt_due,
-       coalesce(sum(r.amt_paid), 0.0) AS paid_total, max(r.paid_at) AS last_paid_at, count(*) AS records
-FROM r JOIN v ON r.prev_id = v.prev_id AND r.instalment_number = v.instalment_number
-             AND r.instalment_version = v.version
-GROUP BY r.prev_id, r.instalment_number, v.version
-"""
-
 
 def _final_numeric(table: DataFrame) -> list[str]:
     from riskframe.functions.columns import numeric_columns

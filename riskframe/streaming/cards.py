@@ -6,53 +6,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.sources import storage
-from riskframe.streaming.common import BatchLog, run_to_end, table_stream
+from riskframe.streaming.common import append_table, current_table, table_stream
 
 DPD_LIMIT = 30
-ALERT_SCHEMA = "prev_id bigint, app_id bigint, months_balance int, dpd int"
 
 
-def earliest_delinquency(months: DataFrame, limit: int = DPD_LIMIT) -> DataFrame:
-    """Per card, its earliest month with more than ``limit`` days past due, with that
-    month's largest dpd and app_id. Both steps are grouped aggregates on the card."""
-    late = months.where((F.col("dpd") > limit) & F.col("prev_id").isNotNull())
-    first = late.groupBy("prev_id").agg(F.min("months_balance").alias("months_balance"))
-    return (late.join(first, ["prev_id", "months_balance"])
-            .groupBy("prev_id", "months_balance").agg(F.max("app_id").alias("app_id"), F.max("dpd").alias("dpd"))
-            .select("prev_id", "app_id", "months_balance", "dpd"))
+def _late_months(source: DataFrame, limit: int) -> DataFrame:
+    return source.where((F.col("dpd") > limit) & F.col("prev_id").isNotNull()).select("prev_id", "app_id", "months_balance", "dpd")
 
 
-def alerts_job(spark: SparkSession, source: DataFrame, out_dir: str, limit: int = DPD_LIMIT, compact_every: int = 50) -> BatchLog:
-    """Append one alert per card, the first time a month over the limit appears.
+def alert_feed(source: DataFrame, out_dir: str, limit: int = DPD_LIMIT) -> DataFrame:
+    """One alert per card, appended when its first month over the limit arrives and never again."""
+    return append_table(_late_months(source, limit).dropDuplicates(["prev_id"]), out_dir)
 
-    A batch's candidates are anti-joined with the cards already alerted, so repeated
-    rows and later months of an alerted card raise nothing. Each batch's earliest months are
-    logged beside the alerts, so an earlier month that arrives later still counts.
-    """
-    log = BatchLog(spark, f"{out_dir}/alerts")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        candidates = earliest_delinquency(batch, limit)
-        known = log.read("new", ALERT_SCHEMA).select("prev_id")
-        log.write(batch_id, {"new": candidates.join(known, "prev_id", "left_anti"), "earliest": candidates})
 
-    run_to_end(source, f"{out_dir}/_checkpoint", handler=handle)
-    log.compact({"new": (ALERT_SCHEMA, lambda df: df),
-                 "earliest": (ALERT_SCHEMA, lambda df: earliest_delinquency(df, limit))}, every=compact_every)
-    return log
+def alerts(source: DataFrame, out_dir: str, limit: int = DPD_LIMIT) -> DataFrame:
+    """Per alerted card, the earliest month over the limit that has arrived, with its largest dpd and app_id.
 
-
-def alerts(log: BatchLog, limit: int = DPD_LIMIT) -> DataFrame:
-    """One row per alerted card, with the earliest month over the limit that has arrived so far."""
-    return earliest_delinquency(log.read("earliest", ALERT_SCHEMA), limit)
+    Unlike the feed, this follows when an earlier month arrives later.
+    """
+    # The earliest month leads both structs, so each maximum is taken within it.
+    first = -F.col("months_balance")
+    groups = _late_months(source, limit).groupBy("prev_id").agg(
+        F.max(F.struct(first.alias("m"), "app_id")).alias("a"), F.max(F.struct(first.alias("m"), "dpd")).alias("d"))
+    return current_table(groups, out_dir, lambda df: df.select(
+        "prev_id", "a.app_id", (-F.col("d.m")).alias("months_balance"), "d.dpd"))
 
 
 def stream_card_delinquency_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alert table after all card months have arrived."""
     out = out_dir or storage.fresh_dir(spark, "card_alerts")
-    return alerts(alerts_job(spark, table_stream(spark, data_dir, "card_months"), out))
+    source = table_stream(spark, data_dir, "card_months")
+    alert_feed(source, f"{out}/feed")
+    return alerts(source, f"{out}/current")
 
 
 STREAM_CARD_DELINQUENCY_ALERTS_SQL = """

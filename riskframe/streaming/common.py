@@ -1,27 +1,25 @@
-"""Shared pieces of the streaming jobs: file sources, an idempotent batch log, runners.
-
-Each streaming job reads a folder of files with Structured Streaming and hands every micro-batch to a ``foreachBatch`` function. That function appends the
-batch's contribution (counts, sums, new keys) to a ``BatchLog``: one folder per batch
-id, committed by a marker written last. A batch replayed after a failure finds its id
-already committed and is skipped, so the source checkpoint plus the log give
-exactly-once results. Results are merged when read: the per-batch contributions are
-algebraic, so the merge is a partially aggregated ``groupBy``.
+"""Shared pieces of the streaming jobs: file sources and the two kinds of result table.
+
+``append_table`` adds rows once and for good, through Spark's own file sink.
+``current_table`` keeps the result of a stateful aggregation; after each micro-batch the whole
+result becomes a new version of the table, and readers take the newest.
+
+Which records were seen, and all running totals, are in Spark's state store, on the executors'
+disks and in the checkpoint. A stopped job resumes from there without lost or doubled rows.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from riskframe.sources import storage
 from riskframe.sources.tables import TABLE_SCHEMAS
 
-ARRIVAL_DAY = "arrival_day"
-RECORDS = "records"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
@@ -46,109 +44,37 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
                        max_files_per_trigger=max_files_per_trigger)
 
 
-def new_records(log: BatchLog, batch: DataFrame, arrival: str) -> DataFrame:
-    """The records of a batch that no committed batch holds, each once, with their arrival day.
+def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything that has arrived, then stop.
 
-    A re-sent copy equals its original in every column, so it shares its arrival day and
-    only the logged records of the batch's days are compared (null-safe, on all columns).
-    No record is dropped for being late, however late it is. The caller writes the result
-    to the log's ``RECORDS`` part together with what it derives from it.
+    State that grows with the data belongs in RocksDB, not on the heap; the session's own
+    setting is put back once the query has taken it over.
     """
-    daily = batch.withColumn(ARRIVAL_DAY, F.to_date(arrival))
-    days = [r[0] for r in daily.select(ARRIVAL_DAY).distinct().collect()]
-    seen = log.read(RECORDS, daily.schema)
-    seen = seen.where(F.col(ARRIVAL_DAY).isin(*[d for d in days if d]) | F.col(ARRIVAL_DAY).isNull())
-    return daily.subtract(seen)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
 
-class BatchLog:
-    """Append-only, idempotent log of per-batch outputs under ``path``.
+def append_table(rows: DataFrame, out_dir: str) -> DataFrame:
+    """Append the stream's new rows to the table in ``out_dir`` and return all of it."""
+    spark = rows.sparkSession
+    _run(spark, rows.writeStream.outputMode("append").format("parquet").option("path", f"{out_dir}/table"), f"{out_dir}/_checkpoint")
+    return spark.read.schema(rows.schema).parquet(f"{out_dir}/table")
 
-    Layout: ``<path>/batch=<id>/attempt=<uuid>/<part>/`` plus ``_commit`` when complete,
-    and ``<path>/snapshot/v=<version>-upto=<id>/<part>/`` for compacted batches.
-    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _snapshot(self) -> tuple[str | None, int]:
-        """The newest committed snapshot and the last batch id it holds (-1 if none)."""
-        snap = storage.latest_version(self.spark, f"{self.path}/snapshot", marker=storage.COMMIT_MARKER)
-        if snap is None:
-            return None, -1
-        return snap, int(snap.rsplit("upto=", 1)[1])
-
-    def _committed_attempts(self, after: int = -1) -> list[tuple[int, str]]:
-        out = []
-        for batch in storage.list_dirs(self.spark, self.path):
-            if not batch.startswith("batch="):
-                continue
-            batch_id = int(batch.split("=", 1)[1])
-            if batch_id <= after:
-                continue
-            for attempt in storage.list_dirs(self.spark, f"{self.path}/{batch}"):
-                if storage.path_exists(self.spark, f"{self.path}/{batch}/{attempt}/{storage.COMMIT_MARKER}"):
-                    out.append((batch_id, f"{self.path}/{batch}/{attempt}"))
-                    break
-        return out
-
-    def committed(self, batch_id: int) -> bool:
-        if batch_id <= self._snapshot()[1]:
-            return True
-        batch = f"{self.path}/batch={batch_id:012d}"
-        return any(storage.path_exists(self.spark, f"{batch}/{a}/{storage.COMMIT_MARKER}")
-                   for a in storage.list_dirs(self.spark, batch))
-
-    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
-        if self.committed(batch_id):
-            return
-        attempt = f"{self.path}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
-        for name, df in parts.items():
-            df.write.mode("errorifexists").parquet(f"{attempt}/{name}")
-        storage.commit(self.spark, attempt)
-
-    def read(self, part: str, schema: T.StructType | str) -> DataFrame:
-        snap, upto = self._snapshot()
-        paths = ([f"{snap}/{part}"] if snap else []) + [f"{a}/{part}" for _, a in self._committed_attempts(upto)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def compact(self, merges: dict[str, tuple], every: int = 50) -> bool:
-        """Fold the batches since the last snapshot into a new snapshot.
-
-        ``merges`` maps a part to ``(schema, merge)`` where ``merge`` turns the rows read
-        so far into equivalent, fewer rows (the same algebraic merge the readers apply).
-        Runs only when at least ``every`` batches have accumulated; the snapshot becomes
-        visible when its commit marker is written, so readers always see one consistent
-        view. Batch folders are left in place.
-        """
-        snap, upto = self._snapshot()
-        pending = self._committed_attempts(upto)
-        if len(pending) < every:
-            return False
-        last = max(b for b, _ in pending)
-        target = f"{self.path}/snapshot/v={storage.new_version()}-upto={last:012d}"
-        for part, (schema, merge) in merges.items():
-            paths = ([f"{snap}/{part}"] if snap else []) + [f"{a}/{part}" for b, a in pending if b <= last]
-            merge(self.spark.read.schema(schema).parquet(*paths)).write.mode("errorifexists").parquet(f"{target}/{part}")
-        storage.commit(self.spark, target)
-        return True
-
-
-def run_to_end(stream: DataFrame, checkpoint: str, handler=None, sink_path: str | None = None,
-               output_mode: str = "append") -> StreamingQuery:
-    """Process everything available now, then stop; resumable from ``checkpoint``.
-
-    With ``handler`` each micro-batch goes to ``foreachBatch``; with ``sink_path`` rows
-    are appended to a Parquet file sink (exactly-once through its own commit log).
+def current_table(totals: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Bring the table in ``out_dir`` up to date with a streaming aggregation and return it.
+
+    ``finish`` turns the aggregation's groups into the table's rows.
     """
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode)
-    if handler is not None:
-        writer = writer.foreachBatch(handler)
-    else:
-        writer = writer.format("parquet").option("path", sink_path)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+    spark, table = totals.sparkSession, f"{out_dir}/table"
+    writer = totals.writeStream.outputMode("complete").foreachBatch(lambda groups, _: storage.write_version(finish(groups), table))
+    _run(spark, writer, f"{out_dir}/_checkpoint")
+    schema = finish(totals).schema
+    if storage.latest_version(spark, table) is None:  # nothing has arrived yet
+        return spark.createDataFrame([], schema)
+    return storage.read_latest(spark, table, schema=schema)

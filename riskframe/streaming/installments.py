@@ -1,101 +1,52 @@
 """Streaming jobs over the repayment records (installments), in arrival order.
 
-Records arrive in ``recorded_at`` order; about 1 % are re-sent copies and some arrive
-months after the payment they describe. Every job logs each distinct record once
-(``new_records``) and adds what its micro-batch contributes to the result. Late records are never dropped:
-they update the day (or client) they belong to when their batch is merged.
+About 1 % of the records are re-sent copies and some arrive months after the payment they
+describe. Every job drops the copies against all records seen so far, without a time limit,
+so no record is lost for being late: it updates the day, client or instalment it belongs to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskframe.functions.columns import money_sum
+from riskframe.operators import rollups
 from riskframe.sources import storage
-from riskframe.sources.tables import TABLE_SCHEMAS
-from riskframe.streaming.common import ARRIVAL_DAY, RECORDS, BatchLog, new_records, run_to_end, table_stream
+from riskframe.streaming.common import append_table, current_table, table_stream
 
-ARRIVAL = "recorded_at"
-RECORD_SCHEMA = TABLE_SCHEMAS["installments"]
 WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
 DAY_MICROS = 24 * 3600 * 1_000_000
 
 
-def _delay_micros(start: str, end: str) -> F.Column:
-    """Microseconds from ``start`` to ``end`` (wall-clock times, no time zone involved)."""
-    return F.timestamp_diff("MICROSECOND", F.col(start), F.col(end))
+def _output(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    return out_dir or storage.fresh_dir(spark, name)
 
 
-def _log_new_records(spark: SparkSession, source: DataFrame, out_dir: str, derive, merges: dict, compact_every: int) -> BatchLog:
-    """Log the new records of each batch with the parts that ``derive(log, records)`` makes of them."""
-    log = BatchLog(spark, f"{out_dir}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        if log.committed(batch_id):
-            return
-        records = new_records(log, batch, ARRIVAL).persist()
-        log.write(batch_id, {RECORDS: records.sortWithinPartitions(ARRIVAL_DAY), **derive(log, records)})
-        records.unpersist()
-
-    run_to_end(source, f"{out_dir}/_checkpoint", handler=handle)
-    logged = T.StructType([*source.schema.fields, T.StructField(ARRIVAL_DAY, T.DateType())])
-    log.compact({RECORDS: (logged, lambda df: df), **merges}, every=compact_every)
-    return log
-
-
-def dedup_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
-    """Append each distinct record once to the log's records."""
-    return _log_new_records(spark, source, out_dir, lambda log, records: {}, {}, compact_every)
+def distinct_records(source: DataFrame, out_dir: str) -> DataFrame:
+    """The table of distinct records, each appended when it first arrives."""
+    return append_table(source.dropDuplicates(), out_dir)
 
 
 def stream_installment_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The deduplicated record table after the whole feed has arrived."""
-    out = out_dir or storage.fresh_dir(spark, "installments_dedup")
-    return dedup_job(spark, table_stream(spark, data_dir, "installments"), out).read(RECORDS, RECORD_SCHEMA)
+    return distinct_records(table_stream(spark, data_dir, "installments"), _output(spark, out_dir, "installments_dedup"))
 
 
 STREAM_INSTALLMENT_DEDUP_SQL = "SELECT DISTINCT * FROM installments"
 
-DAILY_INCREMENTS = "day date, records bigint, paid_sum double"
-DAY_PAIRS = "day date, app_id bigint"
-
-
-def daily_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
-    """Running daily totals by payment day; each batch adds its counts and new (day, client) pairs."""
-    def derive(log: BatchLog, records: DataFrame) -> dict[str, DataFrame]:
-        paid = records.where(F.col("paid_at").isNotNull()).withColumn("day", F.to_date("paid_at"))
-        increments = paid.groupBy("day").agg(F.count("*").alias("records"), money_sum("amt_paid").alias("paid_sum"))
-        pairs = paid.where(F.col("app_id").isNotNull()).select("day", "app_id").distinct()
-        days = [r["day"] for r in increments.select("day").collect()]
-        seen = log.read("pairs", DAY_PAIRS)
-        if days:
-            seen = seen.where(F.col("day").isin(*days))
-        fresh = pairs.join(seen, ["day", "app_id"], "left_anti")
-        return {"increments": increments, "pairs": fresh.sortWithinPartitions("day")}
-
-    merges = {"increments": (DAILY_INCREMENTS, _merge_daily), "pairs": (DAY_PAIRS, lambda df: df.distinct())}
-    return _log_new_records(spark, source, out_dir, derive, merges, compact_every)
 
-
-def _merge_daily(df: DataFrame) -> DataFrame:
-    return df.groupBy("day").agg(F.sum("records").alias("records"), money_sum("paid_sum").alias("paid_sum"))
-
-
-def daily_totals(log: BatchLog) -> DataFrame:
-    inc = log.read("increments", DAILY_INCREMENTS).groupBy("day").agg(
-        F.sum("records").alias("records"), money_sum("paid_sum").alias("paid_sum"))
-    apps = log.read("pairs", DAY_PAIRS).groupBy("day").agg(F.count("app_id").alias("apps"))
-    return inc.join(apps, "day", "left").select(
-        "day", F.col("records").cast("bigint").alias("records"),
-        F.coalesce(F.col("apps"), F.lit(0)).cast("bigint").alias("apps"), "paid_sum")
+def daily_totals(source: DataFrame, out_dir: str) -> DataFrame:
+    """Running totals by payment day. Totals are kept per day and client, which also counts the clients."""
+    paid = source.where(F.col("paid_at").isNotNull()).dropDuplicates()
+    totals = paid.groupBy(F.to_date("paid_at").alias("day"), "app_id").agg(F.count("*").alias("records"), money_sum("amt_paid").alias("paid_sum"))
+    return current_table(totals, out_dir, lambda groups: groups.groupBy("day").agg(
+        F.sum("records").alias("records"), F.count("app_id").alias("apps"), money_sum("paid_sum").alias("paid_sum")))
 
 
 def stream_daily_repayments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily repayment totals by payment day after the whole feed has arrived."""
-    out = out_dir or storage.fresh_dir(spark, "daily_repayments")
-    return daily_totals(daily_job(spark, table_stream(spark, data_dir, "installments"), out))
+    return daily_totals(table_stream(spark, data_dir, "installments"), _output(spark, out_dir, "daily_repayments"))
 
 
 STREAM_DAILY_REPAYMENTS_SQL = """
@@ -103,30 +54,19 @@ SELECT CAST(paid_at AS DATE) AS day, count(*) AS records, count(DISTINCT app_id)
 FROM (SELECT DISTINCT * FROM installments) WHERE paid_at IS NOT NULL GROUP BY 1
 """
 
-LATE_INCREMENTS = "day date, late_arrivals bigint, max_delay_days double"
 
-
-def late_arrivals_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
+def late_arrivals(source: DataFrame, out_dir: str) -> DataFrame:
     """Per arrival day, records that arrive more than a week after their payment."""
-    def derive(log: BatchLog, records: DataFrame) -> dict[str, DataFrame]:
-        delay = _delay_micros("paid_at", "recorded_at")
-        late = records.where(F.col("paid_at").isNotNull() & (delay > F.lit(WEEK_MICROS)))
-        return {"increments": late.groupBy(F.to_date("recorded_at").alias("day")).agg(
-            F.count("*").alias("late_arrivals"), F.max(delay / F.lit(float(DAY_MICROS))).alias("max_delay_days"))}
-
-    return _log_new_records(spark, source, out_dir, derive, {"increments": (LATE_INCREMENTS, _merge_late)}, compact_every)
-
-
-def _merge_late(df: DataFrame) -> DataFrame:
-    return df.groupBy("day").agg(F.sum("late_arrivals").cast("bigint").alias("late_arrivals"),
-                                 F.max("max_delay_days").alias("max_delay_days"))
+    # Wall-clock times, no time zone involved.
+    delay = F.timestamp_diff("MICROSECOND", F.col("paid_at"), F.col("recorded_at"))
+    late = source.where(delay > F.lit(WEEK_MICROS)).dropDuplicates()
+    return current_table(late.groupBy(F.to_date("recorded_at").alias("day")).agg(
+        F.count("*").alias("late_arrivals"), F.max(delay / F.lit(float(DAY_MICROS))).alias("max_delay_days")), out_dir)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Late arrivals per day of arrival, with the longest delay in days."""
-    out = out_dir or storage.fresh_dir(spark, "late_arrivals")
-    log = late_arrivals_job(spark, table_stream(spark, data_dir, "installments"), out)
-    return _merge_late(log.read("increments", LATE_INCREMENTS))
+    return late_arrivals(table_stream(spark, data_dir, "installments"), _output(spark, out_dir, "late_arrivals"))
 
 
 STREAM_LATE_ARRIVALS_SQL = """
@@ -137,41 +77,47 @@ WHERE paid_at IS NOT NULL AND epoch_us(recorded_at) - epoch_us(paid_at) > 604800
 GROUP BY 1
 """
 
-CLIENT_INCREMENTS = "app_id bigint, records bigint, late_records bigint, paid_sum double, last_recorded_at timestamp_ntz"
 
+def client_state(source: DataFrame, out_dir: str) -> DataFrame:
+    """Counts and sums of each client's records."""
+    known = source.where(F.col("app_id").isNotNull()).dropDuplicates()
+    return current_table(known.groupBy("app_id").agg(
+        F.count("*").alias("records"), F.count_if(F.col("days_paid") > F.col("days_due")).alias("late_records"),
+        F.coalesce(money_sum("amt_paid"), F.lit(0.0)).alias("paid_sum"), F.max("recorded_at").alias("last_recorded_at")), out_dir)
 
-def client_state_job(spark: SparkSession, source: DataFrame, out_dir: str, compact_every: int = 50) -> BatchLog:
-    """Per-client counts and sums, added batch by batch."""
-    def derive(log: BatchLog, records: DataFrame) -> dict[str, DataFrame]:
-        return {"increments": records.where(F.col("app_id").isNotNull()).groupBy("app_id").agg(
-            F.count("*").alias("records"), F.count_if(F.col("days_paid") > F.col("days_due")).alias("late_records"),
-            money_sum("amt_paid").alias("paid_sum"), F.max("recorded_at").alias("last_recorded_at"))}
 
-    return _log_new_records(spark, source, out_dir, derive, {"increments": (CLIENT_INCREMENTS, _merge_clients)}, compact_every)
+def stream_client_repayment_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-client repayment state after the whole feed has arrived."""
+    return client_state(table_stream(spark, data_dir, "installments"), _output(spark, out_dir, "client_state"))
 
 
-def _merge_clients(df: DataFrame) -> DataFrame:
-    return df.groupBy("app_id").agg(
-        F.sum("records").cast("bigint").alias("records"), F.sum("late_records").cast("bigint").alias("late_records"),
-        money_sum("paid_sum").alias("paid_sum"), F.max("last_recorded_at").alias("last_recorded_at"))
+STREAM_CLIENT_REPAYMENT_STATE_SQL = """
+SELECT app_id, count(*) AS records, count_if(days_paid > days_due) AS late_records,
+       coalesce(sum(amt_paid), 0.0) AS paid_sum, max(recorded_at) AS last_recorded_at
+FROM (SELECT DISTINCT * FROM installments) WHERE app_id IS NOT NULL GROUP BY app_id
+"""
 
 
-def client_state(log: BatchLog) -> DataFrame:
-    return log.read("increments", CLIENT_INCREMENTS).groupBy("app_id").agg(
-        F.sum("records").cast("bigint").alias("records"), F.sum("late_records").cast("bigint").alias("late_records"),
-        F.coalesce(money_sum("paid_sum"), F.lit(0.0)).alias("paid_sum"), F.max("last_recorded_at").alias("last_recorded_at"))
+def merged_instalments(source: DataFrame, out_dir: str) -> DataFrame:
+    """One current row per instalment: its latest version, with that version's payments added up.
 
+    Totals are kept per version, so records may arrive in any order; runs without new
+    records change nothing.
+    """
+    return current_table(rollups.instalment_versions(source.dropDuplicates()), out_dir, rollups.latest_versions)
 
-def stream_client_repayment_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Per-client repayment state; the merged state is written as a new table version."""
-    out = out_dir or storage.fresh_dir(spark, "client_state")
-    log = client_state_job(spark, table_stream(spark, data_dir, "installments"), out)
-    path = storage.write_version(client_state(log), f"{out}/state")
-    return spark.read.parquet(path)
 
+def installment_schedule_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The merged instalment table after all records have arrived."""
+    return merged_instalments(table_stream(spark, data_dir, "installments"), _output(spark, out_dir, "merged_instalments"))
 
-STREAM_CLIENT_REPAYMENT_STATE_SQL = """
-SELECT app_id, count(*) AS records, count_if(days_paid > days_due) AS late_records,
-       coalesce(sum(amt_paid), 0.0) AS paid_sum, max(recorded_at) AS last_recorded_at
-FROM (SELECT DISTINCT * FROM installments) WHERE app_id IS NOT NULL GROUP BY app_id
+
+INSTALLMENT_SCHEDULE_MERGE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM installments WHERE prev_id IS NOT NULL AND instalment_number IS NOT NULL),
+v AS (SELECT prev_id, instalment_number, max(instalment_version) AS version FROM r GROUP BY ALL)
+SELECT r.prev_id, r.instalment_number, max(r.app_id) AS app_id, v.version, max(r.amt_due) AS amt_due,
+       coalesce(sum(r.amt_paid), 0.0) AS paid_total, max(r.paid_at) AS last_paid_at, count(*) AS records
+FROM r JOIN v ON r.prev_id = v.prev_id AND r.instalment_number = v.instalment_number
+             AND r.instalment_version IS NOT DISTINCT FROM v.version
+GROUP BY r.prev_id, r.instalment_number, v.version
 """

@@ -3,38 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from riskframe.sources import intake, storage
-from riskframe.streaming.common import BatchLog, run_to_end, table_stream
+from riskframe.streaming.common import append_table, current_table, table_stream
 
-QUARANTINE_SCHEMA = T.StructType([*intake.INTAKE_SCHEMA.fields, T.StructField("reason", T.StringType())])
 
+def quarantined(source: DataFrame, out_dir: str) -> DataFrame:
+    """Invalid rows with a reason, appended as they arrive."""
+    return append_table(intake.validate(source)[1], out_dir)
 
-def validation_job(spark: SparkSession, source: DataFrame, out_dir: str) -> BatchLog:
-    """Quarantine invalid rows as they arrive and log the typed valid rows of each batch.
 
-    The typed table is the latest row per ``app_id`` over everything logged, which does
-    not depend on arrival order or batch sizes.
-    """
-    log = BatchLog(spark, f"{out_dir}/log")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        valid, quarantine = intake.validate(batch)
-        log.write(batch_id, {"typed": intake.latest_per_application(intake.type_intake(valid)),
-                             "quarantine": quarantine})
-
-    run_to_end(source, f"{out_dir}/_checkpoint", handler=handle)
-    return log
-
-
-def typed_table(log: BatchLog) -> DataFrame:
-    return intake.latest_per_application(log.read("typed", intake.TYPED_SCHEMA))
+def typed_applications(source: DataFrame, out_dir: str) -> DataFrame:
+    """The latest valid row per ``app_id``, typed; it depends neither on arrival order nor on batch sizes."""
+    return current_table(intake.latest_per_application(intake.type_intake(intake.validate(source)[0])), out_dir)
 
 
 def stream_intake_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The typed intake table after the whole feed has arrived, upserted by app_id."""
+    """The typed intake table after the whole feed has arrived."""
     out = out_dir or storage.fresh_dir(spark, "intake_stream")
-    log = validation_job(spark, table_stream(spark, data_dir, "application_intake"), out)
-    path = storage.write_version(typed_table(log), f"{out}/typed")
-    return spark.read.parquet(path)
+    source = table_stream(spark, data_dir, "application_intake")
+    quarantined(source, f"{out}/quarantine")
+    return typed_applications(source, f"{out}/typed")

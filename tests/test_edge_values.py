@@ -1,17 +1,11 @@
 """Values that ordinary tables rarely hold: infinities, null groups, padded and empty texts."""
 
-import datetime as dt
-
 import numpy as np
 from pyspark.sql import functions as F
 
 from riskframe.operators import evaluation, missing
 from riskframe.operators.quantiles import exact_quantiles
-from riskframe.plans import features
-from riskframe.sources import intake
 from riskframe.sources.csv import read_csv, write_csv
-from riskframe.sources.tables import TABLE_SCHEMAS
-from riskframe.streaming import intake_stream
 
 
 def test_quantiles_end_on_infinities(spark):
@@ -39,22 +33,3 @@ def test_clean_nulls_uses_its_threshold(spark):
     df = spark.createDataFrame([(y, v) for y in (0, 1) for v in (None, 1.0, 2.0)], "y int, v double")
     assert "v" in missing.clean_nulls(df, "y", threshold=50)[1].columns
     assert "v" not in missing.clean_nulls(df, "y", threshold=10)[1].columns
-
-
-def test_quarantine_schema_leaves_the_intake_schema_alone():
-    assert "reason" not in intake.INTAKE_SCHEMA.names and "reason" in intake_stream.QUARANTINE_SCHEMA.names
-
-
-def test_late_payment_counts_after_the_bucket_count_changes(spark, tmp_path):
-    def record(paid, hour):
-        at = dt.datetime(2024, 5, 1, hour)
-        values = {"prev_id": 7, "app_id": 1, "instalment_version": 1.0, "instalment_number": 1, "days_due": -9.0, "days_paid": -9.0,
-                  "amt_due": 30.0, "amt_paid": paid, "paid_at": at, "recorded_at": at}
-        return tuple(values[f.name] for f in schema.fields)
-
-    schema = spark.createDataFrame([], TABLE_SCHEMAS["installments"]).schema
-    table = str(tmp_path / "merged")
-    for buckets, paid in ((16, 10.0), (7, 5.0), (3, 2.5)):
-        features.upsert_merged_instalments(spark, spark.createDataFrame([record(paid, int(paid))], schema), table, buckets, compact_every=2)
-        assert features.read_merged_instalments(spark, table).count() == 1
-    assert features.read_merged_instalments(spark, table).first()["paid_total"] == 17.5

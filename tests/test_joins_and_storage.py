@@ -51,23 +51,3 @@ def test_multi_table_versions_need_the_commit_marker(spark, tmp_path):
     assert storage.latest_version(spark, table, marker=storage.COMMIT_MARKER) is None
     storage.commit(spark, path)
     assert storage.latest_version(spark, table, marker=storage.COMMIT_MARKER) == path
-
-
-def test_instalment_upsert_is_idempotent_and_incremental(spark, sf001, tmp_path):
-    from riskframe.plans.features import compact_merged_instalments, read_merged_instalments, upsert_merged_instalments
-
-    records = spark.read.parquet(f"{sf001}/installments.parquet")
-    upsert_merged_instalments(spark, records, str(tmp_path / "once"))
-    first_half = records.where(F.col("recorded_at") < F.lit("2023-06-01").cast("timestamp_ntz"))
-    upsert_merged_instalments(spark, first_half, str(tmp_path / "steps"))
-    upsert_merged_instalments(spark, records, str(tmp_path / "steps"))
-    upsert_merged_instalments(spark, records, str(tmp_path / "steps"))
-    a = read_merged_instalments(spark, str(tmp_path / "once"))
-    b = read_merged_instalments(spark, str(tmp_path / "steps")).select(*a.columns)
-    assert first_half.count() not in (0, records.count())
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    # After folding the runs into a snapshot the table reads the same, and still takes upserts.
-    compact_merged_instalments(spark, str(tmp_path / "steps"))
-    upsert_merged_instalments(spark, records, str(tmp_path / "steps"))
-    c = read_merged_instalments(spark, str(tmp_path / "steps")).select(*a.columns)
-    assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0

@@ -53,7 +53,7 @@ CASES = [
     (features.rollup_pos_cash_months, features.ROLLUP_POS_CASH_MONTHS_SQL),
     (features.rollup_card_months, features.ROLLUP_CARD_MONTHS_SQL),
     (features.rollup_installments, features.ROLLUP_INSTALLMENTS_SQL),
-    (features.installment_schedule_merge, features.INSTALLMENT_SCHEDULE_MERGE_SQL),
+    (installments.installment_schedule_merge, installments.INSTALLMENT_SCHEDULE_MERGE_SQL),
     (features.derive_application_features, features.DERIVE_APPLICATION_FEATURES_SQL),
     (features.join_applications_prior, features.JOIN_APPLICATIONS_PRIOR_SQL),
     (features.build_final_feature_table, features.BUILD_FINAL_FEATURE_TABLE_SQL),
@@ -89,7 +89,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     profiling.null_gap_by_class, profiling.most_frequent_values, profiling.value_counts_by_class,
     cleaning.clean_nulls_by_class, cleaning.impute_mode_by_class, cleaning.filter_outliers_by_class,
     history.unmatched_history_ids, history.attach_target_bureau_months, features.build_final_feature_table,
-    features.installment_schedule_merge, correlation.pearson_matrix, correlation.contingency_stats,
+    installments.installment_schedule_merge, correlation.pearson_matrix, correlation.contingency_stats,
     evaluation.roc_auc_by_segment, intake.ingest_application_intake, history.prior_refusal_trend_by_class, installments.stream_daily_repayments,
     installments.stream_client_repayment_state, cards.stream_card_delinquency_alerts)]
 
