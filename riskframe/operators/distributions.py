@@ -9,7 +9,10 @@ distributed aggregates joined to those small tables.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,8 +86,8 @@ def density(df: DataFrame, label: str | None, cols, points: int = GRID_POINTS) -
 
     Bandwidth is Scott's rule ``h = s * n^(-1/5)`` with the sample standard deviation;
     the grid runs from the minimum to the maximum in ``points`` steps. Groups with fewer
-    than two values or no spread give no rows. Values are first reduced to distinct
-    values with counts, then each is spread over the grid by a broadcast join.
+    than two values or no spread give no rows. Every task adds up its values' kernels on
+    the grid, so only ``points`` sums per group and task are shuffled.
     """
     by = [label] if label else []
     src = df.where(q(label).isNotNull()) if label else df
@@ -94,18 +97,28 @@ def density(df: DataFrame, label: str | None, cols, points: int = GRID_POINTS) -
                                       F.min("v").alias("vmin"), F.max("v").alias("vmax"))
               .where((F.col("n") >= 2) & (F.col("s") > 0))
               .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    grid = params.select(*keys, "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-                         "vmin", "vmax")
-    grid = grid.withColumn("x", F.col("vmin") + F.col("point") * (F.col("vmax") - F.col("vmin")) / F.lit(points - 1))
-    distinct = long.groupBy(*keys, "v").agg(F.count("*").alias("w"))
-    # The grid has `points` rows per class and column, independent of the data size.
-    spread = distinct.join(F.broadcast(grid.select(*keys, "point", "x", "h", "n")), keys)
-    z = (F.col("x") - F.col("v")) / F.col("h")
-    kernel = F.col("w") * F.exp(-z * z / 2)
-    return (spread.groupBy(*keys, "point").agg(F.first("x").alias("x"), F.sum(kernel).alias("__k"),
-                                               F.first("n").alias("n"), F.first("h").alias("h"))
-            .select(*keys, "point", "x",
-                    (F.col("__k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density")))
+    # One row per class and column.
+    groups = [(*row, i) for i, row in enumerate(params.collect())]
+    params = df.sparkSession.createDataFrame(groups, T.StructType([*params.schema.fields, T.StructField("group", T.IntegerType())]))
+    shapes = [(g[-4], g[-3], g[-2]) for g in groups]  # vmin, vmax, h
+
+    def kernel_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            group, value = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            for g in np.unique(group):
+                low, high, h = shapes[g]
+                v, times = np.unique(value[group == g], return_counts=True)
+                x = low + np.arange(points) * (high - low) / (points - 1)
+                sums[g] = sums.get(g, 0.0) + np.exp(-(((x[:, None] - v) / h) ** 2) / 2) @ times
+        for g, found in sums.items():
+            yield pa.RecordBatch.from_pydict({"group": pa.array([g] * points, pa.int32()), "point": pa.array(range(points), pa.int32()), "k": found})
+
+    values = long.join(F.broadcast(params.select(*keys, "group")), keys).select("group", "v")
+    sums = values.mapInArrow(kernel_sums, "group int, point int, k double").groupBy("group", "point").agg(F.sum("k").alias("k"))
+    return sums.join(F.broadcast(params), "group").select(
+        *keys, "point", (F.col("vmin") + F.col("point") * (F.col("vmax") - F.col("vmin")) / F.lit(points - 1)).alias("x"),
+        (F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
 def profile_distributions(df: DataFrame, label: str, float_cols, count_cols, sample: DataFrame | None = None

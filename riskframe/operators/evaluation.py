@@ -3,21 +3,17 @@
 Everything starts from ``score_counts``: positives and negatives per distinct score,
 a distributed aggregate. ROC points and AUC then need running sums in score order;
 a global window would put every distinct score into one task, so ``running_totals``
-cuts the score range into buckets at approximate quantiles, sums each bucket, adds
-the (tiny) table of bucket offsets, and runs the ordered window inside each bucket.
+deals the scores out by range, sums inside each partition, and adds what the
+partitions before it hold.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import q
-
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
+from riskframe.sources.storage import checkpoint
 
 
 def score_counts(df: DataFrame, label: str, score: str | Column, by=()) -> DataFrame:
@@ -29,42 +25,24 @@ def score_counts(df: DataFrame, label: str, score: str | Column, by=()) -> DataF
         F.count_if(q(label) == 1).alias("pos"), F.count_if(q(label) != 1).alias("neg"))
 
 
-def _bucket_of(counts: DataFrame, col: str) -> Column:
-    """A bucket number that grows with ``col``, from approximate quantile split points."""
-    n = counts.count()
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(n / ROWS_PER_BUCKET)))
-    if buckets == 1:
-        return F.lit(0)
-    probs = [i / buckets for i in range(1, buckets)]
-    splits = counts.agg(F.percentile_approx(col, probs, 10000).alias("s")).first()["s"]
-    splits = sorted(set(float(s) for s in splits))
-    # Count of split points below the value: a binary-search-free bucket id for a
-    # bounded number of splits.
-    return F.size(F.filter(F.array(*[F.lit(s) for s in splits]), lambda s: s < F.col(col)))
-
-
 def running_totals(counts: DataFrame, order: str, values, by=(), descending: bool = True) -> DataFrame:
     """Add ``cum_<v>`` (inclusive running sum in ``order``) and ``total_<v>`` per ``by`` group.
 
     ``counts`` must hold one row per (by..., order) value.
     """
-    by = list(by)
-    values = list(values)
-    bucket = _bucket_of(counts, order)
-    withb = counts.withColumn("__b", bucket)
-    totals = withb.groupBy(*by, "__b").agg(*[F.sum(v).alias(f"__bt_{v}") for v in values])
-    border = F.col("__b").desc() if descending else F.col("__b").asc()
-    # One row per group and bucket: the offset window is over a small table.
-    before = Window.partitionBy(*by).orderBy(border).rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*by)
-    offsets = totals.select(*by, "__b", *[F.coalesce(F.sum(f"__bt_{v}").over(before), F.lit(0)).alias(f"__off_{v}")
-                                          for v in values],
-                            *[F.sum(f"__bt_{v}").over(whole).alias(f"total_{v}") for v in values])
-    oorder = F.col(order).desc() if descending else F.col(order).asc()
-    inside = Window.partitionBy(*by, "__b").orderBy(oorder).rowsBetween(Window.unboundedPreceding, 0)
-    local = withb.select("*", *[F.sum(v).over(inside).alias(f"__loc_{v}") for v in values])
+    by, values = list(by), list(values)
+    # Written once, so that both uses below see the same partitions.
+    ranges = checkpoint(counts.repartitionByRange(F.desc(order) if descending else F.asc(order)))
+    ranges = ranges.withColumn("__part", F.spark_partition_id())
+    totals = ranges.groupBy(*by, "__part").agg(*[F.sum(v).alias(f"__sum_{v}") for v in values])
+    # One row per group and partition.
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "__part", *[F.coalesce(F.sum(f"__sum_{v}").over(before), F.lit(0)).alias(f"__off_{v}") for v in values],
+                            *[F.sum(f"__sum_{v}").over(Window.partitionBy(*by)).alias(f"total_{v}") for v in values])
+    inside = Window.partitionBy(*by, "__part").orderBy(F.desc(order) if descending else F.asc(order)).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranges.select("*", *[F.sum(v).over(inside).alias(f"__loc_{v}") for v in values])
     # NULL is a group of its own, so the keys are compared null-safely.
-    keys = [*by, "__b"]
+    keys = [*by, "__part"]
     offsets = offsets.withColumnsRenamed({k: f"__key_{k}" for k in keys})
     joined = local.join(offsets, [q(k).eqNullSafe(q(f"__key_{k}")) for k in keys])
     return joined.select(*[c for c in counts.columns],

@@ -1,10 +1,11 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 A history table can have one client owning a third of its rows. In a plain shuffle
-join all of them meet in one task. ``salted_join`` finds such hot keys first (a
-key-only aggregate with map-side combining, then a top-k), spreads each hot key's rows
-over ``salts`` sub-keys by a hash of the row, and replicates only the hot keys' rows on
-the other side. Cold keys join as usual. The result is the same as the plain join.
+join all of them meet in one task. ``salted_join`` finds such hot keys first, in one
+pass over the key column, spreads each hot key's rows over ``salts`` sub-keys by a hash of
+the row, and replicates only the hot keys' rows on the other side. Cold keys join as
+usual. The result is the same as the plain join. ``join_to_many`` is for the case where the
+rows to keep are on the side with one row per key.
 """
 
 from __future__ import annotations
@@ -15,18 +16,16 @@ from pyspark.sql import functions as F
 SALT = "__salt"
 
 
-def hot_keys(df: DataFrame, key: str, fraction: float = 0.01, max_keys: int = 1000) -> list:
-    """Keys holding at least ``fraction`` of the non-null rows (at most ``max_keys``).
+def hot_keys(df: DataFrame, key: str, fraction: float = 0.01) -> list:
+    """Keys that hold about ``fraction`` of the non-null rows or more.
 
-    At most ``1 / fraction`` keys can qualify, so the list collected to the driver is
-    bounded whatever the data size.
+    One pass with a frequent-items sketch of fixed size. Its counts can be off by a little,
+    which only changes how evenly the rows are spread, never a join's result.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
-    top = counts.orderBy(F.col("n").desc()).limit(min(max_keys, int(1 / fraction) + 1)).collect()
-    if not top:
-        return []
-    total = counts.agg(F.sum("n")).first()[0]
-    return [r[key] for r in top if r["n"] >= fraction * total]
+    wanted = int(1 / fraction) + 1  # no more keys than that can hold so many rows
+    sketch = F.call_function("approx_top_k", F.col(f"`{key}`"), F.lit(wanted), F.lit(min(100 * wanted, 1_000_000)))
+    found = df.where(F.col(f"`{key}`").isNotNull()).agg(sketch.alias("top"), F.count("*").alias("n")).first()
+    return [r["item"] for r in found["top"] or [] if r["count"] >= fraction * found["n"]]
 
 
 def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner", salts: int = 64,
@@ -47,3 +46,15 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     spread = F.when(F.col(key).isin(*hot), F.sequence(zero, last)).otherwise(F.array(zero))
     salted_small = small.withColumn(SALT, F.explode(spread))
     return salted_big.join(salted_small, [key, SALT], how).drop(SALT)
+
+
+def join_to_many(one: DataFrame, many: DataFrame, key: str, salts: int = 64, hot: list | None = None) -> DataFrame:
+    """``one.join(many, key, "left")``, for keys that are unique in ``one`` but can crowd ``many``.
+
+    Neither salting nor adaptive execution can split a hot key of a left join's right side. So the
+    pairs come from an inner join with ``many`` leading, and the rows of ``one`` without any are added.
+    """
+    rest = [c for c in many.columns if c != key]
+    pairs = salted_join(many, one, key, "inner", salts, hot=hot).select(*one.columns, *rest)
+    alone = one.join(many.select(key).distinct(), key, "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True)

@@ -15,22 +15,17 @@ from riskframe.functions.columns import q
 from riskframe.operators.joins import salted_join
 
 
-def join_tables(left: DataFrame, right: DataFrame, on, how: str = "left") -> DataFrame:
-    """Equi-join on shared column names; each key appears once in the output."""
-    return left.join(right, on=on, how=how)
-
-
 def attach_label(df: DataFrame, labels: DataFrame, on: str = "app_id", label: str = "target",
                  via: DataFrame | None = None, via_key: str | None = None, unmatched: str = "drop",
-                 skew_safe: bool = True) -> DataFrame:
+                 hot: list | None = None) -> DataFrame:
     """Add ``label`` to every row of ``df`` whose key has a labelled row.
 
     ``via`` is a bridge table for a table two hops away (for example monthly rows that
     reach the application through their credit): it must hold ``via_key`` and ``on``,
     and ``on`` is added to the output. ``unmatched`` is ``drop`` (inner join), ``keep``
     (left join, NULL label) or ``only`` (the rows without a label, as an anti join).
-    Repeated input rows stay repeated. With ``skew_safe`` the keys holding a large share
-    of ``df`` are spread over several tasks (``riskframe.operators.joins``).
+    Repeated input rows stay repeated. Keys holding a large share of ``df`` are spread over
+    several tasks; pass them as ``hot`` if they are known (``riskframe.operators.joins``).
     """
     keys = labels.select(q(on).alias(on), q(label).alias(label)).where(F.col(on).isNotNull())
     if via is not None:
@@ -40,22 +35,7 @@ def attach_label(df: DataFrame, labels: DataFrame, on: str = "app_id", label: st
     else:
         join_key = on
     how = {"drop": "inner", "keep": "left", "only": "left_anti"}[unmatched]
-    if skew_safe:
-        return salted_join(df, keys, join_key, how)
-    return df.join(keys, join_key, how)
-
-
-def unmatched_rows(df: DataFrame, labels: DataFrame, on: str = "app_id", via: DataFrame | None = None,
-                   via_key: str | None = None) -> DataFrame:
-    """Rows of ``df`` that have no labelled row (NULL keys included)."""
-    keys = labels.select(q(on).alias(on)).where(F.col(on).isNotNull()).distinct()
-    if via is not None:
-        keys = (via.select(q(via_key).alias(via_key), q(on).alias(on)).join(keys, on, "inner")
-                .select(via_key).distinct())
-        join_key = via_key
-    else:
-        join_key = on
-    return df.join(keys, join_key, "left_anti")
+    return salted_join(df, keys, join_key, how, hot=hot)
 
 
 def flag_matched(df: DataFrame, labels: DataFrame, on: str = "app_id", via: DataFrame | None = None,

@@ -25,8 +25,8 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def infer_types(df: DataFrame, cols=None, decimal: str = DECIMAL_PATTERN) -> DataFrame:
-    """``(column_name, inferred_type)`` from all values of string columns.
+def column_types(df: DataFrame, cols=None, decimal: str = DECIMAL_PATTERN) -> DataFrame:
+    """``(column_name, inferred_type, rows, nulls)`` in one pass over all values of string columns.
 
     Surrounding white space is ignored and an empty value is text. ``bigint`` if every
     present value is an optional sign and digits within 64 bits, else ``double`` if
@@ -35,24 +35,28 @@ def infer_types(df: DataFrame, cols=None, decimal: str = DECIMAL_PATTERN) -> Dat
     non-string type keeps it.
     """
     cols = list(cols) if cols is not None else df.columns
-    typed = {c: df.schema[c].dataType.simpleString() for c in cols
-             if not isinstance(df.schema[c].dataType, T.StringType)}
-    text = [c for c in cols if c not in typed]
-    aggs = []
-    for i, c in enumerate(text):
-        v = strip(q(c))
-        aggs += [F.count(q(c)).alias(f"__n{i}"),
-                 F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()).alias(f"__i{i}"),
-                 F.count_if(v.rlike(decimal)).alias(f"__d{i}")]
-    types = {}
-    if text:
-        row = df.agg(*aggs).first()
-        for i, c in enumerate(text):
-            n, ints, decs = row[f"__n{i}"], row[f"__i{i}"], row[f"__d{i}"]
-            types[c] = "string" if n == 0 else "bigint" if ints == n else "double" if decs == n else "string"
-    types.update(typed)
-    return df.sparkSession.createDataFrame([(c, types[c]) for c in cols],
-                                           "column_name string, inferred_type string")
+    aggs = [F.count("*").alias("rows")]
+    for i, c in enumerate(cols):
+        aggs.append(F.count(q(c)).alias(f"__n{i}"))
+        if isinstance(df.schema[c].dataType, T.StringType):
+            v = strip(q(c))
+            aggs += [F.count_if(v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()).alias(f"__i{i}"),
+                     F.count_if(v.rlike(decimal)).alias(f"__d{i}")]
+    row = df.agg(*aggs).first().asDict()
+    found = []
+    for i, c in enumerate(cols):
+        n = row[f"__n{i}"]
+        if f"__i{i}" not in row:
+            kind = df.schema[c].dataType.simpleString()
+        else:
+            kind = "string" if n == 0 else "bigint" if row[f"__i{i}"] == n else "double" if row[f"__d{i}"] == n else "string"
+        found.append((c, kind, row["rows"], row["rows"] - n))
+    return df.sparkSession.createDataFrame(found, "column_name string, inferred_type string, rows bigint, nulls bigint")
+
+
+def infer_types(df: DataFrame, cols=None, decimal: str = DECIMAL_PATTERN) -> DataFrame:
+    """``(column_name, inferred_type)``, as ``column_types`` finds them."""
+    return column_types(df, cols, decimal).select("column_name", "inferred_type")
 
 
 def infer_types_first_value(df: DataFrame, order_by: str, cols=None) -> DataFrame:

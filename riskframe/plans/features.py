@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import features, rollups
-from riskframe.operators.joins import hot_keys, salted_join
+from riskframe.operators.joins import hot_keys, join_to_many, salted_join
 from riskframe.sources import csv, storage
 from riskframe.sources.tables import APPLICATIONS, DAYS_SENTINEL, KEY, LABEL, load
 
@@ -108,7 +108,7 @@ def join_applications_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     apps = load(spark, data_dir, APPLICATIONS).select(KEY, LABEL)
     prior = load(spark, data_dir, "prior_applications").select(KEY, "prev_id", "contract_status", "amt_credit",
                                                                "days_decision")
-    return apps.join(prior, KEY, "left")
+    return join_to_many(apps, prior, KEY)
 
 
 JOIN_APPLICATIONS_PRIOR_SQL = """
@@ -156,7 +156,7 @@ def build_final_feature_table(spark: SparkSession, data_dir: str, out_table: str
     out = out_table or storage.fresh_dir(spark, "final_feature_table")
     path = build_final_feature_table_job(spark, data_dir, out)
     schema = final_feature_table(spark, data_dir).schema
-    return csv.read_csv(spark, path, header=True, schema=schema)
+    return csv.read_csv(spark, path, header=True, schema=schema, line_breaks=False)
 
 
 def _final_sql() -> str:

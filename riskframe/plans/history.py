@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.frames import union_all
 from riskframe.functions.columns import numeric_columns
 from riskframe.operators import correlation, labels, missing, profile, quantiles
+from riskframe.operators.joins import hot_keys
 from riskframe.sources import storage
 from riskframe.sources.tables import APPLICATIONS, HISTORY_TABLES, ID_COLUMNS, KEY, LABEL, load, schema_columns
 
@@ -207,17 +208,13 @@ PEARSON_MATRIX_HISTORY_SQL = "\nUNION ALL\n".join(
     for name in HISTORY_TABLES if len(_history_numeric(name)) >= 2)
 
 
-def _distinct_labelled_installments(spark: SparkSession, data_dir: str) -> DataFrame:
-    apps = load(spark, data_dir, APPLICATIONS)
-    inst = load(spark, data_dir, "installments").distinct()
-    return labels.attach_label(inst, apps, KEY, LABEL)
-
-
 def late_payment_rate_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of late repayment records per class (re-sent copies once)."""
-    inst = _distinct_labelled_installments(spark, data_dir)
-    agg = inst.groupBy(LABEL).agg(F.count("*").alias("records"),
-                                  F.count_if(F.col("days_paid") > F.col("days_due")).alias("late"))
+    # Reduced to one row per client first, so only dropping the copies shuffles whole records.
+    clients = load(spark, data_dir, "installments").distinct().groupBy(KEY).agg(
+        F.count("*").alias("records"), F.count_if(F.col("days_paid") > F.col("days_due")).alias("late"))
+    apps = load(spark, data_dir, APPLICATIONS).select(KEY, LABEL)
+    agg = clients.join(apps, KEY).groupBy(LABEL).agg(F.sum("records").alias("records"), F.sum("late").alias("late"))
     return agg.withColumn("late_rate", F.col("late") / F.col("records"))
 
 
@@ -256,8 +253,9 @@ FROM applications a LEFT JOIN r ON a.app_id = r.app_id GROUP BY a.target
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate deciles of payment delay per class, from a mergeable sketch."""
-    inst = _distinct_labelled_installments(spark, data_dir).where(F.col("days_paid").isNotNull())
-    delays = inst.select(LABEL, (F.col("days_paid") - F.col("days_due")).alias("delay"))
+    raw = load(spark, data_dir, "installments")
+    delays = raw.distinct().where(F.col("days_paid").isNotNull()).select(KEY, (F.col("days_paid") - F.col("days_due")).alias("delay"))
+    delays = labels.attach_label(delays, load(spark, data_dir, APPLICATIONS), KEY, LABEL, hot=hot_keys(raw, KEY))
     q = quantiles.approx_quantiles(delays, ["delay"], [d / 10 for d in range(1, 10)], by=[LABEL], accuracy=accuracy)
     return q.select(F.col(LABEL).cast("int").alias(LABEL), F.round(F.col("p") * 10).cast("int").alias("decile"),
                     F.col("value").cast("double").alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.frames import union_all
-from riskframe.operators import profile, schema
+from riskframe.operators import schema
 from riskframe.sources import csv, intake, storage, tables
 from riskframe.sources.tables import INTAKE, INTAKE_COLUMNS, table_path
 
@@ -193,18 +193,17 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = DEFAULT_TABLE
 SQL_OVER_TABLES_SQL = DEFAULT_TABLE_SQL.replace("{", "").replace("}", "")
 
 
-def load_csv_tables(spark: SparkSession, folders: dict[str, str], out_dir: str | None = None) -> DataFrame:
+def load_csv_tables(spark: SparkSession, folders: dict[str, str], out_dir: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read comma-separated tables, type every column from all its values, write them typed.
 
-    ``folders`` maps table names to the folders of their files. Returns the type, rows and
-    nulls of every column.
+    ``folders`` maps table names to the folders of their files; say ``line_breaks=False`` if no
+    value holds any. Returns the type, rows and nulls of every column.
     """
     out = out_dir or storage.fresh_dir(spark, "source_tables")
     reports = []
     for name, folder in folders.items():
-        text = csv.read_csv(spark, folder)
-        types = schema.infer_types(text, decimal=schema.DOUBLE_PATTERN)
-        storage.write_version(schema.cast_types(text, types), f"{out}/{name}")
-        report = types.join(profile.null_profile(text), "column_name")
+        text = csv.read_csv(spark, folder, line_breaks=line_breaks)
+        report = schema.column_types(text, decimal=schema.DOUBLE_PATTERN)
+        storage.write_version(schema.cast_types(text, report), f"{out}/{name}")
         reports.append(report.select(F.lit(name).alias("table_name"), "column_name", "inferred_type", "rows", "nulls"))
     return union_all(reports)

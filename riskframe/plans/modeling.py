@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import numeric_columns, uniform
+from riskframe.functions.frames import union_all
 from riskframe.operators import evaluation, missing, modeling, sampling
 from riskframe.plans.columns import AMOUNT_COLUMNS, APPLICATION_STRINGS
 from riskframe.plans.features import final_feature_table
@@ -27,7 +28,6 @@ DECISION_THRESHOLD = 0.15
 TUNING_TRIALS = 4
 TUNING_SPACE = {"maxDepth": (2, 5), "maxIter": (10, 25), "stepSize": (0.05, 0.3), "subsamplingRate": (0.6, 1.0)}
 LOGISTIC_GRID = [{"regParam": r, "elasticNetParam": a} for r in (0.0, 0.01, 0.1) for a in (0.0, 0.5)]
-MODEL_NAMES = ("logistic", "pca_logistic", "boosted_default", "boosted_tuned", "logistic_balanced")
 
 
 def _split_col() -> F.Column:
@@ -56,14 +56,46 @@ def _save(model: PipelineModel, spark: SparkSession, name: str) -> str:
     return path
 
 
-def _train_and_report(spark: SparkSession, data_dir: str, pipeline_fn, name: str, extra=None):
+def _fit_logistic(train: DataFrame, cols: list[str]):
+    return modeling.fit(modeling.logistic_pipeline(cols, LABEL, regParam=0.01, maxIter=50), train, cols, LABEL), []
+
+
+def _fit_pca_logistic(train: DataFrame, cols: list[str]):
+    return modeling.fit(modeling.pca_logistic_pipeline(cols, LABEL, k=2, maxIter=50), train, cols, LABEL), []
+
+
+def _fit_default_trees(train: DataFrame, cols: list[str]):
+    return modeling.fit(modeling.boosted_trees_pipeline(cols, LABEL, seed=SEED), train, cols, LABEL), []
+
+
+def _fit_tuned_trees(train: DataFrame, cols: list[str], trials: int = TUNING_TRIALS, seed: int = SEED):
+    """Random search with 3-fold cross-validation, then a refit of the best setting."""
+    results = modeling.cross_validate(lambda **s: modeling.boosted_trees_pipeline(cols, LABEL, seed=seed, **s),
+                                      modeling.random_settings(TUNING_SPACE, trials, seed), train, cols, LABEL)
+    best = modeling.best_setting(results)
+    return modeling.fit(modeling.boosted_trees_pipeline(cols, LABEL, seed=seed, **best), train, cols, LABEL), results
+
+
+def _fit_balanced_logistic(train: DataFrame, cols: list[str]):
+    """The rarer class oversampled, regularisation by grid search; copies of a row share its fold."""
+    balanced = sampling.oversample(train, LABEL, KEY, ratio=1.0, seed=SEED).drop("copy")
+    results = modeling.cross_validate(lambda **s: modeling.logistic_pipeline(cols, LABEL, maxIter=50, **s),
+                                      LOGISTIC_GRID, balanced, cols, LABEL)
+    best = modeling.best_setting(results)
+    return modeling.fit(modeling.logistic_pipeline(cols, LABEL, maxIter=50, **best), balanced, cols, LABEL), results
+
+
+#: Every model of the comparison, fitted from training rows and features: ``(model, searched settings)``.
+MODELS = {"logistic": _fit_logistic, "pca_logistic": _fit_pca_logistic, "boosted_default": _fit_default_trees,
+          "boosted_tuned": _fit_tuned_trees, "logistic_balanced": _fit_balanced_logistic}
+
+
+def train_model(spark: SparkSession, data_dir: str, name: str, **options):
+    """Fit one of ``MODELS``: ``(model, searched settings, predictions of all rows, AUC per split)``."""
     table, cols = modelling_table(spark, data_dir)
-    train = table.where(F.col("split") == "train")
-    model = modeling.fit(pipeline_fn(cols), train, cols, LABEL)
-    _save(model, spark, name)
+    model, results = MODELS[name](table.where(F.col("split") == "train"), cols, **options)
     pred = modeling.predict(model, table, cols, keep=[KEY, LABEL, "split"])
-    report = modeling.split_report(pred, LABEL)
-    return table, cols, model, pred, report
+    return model, results, pred, modeling.split_report(pred, LABEL)
 
 
 def assign_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -125,115 +157,75 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Saves the fitted pipeline and writes the test predictions.
     """
-    _, _, _, pred, report = _train_and_report(
-        spark, data_dir, lambda cols: modeling.logistic_pipeline(cols, LABEL, regParam=0.01, maxIter=50), "logistic")
+    model, _, pred, report = train_model(spark, data_dir, "logistic")
+    _save(model, spark, "logistic")
     storage.write_version(pred.where(F.col("split") == "test"), storage.fresh_dir(spark, "predictions/logistic"))
     return report
 
 
 def train_pca_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on the first two principal components of the standardised features."""
-    _, _, model, _, report = _train_and_report(
-        spark, data_dir, lambda cols: modeling.pca_logistic_pipeline(cols, LABEL, k=2, maxIter=50), "pca_logistic")
+    model, _, _, report = train_model(spark, data_dir, "pca_logistic")
+    _save(model, spark, "pca_logistic")
     pca_model = [s for s in model.stages if hasattr(s, "explainedVariance")][0]
-    explained = float(sum(pca_model.explainedVariance))
-    return report.withColumn("explained", F.lit(explained))
+    return report.withColumn("explained", F.lit(float(sum(pca_model.explainedVariance))))
 
 
 def train_default_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gradient-boosted trees with Spark's default settings."""
-    _, _, _, _, report = _train_and_report(
-        spark, data_dir, lambda cols: modeling.boosted_trees_pipeline(cols, LABEL, seed=SEED), "boosted_default")
+    model, _, _, report = train_model(spark, data_dir, "boosted_default")
+    _save(model, spark, "boosted_default")
     return report
 
 
+def _write_trials(spark: SparkSession, results: list[dict], path: str) -> None:
+    rows = [(i, json.dumps(r["settings"], sort_keys=True), r["fold_auc"], r["mean_auc"]) for i, r in enumerate(results)]
+    spark.createDataFrame(rows, "trial int, settings string, fold_auc array<double>, mean_auc double").coalesce(1).write.parquet(path)
+
+
 def tune_boosted_trees(spark: SparkSession, data_dir: str, trials: int = TUNING_TRIALS, seed: int = SEED,
-                       out_dir: str | None = None):
-    """Cross-validated random search on training rows only, then a refit of the best setting.
+                       out_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Search settings on training rows only and keep the best: ``(predictions, AUC per split)``.
 
     Writes the trial table (settings and fold AUCs), the best model and the decision
-    threshold under ``out_dir``. Returns ``(table, cols, model, report)``.
+    threshold as a new version under ``out_dir``.
     """
-    table, cols = modelling_table(spark, data_dir)
-    train = table.where(F.col("split") == "train")
-    settings = modeling.random_settings(TUNING_SPACE, trials, seed)
-    results = modeling.cross_validate(lambda **s: modeling.boosted_trees_pipeline(cols, LABEL, seed=seed, **s),
-                                      settings, train, cols, LABEL)
-    best = modeling.best_setting(results)
-    model = modeling.fit(modeling.boosted_trees_pipeline(cols, LABEL, seed=seed, **best), train, cols, LABEL)
+    model, results, pred, report = train_model(spark, data_dir, "boosted_tuned", trials=trials, seed=seed)
     out = out_dir or storage.fresh_dir(spark, "boosted_tuned")
-    trial_rows = [(i, json.dumps(r["settings"], sort_keys=True), r["fold_auc"], r["mean_auc"])
-                  for i, r in enumerate(results)]
-    trial_schema = T.StructType([T.StructField("trial", T.IntegerType()), T.StructField("settings", T.StringType()),
-                                 T.StructField("fold_auc", T.ArrayType(T.DoubleType())),
-                                 T.StructField("mean_auc", T.DoubleType())])
     version = f"{out}/v={storage.new_version()}"
-    spark.createDataFrame(trial_rows, trial_schema).coalesce(1).write.parquet(f"{version}/trials")
+    _write_trials(spark, results, f"{version}/trials")
     model.write().save(f"{version}/model")
     spark.createDataFrame([(DECISION_THRESHOLD,)], "threshold double").coalesce(1).write.parquet(f"{version}/threshold")
     storage.commit(spark, version)
-    pred = modeling.predict(model, table, cols, keep=[KEY, LABEL, "split"])
-    report = modeling.split_report(pred, LABEL).withColumn("trials", F.lit(len(results)))
-    return table, cols, model, pred, report
+    return pred, report.withColumn("trials", F.lit(len(results)))
 
 
 def train_tuned_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned boosted trees: AUC on train and held-out rows and the number of trials."""
-    return tune_boosted_trees(spark, data_dir)[-1]
+    return tune_boosted_trees(spark, data_dir)[1]
 
 
 def train_balanced_logistic_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on oversampled training rows, regularisation chosen by 3-fold CV.
 
-    Copies of a row share its key-based fold. Writes the grid results and the best model.
+    Writes the grid results and the best model.
     """
-    table, cols = modelling_table(spark, data_dir)
-    train = table.where(F.col("split") == "train")
-    balanced = sampling.oversample(train, LABEL, KEY, ratio=1.0, seed=SEED).drop("copy")
-    results = modeling.cross_validate(lambda **s: modeling.logistic_pipeline(cols, LABEL, maxIter=50, **s),
-                                      LOGISTIC_GRID, balanced, cols, LABEL)
-    best = modeling.best_setting(results)
-    model = modeling.fit(modeling.logistic_pipeline(cols, LABEL, maxIter=50, **best), balanced, cols, LABEL)
+    model, results, _, report = train_model(spark, data_dir, "logistic_balanced")
     out = storage.fresh_dir(spark, "logistic_balanced")
-    grid = [(json.dumps(r["settings"], sort_keys=True), r["fold_auc"], r["mean_auc"]) for r in results]
-    spark.createDataFrame(grid, "settings string, fold_auc array<double>, mean_auc double").coalesce(1) \
-        .write.parquet(f"{out}/grid")
+    _write_trials(spark, results, f"{out}/grid")
     model.write().save(f"{out}/model")
-    pred = modeling.predict(model, table, cols, keep=[KEY, LABEL, "split"])
-    return modeling.split_report(pred, LABEL).withColumn("grid_size", F.lit(len(LOGISTIC_GRID)))
-
-
-def _test_predictions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Held-out predictions of the five models, trained on the same split."""
-    table, cols = modelling_table(spark, data_dir)
-    train = table.where(F.col("split") == "train")
-    test = table.where(F.col("split") == "test")
-    fits = {
-        "logistic": modeling.fit(modeling.logistic_pipeline(cols, LABEL, regParam=0.01, maxIter=50), train, cols, LABEL),
-        "pca_logistic": modeling.fit(modeling.pca_logistic_pipeline(cols, LABEL, k=2, maxIter=50), train, cols, LABEL),
-        "boosted_default": modeling.fit(modeling.boosted_trees_pipeline(cols, LABEL, seed=SEED), train, cols, LABEL),
-    }
-    settings = modeling.random_settings(TUNING_SPACE, TUNING_TRIALS, SEED)
-    results = modeling.cross_validate(lambda **s: modeling.boosted_trees_pipeline(cols, LABEL, seed=SEED, **s),
-                                      settings, train, cols, LABEL)
-    fits["boosted_tuned"] = modeling.fit(
-        modeling.boosted_trees_pipeline(cols, LABEL, seed=SEED, **modeling.best_setting(results)), train, cols, LABEL)
-    balanced = sampling.oversample(train, LABEL, KEY, ratio=1.0, seed=SEED).drop("copy")
-    grid = modeling.cross_validate(lambda **s: modeling.logistic_pipeline(cols, LABEL, maxIter=50, **s),
-                                   LOGISTIC_GRID, balanced, cols, LABEL)
-    fits["logistic_balanced"] = modeling.fit(
-        modeling.logistic_pipeline(cols, LABEL, maxIter=50, **modeling.best_setting(grid)), balanced, cols, LABEL)
-    return {name: modeling.predict(m, test, cols, keep=[KEY, LABEL]) for name, m in fits.items()}
+    return report.withColumn("grid_size", F.lit(len(results)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC and F1 at 0.15 of each model on the same held-out rows, ranked by AUC."""
-    preds = _test_predictions(spark, data_dir)
-    long = None
-    for name in MODEL_NAMES:
-        part = preds[name].select(F.lit(name).alias("model"), LABEL, "probability")
-        long = part if long is None else long.unionByName(part)
-    return evaluation.compare_models(long, LABEL, "probability", "model", DECISION_THRESHOLD)
+    table, cols = modelling_table(spark, data_dir)
+    train, test = (table.where(F.col("split") == split) for split in ("train", "test"))
+    scored = []
+    for name, fit in MODELS.items():
+        pred = modeling.predict(fit(train, cols)[0], test, cols, keep=[KEY, LABEL])
+        scored.append(pred.select(F.lit(name).alias("model"), LABEL, "probability"))
+    return evaluation.compare_models(union_all(scored), LABEL, "probability", "model", DECISION_THRESHOLD)
 
 
 def evaluate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,7 +233,7 @@ def evaluate_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also writes the ROC points and the confusion matrix at 0.15.
     """
-    _, _, _, pred, _ = tune_boosted_trees(spark, data_dir)
+    pred, _ = tune_boosted_trees(spark, data_dir)
     test = pred.where(F.col("split") == "test").persist()
     grid = sorted(set(evaluation.default_thresholds()) | {DECISION_THRESHOLD})
     sweep = evaluation.threshold_sweep(test, LABEL, "probability", grid)

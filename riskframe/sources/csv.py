@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.sources.storage import write_version
 
-CSV_OPTIONS = {"quote": '"', "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_OPTIONS = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 # Without a marker that no text equals, Spark reads quoted empty texts as NULL.
 READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0001")
 # Spark writes times to the millisecond by default; keep every microsecond.
@@ -19,14 +19,16 @@ WRITE_OPTIONS = dict(CSV_OPTIONS, ignoreLeadingWhiteSpace="false", ignoreTrailin
                      timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
-def read_csv(spark: SparkSession, path: str, header: bool = True, schema=None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, header: bool = True, schema=None, line_breaks: bool = True) -> DataFrame:
     """Every column as a string, named from the header line when ``header`` is true.
 
     No type inference runs (it would scan the files twice); type the result with
     ``riskframe.operators.schema.cast_types``. Pass a declared all-string ``schema`` to
-    skip even the header probe.
+    skip even the header probe. ``line_breaks`` says whether values may hold any: then one task
+    reads a whole file, since a break in a file may lie inside quotes. Without them, large files
+    are split over many tasks.
     """
-    reader = spark.read.options(**READ_OPTIONS).option("header", str(bool(header)).lower())
+    reader = spark.read.options(**READ_OPTIONS, multiLine=str(line_breaks).lower()).option("header", str(bool(header)).lower())
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -33,3 +33,24 @@ def test_clean_nulls_uses_its_threshold(spark):
     df = spark.createDataFrame([(y, v) for y in (0, 1) for v in (None, 1.0, 2.0)], "y int, v double")
     assert "v" in missing.clean_nulls(df, "y", threshold=50)[1].columns
     assert "v" not in missing.clean_nulls(df, "y", threshold=10)[1].columns
+
+
+def test_csv_without_line_breaks_is_split_over_tasks(spark, tmp_path):
+    write_csv(spark.range(20_000).select("id", F.lit('a "quoted, value"').alias("s")).coalesce(1), str(tmp_path / "t"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole, parts = (read_csv(spark, str(tmp_path / "t"), line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 and parts.rdd.getNumPartitions() > 3
+        assert whole.exceptAll(parts).count() == 0 and parts.count() == 20_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_running_totals_over_several_ranges(spark):
+    rows = [(g, float(i), i % 5) for g in ("a", None) for i in range(500)]
+    counts = spark.createDataFrame(rows, "g string, score double, n int").repartition(6)
+    for descending in (True, False):
+        for r in evaluation.running_totals(counts, "score", ["n"], ["g"], descending).collect():
+            covered = range(int(r["score"]), 500) if descending else range(int(r["score"]) + 1)
+            assert r["cum_n"] == sum(i % 5 for i in covered) and r["total_n"] == 1000

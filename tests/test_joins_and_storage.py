@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.operators.joins import hot_keys, salted_join
+from riskframe.operators.joins import hot_keys, join_to_many, salted_join
 from riskframe.sources import storage
 
 
@@ -33,6 +33,23 @@ def test_salted_join_equals_plain_join(skewed, how):
     assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
 
 
+def test_join_to_many_equals_a_left_join_and_spreads_the_hot_key(spark, skewed):
+    many, one = skewed
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        for k, v in zip(before, ("-1", "false")):
+            spark.conf.set(k, v)
+        plain, spread = one.join(many, "k", "left"), join_to_many(one, many, "k", salts=16)
+        assert spread.columns == plain.columns
+        assert spread.exceptAll(plain).count() == 0 and plain.exceptAll(spread).count() == 0
+        tasks = spread.where("k = 7").groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) > 3 and max(r["count"] for r in tasks) < 1000  # of 2,000 rows
+        assert plain.where("k = 7").select(F.spark_partition_id()).distinct().count() == 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_versions_commit_whole(spark, tmp_path):
     table = str(tmp_path / "t")
     first = storage.write_version(spark.range(3), table)

@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskframe.operators import correlation as operators
 from riskframe.plans import cleaning, correlation, history, intake, modeling
@@ -42,10 +43,26 @@ def test_prepared_table_has_no_gaps(spark, sf001):
     assert table.dropna().count() == table.count()
 
 
-@pytest.mark.parametrize("job", [modeling.train_logistic, modeling.train_default_boosted_trees], ids=lambda j: j.__name__)
-def test_trained_models_rank_held_out_applications(spark, sf01, job):
-    rows = {r["split"]: r for r in job(spark, sf01).collect()}
-    assert set(rows) == {"train", "test"} and rows["test"]["positives"] >= 50 and rows["test"]["auc"] >= 0.65
+@pytest.mark.parametrize("job, extra, least", [
+    (modeling.train_logistic, {}, 0.65), (modeling.train_default_boosted_trees, {}, 0.65), (modeling.train_pca_logistic, {}, 0.5),
+    (modeling.train_tuned_boosted_trees, {"trials": modeling.TUNING_TRIALS}, 0.65),
+    (modeling.train_balanced_logistic_grid, {"grid_size": len(modeling.LOGISTIC_GRID)}, 0.65)], ids=lambda j: getattr(j, "__name__", ""))
+def test_trained_models_rank_held_out_applications(spark, sf01, job, extra, least):
+    rows = {r["split"]: r.asDict() for r in job(spark, sf01).collect()}
+    apps = load(spark, sf01, "applications").groupBy((F.col("app_id") % 5 == 0).alias("test")).agg(F.count("*"), F.sum("target"))
+    sizes = {"test" if r[0] else "train": r[1:] for r in apps.collect()}
+    assert {s: (r["rows"], r["positives"]) for s, r in rows.items()} == sizes
+    assert rows["test"]["positives"] >= 50 and rows["test"]["auc"] > least
+    assert all(r[k] == v for r in rows.values() for k, v in extra.items())
+    assert all(0 < r.get("explained", 1) <= 1 for r in rows.values())
+
+
+def test_models_are_compared_on_the_same_rows(spark, sf001):
+    rows = sorted(modeling.compare_models(spark, sf001).collect(), key=lambda r: -r["test_auc"])
+    assert {r["model"] for r in rows} == {"logistic", "pca_logistic", "boosted_default", "boosted_tuned", "logistic_balanced"}
+    assert all(r["rank"] == 1 + sum(o["test_auc"] > r["test_auc"] for o in rows) and 0 <= (r["f1"] or 0) <= 1 for r in rows)
+    alone = {r["split"]: r["auc"] for r in modeling.train_logistic(spark, sf001).collect()}
+    assert alone["test"] == pytest.approx(next(r["test_auc"] for r in rows if r["model"] == "logistic"), abs=1e-9)
 
 
 def test_correlations_per_class_equal_those_of_the_class_alone(spark, sf001):
