@@ -14,7 +14,6 @@ of different languages, which is what teaches the transitions.
 from __future__ import annotations
 
 import io
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,10 +27,14 @@ from riskframe.operators.sampling import sample_per_class
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
-_LETTERS = re.compile(r"[^\W\d_]+")
 _SPAN = 1_500_000  # words labelled at once, which bounds a task's memory
 
 
+def _letters(chunk: str) -> str:
+    """The letters of a chunk; number signs such as ``½`` are none."""
+    return chunk if chunk.isalpha() else "".join(filter(str.isalpha, chunk))
+
+
 def _word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed feature ids of all words in a row, and where each word's ids start."""
     joined = "".join(f"^{w}$" for w in words)
@@ -53,11 +56,12 @@ def _word_features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids)[order], np.searchsorted(owner[order], np.arange(len(words)))
 
 
-def _marginals(emission: np.ndarray, sizes: np.ndarray, transition: np.ndarray) -> np.ndarray:
+def _marginals(emission: np.ndarray, sizes: np.ndarray, transition: np.ndarray, pairs: np.ndarray | None = None) -> np.ndarray:
     """Forward-backward over sequences laid end to end, all advancing together.
 
     Longer sequences come first, so the ones still running at a step are the leading
-    rows. Returns one probability per word and language.
+    rows. Returns one probability per word and language. The expected number of each
+    transition is added to ``pairs``, if given.
     """
     order = np.argsort(-sizes, kind="stable")
     starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
@@ -76,7 +80,11 @@ def _marginals(emission: np.ndarray, sizes: np.ndarray, transition: np.ndarray)
         n = running[i]
         at = starts[:n] + i
         p[at] *= state[:n]
-        back = (e[at] * state[:n]) @ t.T
+        ahead = e[at] * state[:n]
+        if pairs is not None and i:  # the words before still hold their forward half
+            both = p[at - 1][:, :, None] * t * ahead[:, None, :]
+            pairs += (both / both.sum((1, 2), keepdims=True)).sum(0)
+        back = ahead @ t.T
         state[:n] = back / back.sum(1, keepdims=True)
     return p / p.sum(1, keepdims=True)
 
@@ -86,7 +94,7 @@ def _fit(sample: pd.DataFrame, rounds: int = 30, sequences: int = 4000, length:
     rng = np.random.default_rng(7)
     sample = sample.sort_values(["lang", "text"], kind="stable")
     streams = {lang: words for lang, texts in sample.groupby("lang")["text"]
-               if (words := [x for t in texts for w in t.lower().split() if (x := "".join(_LETTERS.findall(w)))])}
+               if (words := [x for t in texts for w in t.lower().split() if (x := _letters(w))])}
     languages = sorted(streams)
     if not languages:
         return b""
@@ -116,16 +124,14 @@ def _fit(sample: pd.DataFrame, rounds: int = 30, sequences: int = 4000, length:
     for i in range(1, rounds + 1):
         weights, transition = params
         emission = np.add.reduceat(weights[ids], starts, axis=0)[words]
-        p = _marginals(emission, np.full(sequences, length), transition)
-        # Expected transitions, from neighbouring marginals and the transition weights.
-        pair = p[:-1][inner][:, :, None] * np.exp(transition)[None] * p[1:][inner][:, None, :]
-        pair /= pair.sum((1, 2), keepdims=True)
+        pairs = np.zeros((k, k))
+        p = _marginals(emission, np.full(sequences, length), transition, pairs)
         error = -p
         error[np.arange(len(y)), y] += 1
         by_word = np.stack([np.bincount(words, error[:, j], len(used)) for j in range(k)], 1)
         by_feature = np.stack([np.bincount(ids, by_word[owner, j], FEATURES) for j in range(k)], 1)
         for j, gradient in enumerate((by_feature / sequences - 1e-5 * weights,
-                                      (goal - pair.sum(0)) / sequences - 1e-3 * transition)):
+                                      (goal - pairs) / sequences - 1e-3 * transition)):
             mean[j] = 0.9 * mean[j] + 0.1 * gradient
             square[j] = 0.99 * square[j] + 0.01 * gradient ** 2
             params[j] = params[j] + 0.2 * (mean[j] / (1 - 0.9 ** i)) / (np.sqrt(square[j] / (1 - 0.99 ** i)) + 1e-8)
@@ -143,7 +149,7 @@ class _Words(dict):
         self.size = 0
 
     def __missing__(self, chunk: str) -> int:
-        letters = "".join(_LETTERS.findall(chunk))
+        letters = _letters(chunk)
         if letters:
             self.new.append(letters)
             self.size += 1

@@ -38,8 +38,8 @@ ORDER = 5
 END = b"\n"  # cannot occur in a word
 TEXT_END = b"\xff"  # cannot occur in UTF-8
 SHARED = 2  # contexts up to this length are known to all tasks
-GROUPS = 8  # tries at most; smaller groups share the last one
-FREQUENT_CONTEXTS = 1 << 19
+GROUPS = 64  # tries at most, one column each; languages beyond the largest 63 share the last one
+FREQUENT_CONTEXTS = 1 << 19  # held by every task with up to eight tries; fewer with more
 FREQUENT_WORDS = 1 << 17
 CHUNK = 1 << 19  # bytes of text that are looked at together
 HELD = 1 << 21  # counts that a task gathers before it passes them on
@@ -243,7 +243,7 @@ def score_documents(docs: DataFrame, held_out: Column, key: str = "doc_id", text
     context_counts(rows, n).write.parquet(f"{folder}/contexts")
     score_contexts(spark.read.parquet(f"{folder}/contexts"), used).write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
-    frequent_code = _at_least(scored, "n", FREQUENT_CONTEXTS)
+    frequent_code = _at_least(scored, "n", min(FREQUENT_CONTEXTS, 8 * FREQUENT_CONTEXTS // len(each)))
     top = scored.where(F.col("n") >= frequent_code).select("code", *each).toArrow()
     codes = top["code"].to_numpy()
     scores = np.zeros((len(codes) + 1, len(each)))  # the last row is for codes that are not frequent

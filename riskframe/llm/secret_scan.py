@@ -1,12 +1,13 @@
-"""Finding secrets in texts: a pattern for candidates and a random forest against false alarms.
+"""Finding secrets in texts: patterns for candidates and a random forest against false alarms.
 
-Long strings with digits are candidates: access tokens and keys, but also card numbers,
-checksums, paths and identifiers. A random forest tells them apart by length, changes
-of character class, how much of the candidate is made of dictionary words, whether it
-is part of a path, and the words next to it. It is trained on labelled findings; where
-a table has no labels, findings assigned to a credential's name (``token = "..."`` or
-``API_KEY=...``) or in a well-known key format count as confirmed and all others as false
-alarms. Those confirmed this way are secrets whatever the forest makes of them.
+Candidates are long strings with digits (access tokens and keys, but also card numbers,
+checksums, paths and identifiers) and whatever is assigned to a credential's name
+(``password = "..."``), which may be short. A random forest tells them apart by length, changes of
+character class, how much of the candidate is made of the corpus's own frequent words, whether
+it is part of a path, and the words next to it. It is trained on labelled findings; where a
+table has none, those assigned to a credential's name count as confirmed. That name is not
+among the features, so the forest learns what such values look like: it finds keys that stand
+alone and lets off placeholders. Only well-known key formats are secrets without asking it.
 
 Everything here is DataFrame functions and ``pyspark.ml``; no Python runs on the rows.
 """
@@ -23,26 +24,19 @@ from riskframe.functions.columns import uniform
 from riskframe.sources.storage import checkpoint
 
 _CHARS = "A-Za-z0-9_+/=-"
-CANDIDATE = rf"(?<![{_CHARS}])(?=[A-Za-z_+/=-]*[0-9])[{_CHARS}]{{16,}}"
 CREDENTIAL = r"(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|private[_-]?key|credential|bearer)s?"
+#: A value behind a credential's name: any in quotes, else one with a digit.
+ASSIGNMENT = rf"(?i:{CREDENTIAL})[\"']?\s{{0,3}}[=:]{{1,2}}\s{{0,3}}(?:[\"'][^\s\"']{{6,}}|(?=[^\s\"']*[0-9])[^\s\"'=:]{{6,}})"
+CANDIDATE = rf"{ASSIGNMENT}|(?<![{_CHARS}])(?=[A-Za-z_+/=-]*[0-9])[{_CHARS}]{{16,}}"
 ASSIGNED = rf"(?i){CREDENTIAL}[\"']?\s*[=:]+\s*[\"']?$"
-#: A name that an unspaced assignment puts in front of the value.
-NAMED = r"^((?:-*[A-Za-z_][A-Za-z0-9_-]*=+)+)([^=].{7,})$"
+#: The name and signs that a match puts in front of the value.
+NAMED = rf"^((?i:{CREDENTIAL})[\"']?\s*[=:]+\s*[\"']?|(?:-*[A-Za-z_][A-Za-z0-9_-]*=+)+(?=[^=].{{7,}}))(.+)$"
 #: Keys that services mark by a prefix and a fixed form.
 KNOWN_FORMAT = (r"^(?:A[KS]IA[0-9A-Z]{16}|gh[oprsu]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w-]{20,}|xox[abeoprs]-[A-Za-z0-9-]{10,}"
                 r"|[rs]k_(?:live|test)_[A-Za-z0-9]{16,}|AIza[\w-]{35}|npm_[A-Za-z0-9]{36})$")
 LOOKALIKE = r"(?i)\b(?:sha\d*|md5|commit|checksum|digest|uuid|hash|card|phone|order|invoice|version|id)\b"
-#: Words that names and paths are made of and random strings are not.
-DICTIONARY = ("access", "account", "admin", "application", "archive", "backup", "build", "cache", "client", "cluster",
-              "config", "content", "count", "data", "debug", "default", "design", "document", "download", "error",
-              "example", "export", "file", "final", "folder", "group", "home", "image", "import", "index", "input",
-              "item", "john", "level", "library", "list", "local", "mail", "master", "message", "model", "module",
-              "name", "number", "object", "option", "order", "output", "package", "page", "path", "process", "product",
-              "project", "public", "query", "random", "release", "report", "request", "response", "sample", "script",
-              "search", "server", "service", "session", "setting", "source", "stage", "start", "state", "static",
-              "status", "summary", "system", "table", "target", "test", "text", "time", "type", "update", "upload",
-              "user", "value", "version", "view", "web", "window", "world", "year")
-FEATURES = ("length", "class_changes", "digits", "distinct", "hexadecimal", "dictionary", "path", "credential", "lookalike", "quoted")
+DICTIONARY_WORDS = 1000
+FEATURES = ("length", "class_changes", "digits", "distinct", "hexadecimal", "dictionary", "path", "lookalike")
 MASK = "[SECRET]"
 
 
@@ -61,14 +55,21 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return rows.select("key", F.explode(found).alias("f")).select("key", "f.*")
 
 
-def with_features(found: DataFrame) -> DataFrame:
+def frequent_words(docs: DataFrame, text: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
+    """The most frequent words of four to twelve letters, counted over all texts."""
+    found = docs.select(F.explode(F.regexp_extract_all(F.lower(F.col(f"`{text}`")), F.lit(r"\b[a-z]{4,12}\b"), F.lit(0))).alias("word"))
+    return [r["word"] for r in found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
+
+
+def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
     """Add the forest's features, all of them numbers."""
     value, before = F.col("value"), F.col("before")
     size = F.length(value).cast("double")
     classes = value
     for pattern, letter in (("[0-9]", "0"), ("[a-z]", "a"), ("[A-Z]", "A"), ("[^0aA]", "-")):
         classes = F.regexp_replace(classes, pattern, letter)
-    unworded = F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")
+    # Longer words first, so that a word does not hide a longer one that begins with it.
+    unworded = F.regexp_replace(F.lower(value), "|".join(sorted(dictionary, key=len, reverse=True)) or "^$", "")
     return found.withColumns({
         "length": size,
         "class_changes": (F.length(F.regexp_replace(classes, r"(.)\1+", "$1")) - 1) / size,
@@ -77,9 +78,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "hexadecimal": value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$").cast("double"),
         "dictionary": 1 - F.length(unworded) / size,
         "path": (value.contains("/") | before.rlike(r"[/\\.]$") | F.col("after").rlike(r"^(?:[/\\]|\.\w)")).cast("double"),
-        "credential": before.rlike(rf"(?i){CREDENTIAL}\W*(?:\w+\W+)?$").cast("double"),
         "lookalike": before.rlike(LOOKALIKE).cast("double"),
-        "quoted": before.rlike("[\"'`]$").cast("double"),
     })
 
 
@@ -92,27 +91,29 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", confi
     is nothing to learn and the label itself decides. Null and empty texts have no candidates.
     """
     label = F.col("before").rlike(ASSIGNED) | F.col("value").rlike(KNOWN_FORMAT) if confirmed is None else confirmed
-    found = checkpoint(with_features(candidates(docs, key, text)).withColumn("label", F.coalesce(label, F.lit(False)).cast("double")))
+    found = with_features(candidates(docs, key, text), frequent_words(docs, text))
+    found = checkpoint(found.withColumn("label", F.coalesce(label, F.lit(False)).cast("double")))
     n, positive = found.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if 0 < positive < n:
         rows = VectorAssembler(inputCols=list(FEATURES), outputCol="vector").transform(found)
         picked = rows.where(uniform(f"findings-{seed}", F.concat_ws(":", "key", "nth")) < min(1.0, sample / n))
-        model = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=5, seed=seed).fit(picked)
+        model = RandomForestClassifier(featuresCol="vector", labelCol="label", numTrees=20, maxDepth=5,
+                                       minInstancesPerNode=10, seed=seed).fit(picked)
         scored = model.transform(rows)
         probability = vector_to_array("probability")[1] if model.numClasses > 1 else F.col("label")
     else:
         scored, probability = found, F.col("label")
-    if confirmed is None:
-        probability = F.greatest(probability, "label")
+    probability = F.when(F.col("value").rlike(KNOWN_FORMAT), 1.0).otherwise(probability)
     scored = scored.select(F.col("key").alias(key), "nth", "value", probability.alias("probability"))
     return scored.withColumn("secret", F.col("probability") >= threshold)
 
 
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:
     """The documents with every secret in ``text`` replaced by ``[SECRET]``; no document is dropped."""
-    found = find_secrets(docs, **options).where("secret")
+    # Told apart by id and text, so documents without an id don't meet in one group.
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    found = find_secrets(keyed, key="__row", **options).where("secret")
     quoted = F.concat(F.lit(r"\Q"), "value", F.lit(r"\E"))
-    patterns = found.groupBy(F.col("doc_id").alias("__id")).agg(F.array_join(F.sort_array(F.collect_set(quoted), False), "|").alias("__secrets"))
-    out = docs.join(patterns, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    patterns = found.groupBy("__row").agg(F.array_join(F.sort_array(F.collect_set(quoted), False), "|").alias("__secrets"))
     text = F.when(F.col("__secrets").isNull(), F.col("text")).otherwise(F.regexp_replace("text", F.col("__secrets"), F.lit(MASK)))
-    return out.withColumn("text", text).select(*docs.columns)
+    return keyed.join(patterns, "__row", "left").withColumn("text", text).select(*docs.columns)

@@ -1,5 +1,6 @@
 """The corpus operators against brute force, exact round trips and odd rows. All texts are made up."""
 
+import itertools
 import os
 import re
 import zlib
@@ -171,11 +172,51 @@ def test_secrets_without_spaces_or_names(spark):
     assert texts[3] == "set API_KEY=[SECRET] for card 4485000000000003 now" and texts[100] == "please use [SECRET] there"
 
 
+def test_unnamed_keys_are_told_from_lookalikes(spark):
+    """All keys here are made up. Labels only say which ones have a credential's name."""
+    key = lambda i: f"{RNG.integers(1 << 60):015x}{i:03x}K{RNG.integers(1 << 60):015X}"
+    named, lone = [key(i) for i in range(40)], [key(i) for i in range(8)]
+    rows = [(i, f'here is token = "{k}" and card 4485{i:012d} of river/stone/garden{i}/winter') for i, k in enumerate(named)]
+    rows += [(100 + i, f"river stone then {k} garden winter") for i, k in enumerate(lone)]
+    rows += [(200, 'password = "Tr0ub4dor&3" then secret: gardenriver and api_key: winter'), (201, 'token = "river-stone-garden-0000-winter"')]
+    found = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    verdict = {r["value"]: r["secret"] for r in found}
+    assert {k for k in named + lone if not verdict[k]} == set() and not verdict["river-stone-garden-0000-winter"]
+    assert not any(v for k, v in verdict.items() if k.startswith(("4485", "river/")))
+    assert "Tr0ub4dor&3" in verdict and "gardenriver" not in verdict
+
+
+def test_expected_transitions_equal_full_enumeration():
+    sizes, k = np.array([3, 1, 4]), 3
+    emission, transition = RNG.normal(size=(8, k)), RNG.normal(size=(k, k))
+    pairs, want, marginals = np.zeros((k, k)), np.zeros((k, k)), np.zeros((8, k))
+    got = language._marginals(emission, sizes, transition, pairs)
+    for start, size in zip(np.cumsum(sizes) - sizes, sizes):
+        paths = list(itertools.product(range(k), repeat=int(size)))
+        weights = np.exp([sum(emission[start + i, y] for i, y in enumerate(p)) + sum(transition[a, b] for a, b in zip(p, p[1:])) for p in paths])
+        for path, share in zip(paths, weights / weights.sum()):
+            for i, y in enumerate(path):
+                marginals[start + i, y] += share
+            for a, b in zip(path, path[1:]):
+                want[a, b] += share
+    assert np.allclose(pairs, want) and np.allclose(got, marginals)
+
+
+def test_many_languages_are_scored_alike(spark):
+    """Ten languages, each with words of its own, predict their own texts better than each other's."""
+    words = {f"l{i}": ["".join(RNG.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(4)] for i in range(10)}
+    rows = [(i, " ".join(RNG.choice(words[lang], 20)), lang) for i, lang in enumerate(list(words) * (6))]
+    mixed = " ".join(w[0] for w in words.values())
+    docs = spark.createDataFrame([*rows, (500, mixed, None)], "doc_id long, text string, lang string")
+    got = {r["doc_id"]: r["score"] / r["n_tokens"] for r in ppm.score_documents(docs, F.col("doc_id") >= 50).collect()}
+    assert min(got[i] for i in range(50, 60)) > got[500] + 0.3
+
+
 def test_language_of_held_out_and_mixed_texts(spark, docs, empty):
     texts = {"one": ["babo", "bibu", "obab"], "two": ["zeki", "kizz", "ekez"]}
     rows = [(i, " ".join(RNG.choice(texts[k], 30)), k) for i, k in enumerate(["one", "two"] * 30)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
-    tests = spark.createDataFrame([("babobab bibu.",), ("kizzeki, zeki",), (None,), ("12 ?!",), ("babo bibu obab babo zeki kizz ekez zeki",)], "t string")
+    tests = spark.createDataFrame([("babobab bibu.",), ("kizzeki, zeki",), (None,), ("½ ² 12 ?!",), ("babo bibu obab babo zeki kizz ekez zeki",)], "t string")
     assert [r[0]["lang"] for r in tests.select(language.identify(F.col("t"), model)).collect()[:4]] == ["one", "two", "und", "und"]
     assert tests.select(language.label_words(F.col("t"), model)).collect()[4][0] == ["one"] * 4 + ["two"] * 4
     assert language.train(empty) is None and docs.select(language.identify(F.col("text"), None)["lang"]).distinct().count() == 1
