@@ -258,7 +258,7 @@ def _normalise_categories(df: DataFrame) -> DataFrame:
                            for c in INTAKE_FEATURES_TEXT})
 
 
-def _intake_features(df: DataFrame) -> DataFrame:
+def intake_features(df: DataFrame) -> DataFrame:
     return _normalise_categories(df).withColumns({c: F.col(c).cast("double") for c in INTAKE_FEATURES_NUMERIC})
 
 
@@ -268,7 +268,7 @@ def intake_model(applications: DataFrame) -> PipelineModel:
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 
-    apps = _intake_features(applications).withColumn(LABEL, F.col(LABEL).cast("double"))
+    apps = intake_features(applications).withColumn(LABEL, F.col(LABEL).cast("double"))
     text = list(INTAKE_FEATURES_TEXT)
     num = list(INTAKE_FEATURES_NUMERIC)
     stages = [StringIndexer(inputCols=text, outputCols=[f"__i_{c}" for c in text], handleInvalid="keep",
@@ -295,7 +295,7 @@ def score_new_applications_job(spark: SparkSession, data_dir: str, typed_intake:
     else:
         model = intake_model(load(spark, data_dir, APPLICATIONS))
         _save(model, spark, "intake_model")
-    scored = model.transform(_intake_features(typed_intake)).select(
+    scored = model.transform(intake_features(typed_intake)).select(
         KEY, evaluation.probability_of_positive("probability").alias("probability"))
     decided = scored.withColumn("decision", (F.col("probability") >= F.lit(threshold)).cast("int"))
     return storage.write_version(decided, out_table)
@@ -399,8 +399,8 @@ def refresh_intake_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
     run = ingest_job(spark, table_path(data_dir, INTAKE), storage.fresh_dir(spark, "intake_typed"))
     columns = [LABEL, *INTAKE_FEATURES_NUMERIC, *INTAKE_FEATURES_TEXT]
-    apps = _intake_features(load(spark, data_dir, APPLICATIONS)).select(KEY, *columns)
-    intake = _intake_features(spark.read.parquet(f"{run}/typed")).join(load(spark, data_dir, OUTCOMES).select(KEY, LABEL), KEY)
+    apps = intake_features(load(spark, data_dir, APPLICATIONS)).select(KEY, *columns)
+    intake = intake_features(spark.read.parquet(f"{run}/typed")).join(load(spark, data_dir, OUTCOMES).select(KEY, LABEL), KEY)
     intake = storage.checkpoint(intake.select(KEY, *columns))
     test = intake.where(_split_col() == "test")
     training = {"current": apps, "refreshed": apps.unionByName(intake.where(_split_col() == "train"))}

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from oracle import assert_matches
-from riskframe.plans import cleaning, correlation, evaluation, features, history, intake, modeling, profiling
+from riskframe.plans import cleaning, correlation, evaluation, features, history, intake, ledger, modeling, profiling
 from riskframe.streaming import cards, installments, intake_stream
 
 CASES = [
@@ -58,6 +58,9 @@ CASES = [
     (features.join_applications_prior, features.JOIN_APPLICATIONS_PRIOR_SQL),
     (features.build_final_feature_table, features.BUILD_FINAL_FEATURE_TABLE_SQL),
     (features.build_features_known_at_application, features.BUILD_FEATURES_KNOWN_AT_APPLICATION_SQL),
+    (ledger.build_loan_month_ledger, ledger.BUILD_LOAN_MONTH_LEDGER_SQL),
+    (ledger.loan_vintage_curves, ledger.LOAN_VINTAGE_CURVES_SQL),
+    (ledger.peak_open_credits, ledger.PEAK_OPEN_CREDITS_SQL),
     (features.feature_target_correlation, features.FEATURE_TARGET_CORRELATION_SQL),
     (features.prune_final_features, features.PRUNE_FINAL_FEATURES_SQL),
     (correlation.pearson_matrix, correlation.PEARSON_MATRIX_SQL),
@@ -89,6 +92,7 @@ ODD_CASES = [c for c in CASES if c[0] in (
     profiling.null_gap_by_class, profiling.most_frequent_values, profiling.value_counts_by_class,
     cleaning.clean_nulls_by_class, cleaning.impute_mode_by_class, cleaning.filter_outliers_by_class,
     history.unmatched_history_ids, history.attach_target_bureau_months, features.build_final_feature_table,
+    ledger.build_loan_month_ledger, ledger.loan_vintage_curves, ledger.peak_open_credits,
     installments.installment_schedule_merge, correlation.pearson_matrix, correlation.contingency_stats,
     evaluation.roc_auc_by_segment, intake.ingest_application_intake, history.prior_refusal_trend_by_class, installments.stream_daily_repayments,
     installments.stream_client_repayment_state, cards.stream_card_delinquency_alerts)]
