@@ -95,6 +95,10 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, key: str =
     start = F.col("piece").cast("long") * capacity
     pieces = checkpoint(pieces.select("key", "piece", start.alias("start"), F.least(F.col("tokens") - start, F.lit(capacity)).alias("length"),
                                       "ids_crc32", F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(_SHARDS)).alias("shard")))
+    # A full piece is a sequence of its own and needs no place; their sequences are numbered below zero.
+    full = pieces.withColumn("sequence_id", -1 - F.monotonically_increasing_id()).where(F.col("length") == capacity).select(
+        F.col("key").alias(key), "piece", "start", "length", "ids_crc32", "sequence_id", F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < capacity)
     per_shard = pieces.groupBy("length", "shard").agg(F.count("*").alias("n"))
     plan = best_fit({r["length"]: r["n"] for r in per_shard.groupBy("length").agg(F.sum("n").alias("n")).collect()}, capacity)
     ranges = docs.sparkSession.createDataFrame(plan, "length long, first long, n long, sequence long, offset long")
@@ -107,6 +111,6 @@ def pack(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, key: str =
     # Both small tables are bounded by the sequence length, whatever the number of documents.
     r = F.broadcast(ranges).alias("r")
     inside = (ranked["length"] == F.col("r.length")) & (F.col("nth") >= F.col("r.first")) & (F.col("nth") < F.col("r.first") + F.col("r.n"))
-    return ranked.join(r, inside).select(
+    return full.union(ranked.join(r, inside).select(
         F.col("key").alias(key), "piece", "start", ranked["length"], "ids_crc32",
-        (F.col("r.sequence") + F.col("nth") - F.col("r.first")).alias("sequence_id"), F.col("r.offset"))
+        (F.col("r.sequence") + F.col("nth") - F.col("r.first")).alias("sequence_id"), F.col("r.offset")))
