@@ -77,11 +77,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int = 20, shard_rows
     """``(query_id, rank, vec_id, score)``: each query's ``k`` largest inner products, ties to the smaller id.
 
     Both tables are ``(vec_id, v)`` with whole-numbered components below 2^53 in sum of
-    products; rows with a query's own id are no candidates, nor are vectors of another size.
+    products; rows with a query's own id are no candidates, nor are vectors of another size. Rows without an id
+    take no part.
     Queries without candidates, and empty tables, give no rows.
     """
-    queries = checkpoint(queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("x")))
-    vectors = checkpoint(vectors.select("vec_id", "v"))
+    queries = checkpoint(queries.where("vec_id is not null").select(F.col("vec_id").alias("query_id"), F.col("v").alias("x")))
+    vectors = checkpoint(vectors.where("vec_id is not null").select("vec_id", "v"))
     shards = max(1, -(-vectors.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))

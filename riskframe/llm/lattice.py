@@ -64,13 +64,15 @@ def _cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for table in range(TABLES):
                 plane = np.random.default_rng((table, size)).normal(size=(size, 8)) * SCALE
                 cells = [((p * mix).sum(1) * TABLES + table) * 31 + size for p in nearest_points(x @ plane)]
-                yield pd.DataFrame({"cell": np.concatenate(cells), "node": np.tile(rows["node"], 2), "v": [*rows["v"], *rows["v"]]})
+                yield pd.DataFrame({"cell": np.concatenate(cells), "node": np.tile(rows["node"], 2)})
 
 
-def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
-    """Rows of groups with two or more members, once for every pair of blocks to compare.
+def _in_blocks(rows: DataFrame, group: str, nodes: DataFrame) -> DataFrame:
+    """Nodes of groups with two or more members, once for every pair of blocks to compare.
 
-    ``task`` names the pair and ``side`` the block (both 0 when a block meets itself).
+    ``rows`` only names the nodes of each group; the vectors, and how often each occurs, come from
+    ``nodes`` once single members are gone. ``task`` names the pair of blocks and ``side`` the
+    block (both 0 when a block meets itself).
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("members")).where("members > 1")
     blocks = F.ceil(F.col("members") / _BLOCK)
@@ -78,9 +80,9 @@ def _in_blocks(rows: DataFrame, group: str) -> DataFrame:
     out = rows.join(sizes, group).withColumn("blocks", blocks).withColumn("mine", mine)
     out = out.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     task = F.xxhash64(group, F.least("mine", "other"), F.greatest("mine", "other"))
-    out = out.select(task.alias("task"), (F.col("mine") > F.col("other")).cast("int").alias("side"), "node", "v",
-                     (F.col("mine") == F.col("other")).alias("own"), *[c for c in ("copies",) if c in rows.columns])
-    return out.repartition("task").sortWithinPartitions("task")
+    out = out.select(task.alias("task"), (F.col("mine") > F.col("other")).cast("int").alias("side"), "node",
+                     (F.col("mine") == F.col("other")).alias("own"))
+    return out.join(nodes.select("node", "v", "copies"), "node").repartition("task").sortWithinPartitions("task")
 
 
 def _tasks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray, list[slice]]]:
@@ -98,11 +100,16 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     reachable over links, and ``kept`` marks the row it names. Null and zero vectors and those
     with null or non-finite components link with nothing. Vectors of different sizes never
     link. Links join cosines of ``cosine`` and more only; hashing may miss a few of those.
+
+    Rows are told apart by their vectors, not their keys: a repeated key on different vectors has a
+    row with its own links for each, and rows without a key link like any other. A group made up of
+    such rows alone has a null ``component_id``.
     """
     rows = vectors.select(F.col(f"`{key}`").alias("key"), F.col(f"`{vector}`").alias("v"))
     good = usable("v") & F.exists("v", lambda x: x != 0)
     usable_rows = rows.where(good)
-    nodes = checkpoint(usable_rows.groupBy("v").agg(F.min("key").alias("node"), F.count("*").alias("copies")))
+    nodes = checkpoint(usable_rows.groupBy("v").agg(F.min("key").alias("first"), F.count("*").alias("copies")))
+    nodes = nodes.withColumn("node", F.monotonically_increasing_id())
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Ties the vectors of a task that hang together to the first of them."""
@@ -131,18 +138,14 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                 links[task] = close @ copies[task]
             yield pd.DataFrame({"node": rows["node"], "links": links})
 
-    cells = nodes.select("node", "v").mapInPandas(_cells, f"cell long, node long, {_field(nodes, 'v')}")
-    groups = checkpoint(connected_components(_in_blocks(cells, "cell").mapInPandas(connect, "a long, b long")))
-    members = nodes.join(groups, "node")
-    links = _in_blocks(members, "component").mapInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
-    known = nodes.join(groups, "node", "left").join(links, "node", "left").select(
+    cells = nodes.select("node", "v").mapInPandas(_cells, "cell long, node long")
+    groups = checkpoint(connected_components(_in_blocks(cells, "cell", nodes).mapInPandas(connect, "a long, b long")))
+    links = _in_blocks(groups, "component", nodes).mapInPandas(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
+    named = nodes.select("node", "first").join(groups, "node").groupBy("component").agg(F.min("first").alias("name"))
+    known = nodes.join(groups.join(named, "component"), "node", "left").join(links, "node", "left").select(
         F.col("v").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"))
+        F.when(F.col("component").isNull(), F.col("first")).otherwise(F.col("name")).alias("component_id"))
     linked = usable_rows.join(known, F.col("v") == F.col("same")).select("key", "n_links", "component_id")
     alone = rows.where(~good | F.col("v").isNull()).select("key", F.lit(0).cast("long").alias("n_links"), F.col("key").alias("component_id"))
     return linked.union(alone).select(F.col("key").alias(key), "n_links", "component_id",
                                       F.col("key").eqNullSafe(F.col("component_id")).alias("kept"))
-
-
-def _field(df: DataFrame, name: str) -> str:
-    return f"{name} {df.schema[name].dataType.simpleString()}"

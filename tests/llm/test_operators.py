@@ -308,6 +308,15 @@ def test_vector_links_match_all_pairs(vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in range(301, 307))
 
 
+def test_vector_links_with_missing_and_repeated_ids(spark):
+    near = [[1.0, 0.0, 0.01 * i] for i in range(3)]
+    rows = [(None, near[0]), (None, near[1]), (5, near[2]), (7, [0.0, 1.0, 0.0]), (7, [1.0, 0.01, 0.0]), (8, [0.0, 0.99, 0.0]),
+            (None, [0.0, 0.0, 1.0]), (None, [0.0, 0.01, 1.0])]
+    got = lattice.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert Counter(tuple(r)[:3] for r in got) == Counter(
+        {(None, 3, 5): 2, (5, 3, 5): 1, (7, 3, 5): 1, (7, 1, 7): 1, (8, 1, 7): 1, (None, 1, None): 2})
+
+
 def test_top_products_match_all_pairs(vectors):
     grid = vectors.where(lattice.usable("embedding")).select("vec_id", F.transform("embedding", lambda v: F.floor(v * 4).cast("double")).alias("v"))
     got = balltree.top_products(grid.where("vec_id % 20 = 0"), grid, k=7, shard_rows=60, block_rows=5).collect()
