@@ -27,7 +27,7 @@ from riskframe.operators.sampling import sample_per_class
 
 UNDETERMINED = "und"
 FEATURES = 1 << 16
-_SPAN = 1_500_000  # words labelled at once, which bounds a task's memory
+_SPAN = 400_000  # words labelled at once, which bounds a task's memory
 
 
 def _letters(chunk: str) -> str:
