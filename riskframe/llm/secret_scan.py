@@ -83,11 +83,12 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", confirmed: Column | None = None,
-                 sample: int = 20_000, threshold: float = 0.5, seed: int = 0) -> DataFrame:
+                 sample: int = 20_000, threshold: float = 0.5, confirmed_threshold: float = 0.1, seed: int = 0) -> DataFrame:
     """``(key, nth, value, probability, secret)`` per candidate, in order of appearance in its text.
 
     ``confirmed`` labels a finding by its columns (``value``, ``before``, ``after`` and the
-    features). The forest is fitted on about ``sample`` of them. If all labels agree, there
+    features). The forest is fitted on about ``sample`` of them. A confirmed finding is let off
+    only if its probability is below ``confirmed_threshold``, others below ``threshold``. If all labels agree, there
     is nothing to learn and the label itself decides. Null and empty texts have no candidates.
     """
     label = F.col("before").rlike(ASSIGNED) | F.col("value").rlike(KNOWN_FORMAT) if confirmed is None else confirmed
@@ -104,8 +105,9 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", confi
     else:
         scored, probability = found, F.col("label")
     probability = F.when(F.col("value").rlike(KNOWN_FORMAT), 1.0).otherwise(probability)
-    scored = scored.select(F.col("key").alias(key), "nth", "value", probability.alias("probability"))
-    return scored.withColumn("secret", F.col("probability") >= threshold)
+    scored = scored.select(F.col("key").alias(key), "nth", "value", probability.alias("probability"), "label")
+    least = F.when(F.col("label") == 1, confirmed_threshold).otherwise(threshold)
+    return scored.withColumn("secret", F.col("probability") >= least).drop("label")
 
 
 def mask_secrets(docs: DataFrame, **options) -> DataFrame:
