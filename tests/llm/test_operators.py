@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm import balltree, language, lattice, lengths, mixing, packing, ppm, secret_scan, simhash, toxicity
+from riskframe.llm import balltree, language, lattice, lengths, mixing, packing, ppm, queries, secret_scan, simhash, toxicity
 from riskframe.llm.queries import tokenizer_file
 from riskframe.llm.tokens import WordIds
 
@@ -321,7 +321,7 @@ def test_vector_links_with_missing_and_repeated_ids(spark):
 
 def test_top_products_match_all_pairs(vectors):
     grid = vectors.where(lattice.usable("embedding")).select("vec_id", F.transform("embedding", lambda v: F.floor(v * 4).cast("double")).alias("v"))
-    got = balltree.top_products(grid.where("vec_id % 20 = 0"), grid, k=7, shard_rows=60, block_rows=5).collect()
+    got = balltree.top_products(grid.where("vec_id % 20 = 0"), grid, k=7, shard_rows=20, block_rows=5, leaf_rows=8).collect()
     all_rows = {r["vec_id"]: np.array(r["v"]) for r in grid.collect() if len(r["v"]) == 16}
     for q in (i for i in all_rows if i % 20 == 0):
         best = sorted((-int(v @ all_rows[q]), i) for i, v in all_rows.items() if i != q)[:7]
@@ -329,6 +329,26 @@ def test_top_products_match_all_pairs(vectors):
     assert balltree.top_products(grid.limit(0), grid).count() == 0
 
 
+def test_top_products_among_many_equal_vectors_and_repeated_queries(spark):
+    rows = [(i, [3.0, 1.0]) for i in range(200)] + [(i, [float(i % 9), -2.0]) for i in range(200, 260)] + [(None, [9.0, 9.0])]
+    table = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    asked = spark.createDataFrame([(5, [3.0, 1.0]), (5, [3.0, 1.0]), (900, [0.0, -1.0]), (901, [1.0, 2.0, 3.0])], table.schema)
+    got = balltree.top_products(asked, table, k=4, shard_rows=16, leaf_rows=4).collect()
+    best = {q: sorted((-int(np.dot(v, x)), i) for i, v in rows if i is not None and i != q)[:4] for q, x in ((5, (3, 1)), (900, (0, -1)))}
+    want = [(q, r, i, -s) for q in (5, 5, 900) for r, (s, i) in enumerate(best[q], 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def test_largest_products_query_matches_all_pairs(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    rows = [(r["vec_id"], r["embedding"]) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
+    grid = {i: np.floor(np.array(v, dtype=float) * 64) for i, v in rows if v is not None and None not in v and np.isfinite(v).all()}
+    want = {(q, r, i, -s) for q in grid if q % 20 == 0
+            for r, (s, i) in enumerate(sorted((-int(v @ grid[q]), i) for i, v in grid.items() if i != q)[:20], 1)}
+    got = [tuple(r) for r in queries.largest_products(spark, folder).select("query_id", "rank", "vec_id", "score").collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def test_toxic_chain_on_held_out_documents(spark, empty):
     rows = [(i, _text(20) + (" dolt" if i % 3 == 0 else "") + (" junk" if i % 2 else ""), i % 2, int(i % 3 == 0)) for i in range(240)]
     df = spark.createDataFrame(rows, "doc_id long, text string, low int, toxic int")
@@ -339,8 +359,6 @@ def test_toxic_chain_on_held_out_documents(spark, empty):
 
 
 def test_queries_run_on_tables_with_odd_rows(spark):
-    from riskframe.llm import queries
-
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     got = queries.document_languages(spark, folder)
     assert got.where("held_out").count() > 0 and got.count() == spark.read.parquet(f"{folder}/documents.parquet").count()
