@@ -4,7 +4,9 @@ A history table can have one client owning a third of its rows. In a plain shuff
 join all of them meet in one task. ``salted_join`` finds such hot keys first, in one
 pass over the key column, spreads each hot key's rows over ``salts`` sub-keys by a hash of
 the row, and replicates only the hot keys' rows on the other side. Cold keys join as
-usual. The result is the same as the plain join. ``join_to_many`` is for the case where the
+usual. The result is the same as the plain join. Both sides are shuffled: Spark guesses the
+other side's size from its compressed files, and a broadcast on that guess would gather
+every key on the driver. ``join_to_many`` is for the case where the
 rows to keep are on the side with one row per key.
 """
 
@@ -37,7 +39,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """
     hot = hot_keys(big, key, fraction) if hot is None else hot
     if not hot:
-        return big.join(small, key, how)
+        return big.join(small.hint("merge"), key, how)
     is_hot_big = F.col(key).isin(*hot)
     row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
     salted_big = big.withColumn(SALT, F.when(is_hot_big, F.pmod(row_hash, F.lit(salts).cast("long")))
@@ -45,7 +47,7 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     zero, last = F.lit(0).cast("long"), F.lit(salts - 1).cast("long")
     spread = F.when(F.col(key).isin(*hot), F.sequence(zero, last)).otherwise(F.array(zero))
     salted_small = small.withColumn(SALT, F.explode(spread))
-    return salted_big.join(salted_small, [key, SALT], how).drop(SALT)
+    return salted_big.join(salted_small.hint("merge"), [key, SALT], how).drop(SALT)
 
 
 def join_to_many(one: DataFrame, many: DataFrame, key: str, salts: int = 64, hot: list | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 The label side is always reduced to ``(key, label)`` before the join, so the wide
 table is never shuffled twice. Keys that own a large share of the history (one very
-active client) are salted over several tasks, and adaptive execution still broadcasts
-the label side when its measured size is under the broadcast threshold.
+active client) are salted over several tasks. Neither side is gathered on the driver.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ def attach_label(df: DataFrame, labels: DataFrame, on: str = "app_id", label: st
     keys = labels.select(q(on).alias(on), q(label).alias(label)).where(F.col(on).isNotNull())
     if via is not None:
         bridge = via.select(q(via_key).alias(via_key), q(on).alias(on)).where(F.col(via_key).isNotNull())
-        keys = bridge.join(keys, on, "inner").select(via_key, on, label)
+        keys = bridge.join(keys.hint("merge"), on, "inner").select(via_key, on, label)
         join_key = via_key
     else:
         join_key = on
@@ -46,7 +45,7 @@ def flag_matched(df: DataFrame, labels: DataFrame, on: str = "app_id", via: Data
     """
     keys = labels.select(q(on).alias(on)).where(F.col(on).isNotNull()).distinct()
     if via is not None:
-        keys = (via.select(q(via_key).alias(via_key), q(on).alias(on)).join(keys, on, "inner")
+        keys = (via.select(q(via_key).alias(via_key), q(on).alias(on)).join(keys.hint("merge"), on, "inner")
                 .select(via_key).distinct())
         join_key = via_key
     else:

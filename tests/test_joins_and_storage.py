@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.operators.joins import hot_keys, join_to_many, salted_join
+from riskframe.operators.labels import attach_label
 from riskframe.sources import storage
 
 
@@ -68,3 +69,13 @@ def test_multi_table_versions_need_the_commit_marker(spark, tmp_path):
     assert storage.latest_version(spark, table, marker=storage.COMMIT_MARKER) is None
     storage.commit(spark, path)
     assert storage.latest_version(spark, table, marker=storage.COMMIT_MARKER) == path
+
+
+@pytest.mark.parametrize("fraction", [0.1, 1.0])  # with a hot key and without
+def test_label_joins_gather_no_table_on_the_driver(skewed, capsys, fraction):
+    big, small = skewed
+    salted_join(big, small, "k", fraction=fraction).explain()
+    bridge = small.select("k", F.col("k").alias("via"))
+    attach_label(big.withColumnRenamed("k", "via"), small, "k", "label", via=bridge, via_key="via").explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 3 and "Broadcast" not in plans
