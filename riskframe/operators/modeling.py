@@ -8,8 +8,10 @@ assigned by key, so copies of an oversampled row never straddle folds.
 
 from __future__ import annotations
 
+import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -20,6 +22,17 @@ from pyspark.sql import functions as F
 from riskframe.operators.evaluation import probability_of_positive, roc_auc
 
 FEATURES = "features"
+ROWS_PER_TASK = 500_000  # at a few hundred bytes a row, what a task can hold while it trains
+
+
+def gather_for_training(df: DataFrame) -> DataFrame:
+    """``df`` in at most one partition per core, or the least multiple that keeps to ``ROWS_PER_TASK``.
+
+    A trainer runs hundreds of short steps over the same rows. With many small partitions,
+    starting tasks would take longer than the steps themselves.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(cores * max(1, math.ceil(df.count() / (cores * ROWS_PER_TASK))))
 
 
 def usable_features(train: DataFrame, cols) -> list[str]:
@@ -62,8 +75,33 @@ def boosted_trees_pipeline(cols, label: str, **params) -> Pipeline:
     return Pipeline(stages=_prep_stages(cols, scale=False) + [gbt])
 
 
+def _typed(df: DataFrame, cols, label: str) -> DataFrame:
+    return _cast_double(df, cols).withColumn(label, F.col(label).cast("double"))
+
+
+def _split_stages(pipeline: Pipeline) -> tuple[list, list]:
+    """The stages up to the one that assembles the vector, and those that read only this vector and the label."""
+    stages = pipeline.getStages()
+    first = next(i for i, s in enumerate(stages) if isinstance(s, VectorAssembler)) + 1
+    return stages[:first], stages[first:]
+
+
+def _assemble(stages: list, train: DataFrame, cols, label: str) -> tuple[PipelineModel, DataFrame]:
+    """Fit the stages that make the vector: ``(fitted stages, persisted label and vector of train)``."""
+    train = _typed(train, cols, label)
+    fitted = Pipeline(stages=stages).fit(train)
+    return fitted, fitted.transform(train).select(label, stages[-1].getOutputCol()).persist()
+
+
 def fit(pipeline: Pipeline, train: DataFrame, cols, label: str) -> PipelineModel:
-    return pipeline.fit(_cast_double(train, cols).withColumn(label, F.col(label).cast("double")))
+    """Fit every stage. Filling and assembling many columns costs far more than a pass over
+    finished vectors, so it is done once and not in each pass of scaler and model."""
+    assembling, learning = _split_stages(pipeline)
+    fitted, vectors = _assemble(assembling, train, cols, label)
+    try:
+        return PipelineModel([*fitted.stages, *Pipeline(stages=learning).fit(vectors).stages])
+    finally:
+        vectors.unpersist()
 
 
 def predict(model: PipelineModel, df: DataFrame, cols, keep=()) -> DataFrame:
@@ -79,28 +117,43 @@ def split_report(pred: DataFrame, label: str, split: str = "split") -> DataFrame
     return counts.join(aucs, split, "left").select(split, "rows", "positives", "auc")
 
 
+def _described(stages: list) -> str:
+    """Kinds and settings of unfitted stages: equal for stages that do the same."""
+    return repr([(type(s).__name__, [(p.name, s.getOrDefault(p)) for p in s.params if s.isSet(p)]) for s in stages])
+
+
 def cross_validate(make_pipeline, settings: list[dict], train: DataFrame, cols, label: str, fold: str = "fold",
                    folds: int = 3, parallelism: int = 4) -> list[dict]:
     """Score every setting by the AUC of each held-out fold; returns one dict per setting
-    with ``settings``, ``fold_auc`` (list) and ``mean_auc``. Fits run concurrently."""
-    train = train.persist()
+    with ``settings``, ``fold_auc`` (list) and ``mean_auc``. Fits run concurrently.
 
-    def score(setting: dict) -> dict:
-        aucs = []
-        for f in range(folds):
-            fit_rows = train.where(F.col(fold) != f)
-            held = train.where(F.col(fold) == f)
-            model = fit(make_pipeline(**setting), fit_rows, cols, label)
-            pred = predict(model, held, cols, keep=[label])
-            row = roc_auc(pred, label, "probability").first()
-            aucs.append(row["auc"] if row is not None else None)
-        present = [a for a in aucs if a is not None]
-        return {"settings": setting, "fold_auc": aucs,
-                "mean_auc": sum(present) / len(present) if present else None}
+    The vectors of a fold are made once for all settings that assemble them alike.
+    """
+    train = train.persist()
+    pipelines = [_split_stages(make_pipeline(**s)) for s in settings]
+    made = {}
+    for f in range(folds):
+        for assembling, _ in pipelines:
+            if (f, _described(assembling)) not in made:
+                fitted, rows = _assemble(assembling, train.where(F.col(fold) != f), cols, label)
+                held = fitted.transform(_typed(train.where(F.col(fold) == f), cols, label))
+                made[f, _described(assembling)] = rows, held.select(rows.columns).persist()
+
+    def score(f: int, assembling: list, learning: list) -> float | None:
+        rows, held = made[f, _described(assembling)]
+        pred = Pipeline(stages=learning).fit(rows).transform(held)
+        row = roc_auc(pred.select(label, probability_of_positive("probability").alias("probability")), label, "probability").first()
+        return row["auc"] if row is not None else None
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(score, settings))
-    train.unpersist()
+        waiting = [[pool.submit(score, f, *p) for p in pipelines] for f in range(folds)]
+        aucs = [[one.result() for one in per_setting] for per_setting in zip(*waiting)]
+    for frame in chain([train], *made.values()):
+        frame.unpersist()
+    results = []
+    for setting, found in zip(settings, aucs):
+        present = [a for a in found if a is not None]
+        results.append({"settings": setting, "fold_auc": found, "mean_auc": sum(present) / len(present) if present else None})
     return results
 
 

@@ -44,7 +44,7 @@ def modelling_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list
     table = final_feature_table(spark, data_dir)
     table = table.withColumns({"split": _split_col(),
                                "fold": F.floor(uniform(f"fold-{SEED}", F.col(KEY)) * 3).cast("int")})
-    table = storage.checkpoint(table)
+    table = modeling.gather_for_training(storage.checkpoint(table))
     cols = numeric_columns(table, exclude=(KEY, LABEL, "fold"))
     cols = modeling.usable_features(table.where(F.col("split") == "train"), cols)
     return table, cols

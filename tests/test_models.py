@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import uniform
 from riskframe.operators import evaluation, modeling, sampling
+from riskframe.plans.modeling import modelling_table
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +74,27 @@ def test_pca_explained_variance(spark):
     model = modeling.pca_fit(df, ["a", "b", "c", "d"], k=2)
     eig = np.sort(np.linalg.eigvalsh(np.cov(data, rowvar=False)))[::-1]
     assert list(model.stages[-1].explainedVariance) == pytest.approx(list(eig[:2] / eig.sum()), rel=1e-6)
+
+
+def test_settings_share_the_vectors_of_a_fold(planted, monkeypatch):
+    fitted, fit = [], modeling.Imputer._fit
+    monkeypatch.setattr(modeling.Imputer, "_fit", lambda self, df: fitted.append(self) or fit(self, df))
+    modeling.cross_validate(lambda **s: modeling.logistic_pipeline(["x", "z"], "label", maxIter=5, **s),
+                            [{"regParam": 0.0}, {"regParam": 1.0}], planted.where("split = 'train'"), ["x", "z"], "label")
+    assert len(fitted) == 3
+
+
+def test_training_rows_are_in_few_partitions(spark, sf0001):
+    # As for large tables, whose shuffles end in many partitions.
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        table, _ = modelling_table(spark, sf0001)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert table.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert table.count() == spark.read.parquet(f"{sf0001}/applications.parquet").count()
