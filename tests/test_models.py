@@ -98,3 +98,11 @@ def test_training_rows_are_in_few_partitions(spark, sf0001):
             spark.conf.set(k, v)
     assert table.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert table.count() == spark.read.parquet(f"{sf0001}/applications.parquet").count()
+
+
+def test_fit_learns_what_the_plain_pipeline_learns(planted):
+    train, cols = planted.where("split = 'train'"), ["x", "z"]
+    pipeline = modeling.pca_logistic_pipeline(cols, "label", k=1, maxIter=20)
+    ours, plain = modeling.fit(pipeline, train, cols, "label"), pipeline.fit(train)
+    assert [type(s) for s in ours.stages] == [type(s) for s in plain.stages]
+    assert list(ours.stages[-1].coefficients) == pytest.approx(list(plain.stages[-1].coefficients), abs=1e-9)
