@@ -16,13 +16,14 @@ from riskframe.functions.columns import q
 from riskframe.sources.storage import checkpoint
 
 
-def score_counts(df: DataFrame, label: str, score: str | Column, by=()) -> DataFrame:
-    """``(by..., score, pos, neg)`` over rows with a label and a score."""
+def score_counts(df: DataFrame, label: str, score: str | Column, by=(), copies: str | None = None) -> DataFrame:
+    """``(by..., score, pos, neg)`` over rows with a label and a score, each counted ``copies`` times."""
     s = q(score) if isinstance(score, str) else score
     by = list(by)
     src = df.where(q(label).isNotNull() & s.isNotNull())
+    n = q(copies) if copies else F.lit(1)
     return src.groupBy(*[q(b).alias(b) for b in by], s.cast("double").alias("score")).agg(
-        F.count_if(q(label) == 1).alias("pos"), F.count_if(q(label) != 1).alias("neg"))
+        F.sum(F.when(q(label) == 1, n).otherwise(0)).alias("pos"), F.sum(F.when(q(label) != 1, n).otherwise(0)).alias("neg"))
 
 
 def running_totals(counts: DataFrame, order: str, values, by=(), descending: bool = True) -> DataFrame:
@@ -61,11 +62,12 @@ def roc_curve(df: DataFrame, label: str, score: str | Column, by=()) -> DataFram
                       F.try_divide(F.col("cum_pos").cast("double"), F.col("total_pos")).alias("tpr"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str | Column, by=()) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str | Column, by=(), copies: str | None = None) -> DataFrame:
     """``(by..., positives, negatives, auc)``: the probability that a random positive
-    scores above a random negative, ties counting one half. NULL if a class is empty."""
+    scores above a random negative, ties counting one half. NULL if a class is empty.
+    A row counts as often as its column ``copies`` says, if one is named."""
     by = list(by)
-    counts = score_counts(df, label, score, by)
+    counts = score_counts(df, label, score, by, copies)
     run = running_totals(counts, "score", ["neg"], by, descending=False)
     # cum_neg is inclusive, so negatives strictly below a score are cum_neg - neg.
     term = F.col("pos").cast("double") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg"))

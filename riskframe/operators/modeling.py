@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
-from itertools import chain
+from itertools import chain, product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
@@ -19,6 +19,7 @@ from pyspark.ml.feature import PCA, Imputer, StandardScaler, StringIndexer, Vect
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.frames import union_all
 from riskframe.operators.evaluation import probability_of_positive, roc_auc
 
 FEATURES = "features"
@@ -79,27 +80,47 @@ def _typed(df: DataFrame, cols, label: str) -> DataFrame:
     return _cast_double(df, cols).withColumn(label, F.col(label).cast("double"))
 
 
-def _split_stages(pipeline: Pipeline) -> tuple[list, list]:
-    """The stages up to the one that assembles the vector, and those that read only this vector and the label."""
-    stages = pipeline.getStages()
-    first = next(i for i, s in enumerate(stages) if isinstance(s, VectorAssembler)) + 1
-    return stages[:first], stages[first:]
+def _repeated(df: DataFrame, copies: str | None) -> DataFrame:
+    """Every row as often as its column ``copies`` says."""
+    return df.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))) if copies else df
+
 
+def _prepare(stages: list, train: DataFrame, cols, label: str, copies: str | None) -> tuple[PipelineModel, DataFrame, DataFrame]:
+    """Fit the stages before the model: ``(fitted stages, persisted vectors, these as the model reads them)``.
 
-def _assemble(stages: list, train: DataFrame, cols, label: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit the stages that make the vector: ``(fitted stages, persisted label and vector of train)``."""
+    Filling and assembling many columns costs far more than a pass over finished vectors,
+    so it is done once and not in each pass of scaler and model.
+    """
+    first = next(i for i, s in enumerate(stages) if isinstance(s, VectorAssembler)) + 1
     train = _typed(train, cols, label)
-    fitted = Pipeline(stages=stages).fit(train)
-    return fitted, fitted.transform(train).select(label, stages[-1].getOutputCol()).persist()
+    assembling = Pipeline(stages=stages[:first]).fit(_repeated(train, copies))
+    kept = [label, stages[first - 1].getOutputCol(), *([copies] if copies else [])]
+    vectors = assembling.transform(train).select(*kept).persist()
+    scaling = Pipeline(stages=stages[first:]).fit(_repeated(vectors, copies))
+    return PipelineModel([*assembling.stages, *scaling.stages]), vectors, scaling.transform(vectors)
 
 
-def fit(pipeline: Pipeline, train: DataFrame, cols, label: str) -> PipelineModel:
-    """Fit every stage. Filling and assembling many columns costs far more than a pass over
-    finished vectors, so it is done once and not in each pass of scaler and model."""
-    assembling, learning = _split_stages(pipeline)
-    fitted, vectors = _assemble(assembling, train, cols, label)
+def _weighted(model, copies: str | None):
+    """``model`` to be fitted on rows that stand for ``copies`` rows each."""
+    if not copies:
+        return model
+    settings = {model.weightCol: copies}
+    if model.hasParam("standardization"):
+        # The scaler before it has seen every copy; the model's own deviations of weighted rows differ a little.
+        settings[model.standardization] = False
+    return model.copy(settings)
+
+
+def fit(pipeline: Pipeline, train: DataFrame, cols, label: str, copies: str | None = None) -> PipelineModel:
+    """Fit every stage, the last one being the model.
+
+    With ``copies``, a row counts as often as this column says: the result is that of
+    repeated rows, but the model passes over each row once.
+    """
+    *stages, model = pipeline.getStages()
+    prepared, vectors, rows = _prepare(stages, train, cols, label, copies)
     try:
-        return PipelineModel([*fitted.stages, *Pipeline(stages=learning).fit(vectors).stages])
+        return PipelineModel([*prepared.stages, _weighted(model, copies).fit(rows)])
     finally:
         vectors.unpersist()
 
@@ -123,35 +144,45 @@ def _described(stages: list) -> str:
 
 
 def cross_validate(make_pipeline, settings: list[dict], train: DataFrame, cols, label: str, fold: str = "fold",
-                   folds: int = 3, parallelism: int = 4) -> list[dict]:
+                   folds: int = 3, parallelism: int = 4, copies: str | None = None) -> list[dict]:
     """Score every setting by the AUC of each held-out fold; returns one dict per setting
     with ``settings``, ``fold_auc`` (list) and ``mean_auc``. Fits run concurrently.
 
-    The vectors of a fold are made once for all settings that assemble them alike.
+    The vectors of a fold are made once for all settings that prepare them alike, and all
+    held-out predictions are scored together, in one grouped aggregate. With ``copies``, a
+    row counts as often as this column says, in training and in scoring.
     """
     train = train.persist()
-    pipelines = [_split_stages(make_pipeline(**s)) for s in settings]
-    made = {}
-    for f in range(folds):
-        for assembling, _ in pipelines:
-            if (f, _described(assembling)) not in made:
-                fitted, rows = _assemble(assembling, train.where(F.col(fold) != f), cols, label)
-                held = fitted.transform(_typed(train.where(F.col(fold) == f), cols, label))
-                made[f, _described(assembling)] = rows, held.select(rows.columns).persist()
-
-    def score(f: int, assembling: list, learning: list) -> float | None:
-        rows, held = made[f, _described(assembling)]
-        pred = Pipeline(stages=learning).fit(rows).transform(held)
-        row = roc_auc(pred.select(label, probability_of_positive("probability").alias("probability")), label, "probability").first()
-        return row["auc"] if row is not None else None
+    pipelines = [make_pipeline(**s).getStages() for s in settings]
+    preparations = {_described(p[:-1]): p for p in pipelines}
+    counted = [copies] if copies else []
+
+    def make_vectors(f: int, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+        *stages, model = preparations[kind]
+        prepared, vectors, rows = _prepare(stages, train.where(F.col(fold) != f), cols, label, copies)
+        held = prepared.transform(_typed(train.where(F.col(fold) == f), cols, label))
+        held = held.select(label, model.getFeaturesCol(), *counted).persist()
+        # Filled now: fits that start together would wait for each other's partitions.
+        vectors.count(), held.count()
+        return vectors, held, rows
+
+    def predict_held_out(f: int, i: int) -> DataFrame:
+        _, held, rows = made[f, _described(pipelines[i][:-1])]
+        pred = _weighted(pipelines[i][-1], copies).fit(rows).transform(held)
+        return pred.select(F.lit(f).alias("fold"), F.lit(i).alias("setting"), label, *counted,
+                           probability_of_positive("probability").alias("probability"))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        waiting = [[pool.submit(score, f, *p) for p in pipelines] for f in range(folds)]
-        aucs = [[one.result() for one in per_setting] for per_setting in zip(*waiting)]
-    for frame in chain([train], *made.values()):
+        keys = list(product(range(folds), preparations))
+        made = dict(zip(keys, pool.map(make_vectors, *zip(*keys))))
+        preds = list(pool.map(predict_held_out, *zip(*product(range(folds), range(len(settings))))))
+    scored = roc_auc(union_all(preds), label, "probability", by=["fold", "setting"], copies=copies).collect()
+    aucs = {(r["fold"], r["setting"]): r["auc"] for r in scored}
+    for frame in chain([train], *(frames[:2] for frames in made.values())):
         frame.unpersist()
     results = []
-    for setting, found in zip(settings, aucs):
+    for i, setting in enumerate(settings):
+        found = [aucs.get((f, i)) for f in range(folds)]
         present = [a for a in found if a is not None]
         results.append({"settings": setting, "fold_auc": found, "mean_auc": sum(present) / len(present) if present else None})
     return results

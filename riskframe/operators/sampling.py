@@ -45,22 +45,30 @@ def assign_splits(df: DataFrame, key: str, test: float = 0.2, folds: int = 3, se
     })
 
 
-def oversample(df: DataFrame, label: str, key: str, ratio: float = 1.0, seed: int = 0) -> DataFrame:
-    """Replicate rows of the smaller class until it roughly matches ``ratio`` times the larger.
+def count_copies(df: DataFrame, label: str, key: str, ratio: float = 1.0, seed: int = 0, out: str = "copies") -> DataFrame:
+    """Add how often each row appears once the smaller class roughly matches ``ratio`` times the larger.
 
     With ``r = ratio * M / m``, each smaller-class row appears ``floor(r)`` times and once
-    more with probability ``r - floor(r)``; ``copy`` numbers its copies from 1. Larger
-    class rows appear once with ``copy = 1``. The copies are generated in place with
-    ``explode(sequence)``, so no row moves across the cluster.
+    more with probability ``r - floor(r)``. Larger class rows appear once. Rows that would
+    not appear, and those without a label, are left out.
     """
     sizes = class_sizes(df, label)
     if len(sizes) < 2:
-        return df.where(q(label).isNotNull()).withColumn("copy", F.lit(1))
+        return df.where(q(label).isNotNull()).withColumn(out, F.lit(1))
     minority = min(sizes, key=lambda k: (sizes[k], k))
     majority = max(sizes, key=lambda k: (sizes[k], -k if isinstance(k, (int, float)) else 0))
     r = ratio * sizes[majority] / sizes[minority]
     whole = math.floor(r)
     extra = uniform(f"oversample-{seed}", q(key)) < F.lit(r - whole)
     copies = F.when(q(label) == F.lit(minority), F.lit(whole) + extra.cast("int")).otherwise(F.lit(1))
-    return (df.where(q(label).isNotNull()).withColumn("__copies", copies).where(F.col("__copies") > 0)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).drop("__copies"))
+    return df.where(q(label).isNotNull()).withColumn(out, copies).where(q(out) > 0)
+
+
+def oversample(df: DataFrame, label: str, key: str, ratio: float = 1.0, seed: int = 0) -> DataFrame:
+    """Replicate rows of the smaller class as ``count_copies`` says; ``copy`` numbers the copies of a row from 1.
+
+    The copies are generated in place with ``explode(sequence)``, so no row moves across
+    the cluster.
+    """
+    counted = count_copies(df, label, key, ratio, seed, "__copies")
+    return counted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).drop("__copies")

@@ -106,3 +106,26 @@ def test_fit_learns_what_the_plain_pipeline_learns(planted):
     ours, plain = modeling.fit(pipeline, train, cols, "label"), pipeline.fit(train)
     assert [type(s) for s in ours.stages] == [type(s) for s in plain.stages]
     assert list(ours.stages[-1].coefficients) == pytest.approx(list(plain.stages[-1].coefficients), abs=1e-9)
+
+
+def test_counted_copies_learn_what_written_copies_learn(planted):
+    train, cols = planted.where("split = 'train'"), ["x", "z"]
+    written = sampling.oversample(train, "label", "key", seed=2)
+    counted = sampling.count_copies(train, "label", "key", seed=2)
+    assert counted.count() == train.count() < written.count()
+    make = lambda **s: modeling.logistic_pipeline(cols, "label", maxIter=50, **s)
+    one, other = (modeling.fit(make(regParam=0.1), df, cols, "label", *copies)
+                  for df, copies in ((written, []), (counted, ["copies"])))
+    assert list(one.stages[-1].coefficients) == pytest.approx(list(other.stages[-1].coefficients), rel=1e-4)
+    grid = [{"regParam": 0.0}, {"regParam": 1.0}]
+    one, other = (modeling.cross_validate(make, grid, df, cols, "label", copies=copies)
+                  for df, copies in ((written, None), (counted, "copies")))
+    assert [r["fold_auc"] for r in one] == [pytest.approx(r["fold_auc"], abs=1e-4) for r in other]
+
+
+def test_held_out_predictions_are_scored_together(planted, monkeypatch):
+    calls, auc = [], modeling.roc_auc
+    monkeypatch.setattr(modeling, "roc_auc", lambda *a, **b: calls.append(a) or auc(*a, **b))
+    modeling.cross_validate(lambda **s: modeling.logistic_pipeline(["x", "z"], "label", maxIter=5, **s),
+                            [{"regParam": 0.0}, {"regParam": 1.0}], planted.where("split = 'train'"), ["x", "z"], "label")
+    assert len(calls) == 1
